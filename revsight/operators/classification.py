@@ -213,7 +213,7 @@ def dataset_performance(df: DataFrame, per_class: DataFrame, model: str = "model
     s = F.col("support")
     macro = per_class.groupBy(*keys).agg(
         F.avg("precision").alias("macro_precision"), F.avg("recall").alias("macro_recall"),
-        F.avg("f1_score").alias("macro_f1"), F.sum(s).alias("_s"),
+        F.avg("f1_score").alias("macro_f1"), F.sum(s).alias("_support"),
         F.sum(s * F.col("precision")).alias("_wp"), F.sum(s * F.col("recall")).alias("_wr"),
         F.sum(s * F.col("f1_score")).alias("_wf"))
     t = counts.join(macro, on=keys, how="left")
@@ -224,9 +224,9 @@ def dataset_performance(df: DataFrame, per_class: DataFrame, model: str = "model
         F.coalesce(F.col("macro_precision"), F.lit(0.0)).alias("macro_precision"),
         F.coalesce(F.col("macro_recall"), F.lit(0.0)).alias("macro_recall"),
         F.coalesce(F.col("macro_f1"), F.lit(0.0)).alias("macro_f1"),
-        ratio_or_zero(F.col("_wp"), F.col("_s")).alias("weighted_precision"),
-        ratio_or_zero(F.col("_wr"), F.col("_s")).alias("weighted_recall"),
-        ratio_or_zero(F.col("_wf"), F.col("_s")).alias("weighted_f1"))
+        ratio_or_zero(F.col("_wp"), F.col("_support")).alias("weighted_precision"),
+        ratio_or_zero(F.col("_wr"), F.col("_support")).alias("weighted_recall"),
+        ratio_or_zero(F.col("_wf"), F.col("_support")).alias("weighted_f1"))
 
 
 def balanced_accuracy(per_class: DataFrame, keys: Sequence[str]) -> DataFrame:

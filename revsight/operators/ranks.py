@@ -54,7 +54,13 @@ def running_totals(counts: DataFrame, keys: Sequence[str], order: Sequence[Colum
         *keys, _BUCKET,
         *[F.coalesce(F.sum(f"_bt_{m}").over(earlier), F.lit(0)).alias(f"_off_{m}") for m in measures],
         *[F.sum(f"_bt_{m}").over(whole).alias(f"total_{m}") for m in measures])
-    joined = ranged.join(offsets, on=[*keys, _BUCKET], how="inner")
+    # Keys may be null (a null label is a class of its own): join null-safely.
+    offsets = offsets.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)],
+                             F.col(_BUCKET).alias("_kb"),
+                             *[c for c in offsets.columns if c not in (*keys, _BUCKET)])
+    cond = [ranged[k].eqNullSafe(offsets[f"_k_{i}"]) for i, k in enumerate(keys)]
+    cond.append(ranged[_BUCKET] == offsets["_kb"])
+    joined = ranged.join(offsets, on=cond, how="inner")
     out_cols = [c for c in counts.columns]
     return joined.select(
         *out_cols,
@@ -115,3 +121,20 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return (out.withColumnRenamed("cum__one", name)
             .withColumnRenamed("total__one", "group_rows")
             .drop("_one"))
+
+
+def percentile_aggregate(df: DataFrame, keys: Sequence[str], value: str,
+                         quantiles: dict[str, float]) -> DataFrame:
+    """Exact interpolated quantiles with Spark's ``percentile`` aggregate.
+
+    One map-side combined pass, but each group's distinct values are held in
+    memory at the final merge, so it suits bounded groups: the aggregated
+    product-month table, fitted-model statistics, few-valued columns.
+    Same output shape as :func:`exact_quantiles`.
+    """
+    names = list(quantiles)
+    v = F.col(value).cast("double")
+    grouped = (df.where(v.isNotNull()).groupBy(*keys)
+               .agg(F.count(v).alias("n"),
+                    F.percentile(v, F.array(*[F.lit(float(quantiles[k])) for k in names])).alias("_q")))
+    return grouped.select(*keys, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])

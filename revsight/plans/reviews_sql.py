@@ -7,7 +7,7 @@ suite runs both and compares them.
 
 # White space as the word counter sees it (Unicode spaces plus the ASCII
 # information separators), spelled out for RE2.
-_SPACE = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{0b}\x{1c}-\x{1f}"
+RE2_SPACE = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{0b}\x{1c}-\x{1f}"
 
 CLEAN_REVIEWS_CTE = rf"""
 clean AS (
@@ -23,7 +23,7 @@ clean AS (
 )"""
 
 WORDS_OF_TITLE_AND_BODY = (
-    f"len(regexp_extract_all(coalesce(reviews_title, '') || ' ' || coalesce(reviews_text, ''), '[^{_SPACE}]+'))")
+    f"len(regexp_extract_all(coalesce(reviews_title, '') || ' ' || coalesce(reviews_text, ''), '[^{RE2_SPACE}]+'))")
 
 MONTHLY_RISK_PANEL_SQL = f"""
 WITH {CLEAN_REVIEWS_CTE},

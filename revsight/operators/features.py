@@ -79,50 +79,58 @@ def product_month_partials(clean: DataFrame) -> DataFrame:
     )
 
 
-def product_features_from_partials(partials: DataFrame) -> DataFrame:
-    """Roll the monthly partials up to one row per product."""
-    p = partials.groupBy("name").agg(
-        F.sum("rated").alias("total_reviews"),
-        F.sum("rating_sum").alias("_rating_sum"),
-        F.min("rating_min").alias("min_rating"),
-        F.max("rating_max").alias("max_rating"),
-        F.sum("negative").alias("negative_reviews"),
-        F.sum("neutral").alias("neutral_reviews"),
-        F.sum("positive").alias("positive_reviews"),
-        F.sum("not_recommended").alias("not_recommended_count"),
-        F.sum("votes_sum").alias("total_helpful_votes"),
-        F.sum("votes_n").alias("_votes_n"),
-        F.sum("words_sum").alias("_words_sum"),
-        F.sum("words_n").alias("_words_n"),
-        F.min("date_min").alias("first_review_date"),
-        F.max("date_max").alias("last_review_date"),
-        F.min("first_row").alias("_first"),
-    )
+def _product_rollup() -> list[tuple[str, F.Column]]:
+    """Aggregates rolling (product, month) partials up to the product."""
+    return [
+        ("total_reviews", F.sum("rated")),
+        ("_rating_sum", F.sum("rating_sum")),
+        ("min_rating", F.min("rating_min")),
+        ("max_rating", F.max("rating_max")),
+        ("negative_reviews", F.sum("negative")),
+        ("neutral_reviews", F.sum("neutral")),
+        ("positive_reviews", F.sum("positive")),
+        ("not_recommended_count", F.sum("not_recommended")),
+        ("total_helpful_votes", F.sum("votes_sum")),
+        ("_votes_n", F.sum("votes_n")),
+        ("_words_sum", F.sum("words_sum")),
+        ("_words_n", F.sum("words_n")),
+        ("first_review_date", F.min("date_min")),
+        ("last_review_date", F.max("date_max")),
+        ("_first", F.min("first_row")),
+    ]
+
+
+def _product_columns() -> list[F.Column]:
+    """Product feature columns (without the name) from the rolled-up aggregates."""
     total = F.col("total_reviews")
     span_days = F.floor((F.unix_micros("last_review_date") - F.unix_micros("first_review_date"))
                         / F.lit(86_400_000_000)).cast("bigint")
-    out = p.select(
-        "name",
+    return [
         total.cast("bigint").alias("total_reviews"),
         safe_ratio(F.col("_rating_sum"), total).alias("avg_rating"),
-        "min_rating", "max_rating",
+        F.col("min_rating"), F.col("max_rating"),
         F.col("negative_reviews").cast("bigint").alias("negative_reviews"),
         F.col("neutral_reviews").cast("bigint").alias("neutral_reviews"),
         F.col("positive_reviews").cast("bigint").alias("positive_reviews"),
         F.col("not_recommended_count").cast("bigint").alias("not_recommended_count"),
         safe_ratio(F.col("total_helpful_votes"), F.col("_votes_n")).alias("avg_helpful_votes"),
-        "total_helpful_votes",
+        F.col("total_helpful_votes"),
         safe_ratio(F.col("_words_sum"), F.col("_words_n")).alias("avg_review_length_words"),
-        "first_review_date", "last_review_date",
+        F.col("first_review_date"), F.col("last_review_date"),
         F.col("_first.brand").alias("brand"),
         F.col("_first.primary_categories").alias("primary_categories"),
         safe_ratio(F.col("negative_reviews"), total).alias("negative_review_rate"),
         safe_ratio(F.col("positive_reviews"), total).alias("positive_review_rate"),
         safe_ratio(F.col("not_recommended_count"), total).alias("not_recommended_rate"),
         span_days.alias("review_period_days"),
-    )
-    return out.withColumn("review_frequency",
-                          safe_ratio(F.col("total_reviews"), F.col("review_period_days")))
+        safe_ratio(total, span_days).alias("review_frequency"),
+    ]
+
+
+def product_features_from_partials(partials: DataFrame) -> DataFrame:
+    """Roll the monthly partials up to one row per product."""
+    rolled = partials.groupBy("name").agg(*[e.alias(n) for n, e in _product_rollup()])
+    return rolled.select("name", *_product_columns())
 
 
 def product_features(clean: DataFrame) -> DataFrame:
@@ -130,19 +138,9 @@ def product_features(clean: DataFrame) -> DataFrame:
     return product_features_from_partials(product_month_partials(clean))
 
 
-def panel_from_partials(partials: DataFrame, first_attributes: DataFrame | None = None) -> DataFrame:
-    """Monthly panel with lags, changes, rolling means and the risk label.
-
-    ``first_attributes`` (name, brand, primary_categories) defaults to the
-    attributes of each product's first review, taken from the partials.
-    """
-    if first_attributes is None:
-        first_attributes = partials.groupBy("name").agg(F.min("first_row").alias("_first")).select(
-            "name", F.col("_first.brand").alias("brand"),
-            F.col("_first.primary_categories").alias("primary_categories"))
+def _monthly_columns() -> list[F.Column]:
     rated = F.col("rated")
-    monthly = partials.where(F.col("year_month").isNotNull()).select(
-        "name", "year_month",
+    return [
         rated.cast("bigint").alias("monthly_reviews"),
         safe_ratio(F.col("rating_sum"), rated).alias("monthly_avg_rating"),
         F.col("negative").cast("bigint").alias("monthly_negative_reviews"),
@@ -150,19 +148,34 @@ def panel_from_partials(partials: DataFrame, first_attributes: DataFrame | None
         F.col("not_recommended").cast("bigint").alias("monthly_not_recommended"),
         safe_ratio(F.col("votes_sum"), F.col("votes_n")).alias("monthly_avg_helpful"),
         safe_ratio(F.col("words_sum"), F.col("words_n")).alias("monthly_avg_length_words"),
-    )
-    monthly = monthly.join(first_attributes, on="name", how="left")
-    monthly = monthly.select(
-        "*",
-        safe_ratio(F.col("monthly_negative_reviews"), F.col("monthly_reviews")).alias("monthly_negative_rate"),
-        safe_ratio(F.col("monthly_positive_reviews"), F.col("monthly_reviews")).alias("monthly_positive_rate"),
-        safe_ratio(F.col("monthly_not_recommended"), F.col("monthly_reviews")).alias("monthly_not_recommended_rate"),
+        safe_ratio(F.col("negative"), rated).alias("monthly_negative_rate"),
+        safe_ratio(F.col("positive"), rated).alias("monthly_positive_rate"),
+        safe_ratio(F.col("not_recommended"), rated).alias("monthly_not_recommended_rate"),
         F.to_date(F.concat(F.col("year_month"), F.lit("-01"))).alias("year_month_date"),
-    )
-    return add_risk_signals(monthly)
+    ]
 
 
-def add_risk_signals(monthly: DataFrame) -> DataFrame:
+def panel_from_partials(partials: DataFrame, with_products: bool = False) -> DataFrame:
+    """Monthly panel with lags, changes, rolling means and the risk label.
+
+    Product-level values (first-row brand and category, and with
+    ``with_products`` every product feature) come from windows over each
+    product's partials, so no second pass over the reviews and no join is
+    needed; all windows share one exchange on the product name.
+    """
+    by_product = Window.partitionBy("name")
+    rollup = _product_rollup() if with_products else [("_first", F.min("first_row"))]
+    rolled = partials.select("*", *[e.over(by_product).alias(n) for n, e in rollup])
+    monthly = rolled.where(F.col("year_month").isNotNull())
+    product_cols = [c for c in _product_columns()] if with_products else [
+        F.col("_first.brand").alias("brand"), F.col("_first.primary_categories").alias("primary_categories")]
+    monthly = monthly.select("name", "year_month", *_monthly_columns(), *product_cols)
+    extra = [c for c in PRODUCT_FEATURE_COLUMNS if c not in ("name", "brand", "primary_categories")] \
+        if with_products else []
+    return add_risk_signals(monthly, keep=extra)
+
+
+def add_risk_signals(monthly: DataFrame, keep=()) -> DataFrame:
     """Lags, changes, rolling means and the sales-drop label per product."""
     by_month = Window.partitionBy("name").orderBy("year_month")
     last3 = by_month.rowsBetween(-2, Window.currentRow)
@@ -178,24 +191,23 @@ def add_risk_signals(monthly: DataFrame) -> DataFrame:
         "rating_change": rating - F.col("prev_month_avg_rating"),
         "negative_rate_change": neg_rate - F.col("prev_month_negative_rate"),
     })
-    warning = (F.coalesce(round9(F.col("rating_change")) <= RATING_DROP, F.lit(False))
-               | F.coalesce(round9(F.col("negative_rate_change")) >= NEGATIVE_RATE_RISE, F.lit(False))
-               | F.coalesce(round9(F.col("rolling_3m_negative_rate")) >= ROLLING_NEGATIVE_RATE, F.lit(False))
-               | F.coalesce(round9(rating) < LOW_RATING, F.lit(False)))
-    df = df.withColumn("_warning", warning.cast("int"))
+    df = df.withColumn("_warning", _warning().cast("int"))
     df = df.withColumn("sales_drop_risk",
                        F.coalesce(F.lag("_warning").over(by_month), F.lit(0)).cast("int"))
-    return df.select(*PANEL_COLUMNS)
+    return df.select(*PANEL_COLUMNS, *keep)
+
+
+def _warning() -> F.Column:
+    """The sales-drop rule on one row; a null term is false."""
+    return (F.coalesce(round9(F.col("rating_change")) <= RATING_DROP, F.lit(False))
+            | F.coalesce(round9(F.col("negative_rate_change")) >= NEGATIVE_RATE_RISE, F.lit(False))
+            | F.coalesce(round9(F.col("rolling_3m_negative_rate")) >= ROLLING_NEGATIVE_RATE, F.lit(False))
+            | F.coalesce(round9(F.col("monthly_avg_rating")) < LOW_RATING, F.lit(False)))
 
 
 def current_month_risk(panel: DataFrame) -> DataFrame:
     """The earlier same-month form of the label: the rule on the row itself."""
-    rating = F.col("monthly_avg_rating")
-    warning = (F.coalesce(round9(F.col("rating_change")) <= RATING_DROP, F.lit(False))
-               | F.coalesce(round9(F.col("negative_rate_change")) >= NEGATIVE_RATE_RISE, F.lit(False))
-               | F.coalesce(round9(F.col("rolling_3m_negative_rate")) >= ROLLING_NEGATIVE_RATE, F.lit(False))
-               | F.coalesce(round9(rating) < LOW_RATING, F.lit(False)))
-    return panel.withColumn("sales_drop_risk_current", warning.cast("int"))
+    return panel.withColumn("sales_drop_risk_current", _warning().cast("int"))
 
 
 def monthly_risk_panel(clean: DataFrame) -> DataFrame:
@@ -211,12 +223,14 @@ def modelling_table_from(panel: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select(*panel_cols, *product_cols, "sales_drop_risk")
 
 
+MODELLING_COLUMNS = ([c for c in PANEL_COLUMNS if c not in LABEL_RULE_INPUTS and c != "sales_drop_risk"]
+                     + [c for c in PRODUCT_FEATURE_COLUMNS if c not in ("name", "brand", "primary_categories")]
+                     + ["sales_drop_risk"])
+
+
 def modelling_table(clean: DataFrame) -> DataFrame:
     """The table the risk model trains on, from one pass over clean reviews."""
-    partials = product_month_partials(clean)
-    products = product_features_from_partials(partials)
-    panel = panel_from_partials(partials, products.select("name", "brand", "primary_categories"))
-    return modelling_table_from(panel, products)
+    return panel_from_partials(product_month_partials(clean), with_products=True).select(*MODELLING_COLUMNS)
 
 
 def yearly_class_totals(panel: DataFrame, clean: DataFrame) -> DataFrame:

@@ -69,3 +69,13 @@ def test_zero_day_span_gives_null_frequency(spark):
     assert prod["review_period_days"] == 0
     assert prod["review_frequency"] is None
     assert prod["first_review_date"] == dt.datetime(2019, 1, 5, 23, 0)
+
+
+def test_modelling_table_equals_panel_joined_to_products(spark, sf001):
+    from revsight.plans.common import clean_review_table
+    clean = clean_review_table(spark, sf001)
+    direct = spark_rows(features.modelling_table(clean))
+    joined = spark_rows(features.modelling_table_from(features.monthly_risk_panel(clean),
+                                                      features.product_features(clean)))
+    assert len(direct) == len(joined) > 0
+    assert_same_rows(direct, joined, ["name", "year_month"])

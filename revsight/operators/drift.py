@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, FractionalType, IntegralType
 
 from revsight.functions.reviews import round9
 from revsight.functions.text import char_count, is_blank, word_count
-from revsight.operators.ranks import exact_quantiles, value_counts_cdf
+from revsight.operators.ranks import quantile_aggregates, running_totals
 
 EPSILON = 1e-6
 MISSING = "__MISSING__"
@@ -120,14 +120,17 @@ def category_counts(tagged: DataFrame, columns: Sequence[str], keys: Sequence[st
         F.count_if(F.col(SIDE) == 1).alias("current_count"))
 
 
-def category_shares(counts: DataFrame, sides: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    if keys:
-        shares = counts.join(sides, on=list(keys), how="inner")
-    else:
-        # One row of two counts: carried to the rows as literals.
-        row = sides.first()
-        n_ref, n_cur = (row["n_ref"], row["n_cur"]) if row else (0, 0)
-        shares = counts.withColumns({"n_ref": F.lit(n_ref), "n_cur": F.lit(n_cur)})
+def category_shares(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Shares of each category per side; an empty side has all shares 0.
+
+    Side sizes come from the counts themselves (null is a category, so each
+    column's counts add up to the side's rows), via a per-column totals
+    table of (keys x columns) rows joined back.
+    """
+    gk = [*keys, "column"]
+    totals = counts.groupBy(*gk).agg(F.sum("reference_count").alias("n_ref"),
+                                     F.sum("current_count").alias("n_cur"))
+    shares = counts.join(totals, on=gk)
     return shares.withColumns({
         "reference_share": F.when(F.col("n_ref") > 0, F.col("reference_count") / F.col("n_ref")).otherwise(0.0),
         "current_share": F.when(F.col("n_cur") > 0, F.col("current_count") / F.col("n_cur")).otherwise(0.0),
@@ -165,11 +168,22 @@ def numeric_values(tagged: DataFrame, columns: Sequence[str], keys: Sequence[str
     return tagged.select(*keys, SIDE, F.inline(F.array(*structs))).where(F.col("x").isNotNull())
 
 
-def ks_test(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def numeric_cdf(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per (keys, column, distinct value): counts on each side (r, c) and their
+    running totals (cum_r, cum_c) and totals (total_r, total_c).
+
+    This one table, far smaller than the rows when values repeat, gives the
+    KS statistic, both sides' exact quantiles, PSI bin counts and means.
+    """
+    gk = [*keys, "column"]
+    counts = values.groupBy(*gk, "x").agg(F.count_if(F.col(SIDE) == 0).alias("r"),
+                                          F.count_if(F.col(SIDE) == 1).alias("c"))
+    return running_totals(counts, gk, ["x"], ["r", "c"])
+
+
+def ks_test(cdf: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Two-sample KS statistic and its one-term asymptotic p-value per column."""
     gk = [*keys, "column"]
-    cdf = value_counts_cdf(values, gk, "x", measures={
-        "r": (F.col(SIDE) == 0).cast("long"), "c": (F.col(SIDE) == 1).cast("long")})
     ok = (F.col("total_r") > 0) & (F.col("total_c") > 0)
     gap = F.when(ok, F.abs(F.col("cum_r") / F.col("total_r") - F.col("cum_c") / F.col("total_c")))
     agg = cdf.groupBy(*gk).agg(F.max("total_r").alias("n_reference"), F.max("total_c").alias("n_current"),
@@ -182,38 +196,47 @@ def ks_test(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                       "ks_statistic", p.alias("p_value"))
 
 
-def numeric_psi(values: DataFrame, keys: Sequence[str] = (), bins: int = 10,
-                side_quantiles: DataFrame | None = None) -> DataFrame:
+def side_summaries(cdf: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per column: reference deciles, both medians and means, range and sizes."""
+    gk = [*keys, "column"]
+    ref_aggs, ref_finals = quantile_aggregates("x", "cum_r", "total_r", DECILES, prefix="ref_")
+    cur_aggs, cur_finals = quantile_aggregates("x", "cum_c", "total_c", {"median": 0.5}, prefix="cur_")
+    agg = cdf.groupBy(*gk).agg(
+        F.max("total_r").alias("_nr"), F.max("total_c").alias("_nc"),
+        F.min("x").alias("_lo"), F.max("x").alias("_hi"),
+        F.sum(F.col("x") * F.col("r")).alias("_sr"), F.sum(F.col("x") * F.col("c")).alias("_sc"),
+        *ref_aggs, *cur_aggs)
+    return agg.select(*gk, "_nr", "_nc", "_lo", "_hi", *ref_finals, *cur_finals,
+                      F.when(F.col("_nr") > 0, F.col("_sr") / F.col("_nr")).alias("reference_mean"),
+                      F.when(F.col("_nc") > 0, F.col("_sc") / F.col("_nc")).alias("current_mean"))
+
+
+def numeric_psi(cdf: DataFrame, keys: Sequence[str] = (), bins: int = 10,
+                summaries: DataFrame | None = None) -> DataFrame:
     """PSI per column over the reference side's deciles (left-closed bins,
     open outer bins); ten equal-width bins over both sides' range when the
     deciles give two edges or fewer; 0 when a side is empty or the range is
-    a single point."""
+    a single point. Bins are filled from the per-value counts."""
     gk = [*keys, "column"]
-    quant = side_quantiles if side_quantiles is not None else \
-        exact_quantiles(values, [*gk, SIDE], "x", DECILES)
-    ref_edges = quant.where(F.col(SIDE) == 0).select(
-        *gk, F.array_distinct(F.array_sort(F.array(*[F.col(q) for q in DECILES]))).alias("_dec"))
-    ranges = values.groupBy(*gk).agg(
-        F.min("x").alias("_lo"), F.max("x").alias("_hi"),
-        F.count_if(F.col(SIDE) == 0).alias("_nr"), F.count_if(F.col(SIDE) == 1).alias("_nc"))
-    spec = ranges.join(ref_edges, on=gk, how="left")
+    summ = summaries if summaries is not None else side_summaries(cdf, keys)
     lo, hi = F.col("_lo"), F.col("_hi")
+    deciles = F.array_distinct(F.array_sort(F.array(*[F.col(f"ref_{q}") for q in DECILES])))
     single_point = F.abs(hi - lo) <= 1e-9 * F.greatest(F.abs(lo), F.abs(hi))
     equal_width = F.transform(F.sequence(F.lit(0), F.lit(bins)), lambda i: lo + i * (hi - lo) / bins)
     usable = (F.col("_nr") > 0) & (F.col("_nc") > 0)
     edges = (F.when(~usable, F.lit(None))
-             .when(F.size("_dec") > 2, F.col("_dec"))
+             .when(F.size(deciles) > 2, deciles)
              .when(single_point, F.lit(None))
              .otherwise(equal_width))
-    spec = spec.select(*gk, "_nr", "_nc", edges.alias("_edges"))
+    spec = summ.select(*gk, "_nr", "_nc", edges.alias("_edges"))
     spec = spec.withColumns({
         "bins": F.coalesce(F.size("_edges") - 1, F.lit(0)),
         "_inner": F.slice("_edges", 2, F.size("_edges") - 2),
     })
-    binned = values.join(spec.where(F.col("_edges").isNotNull()).select(*gk, "_inner"), on=gk)
-    binned = binned.select(*gk, SIDE, F.size(F.filter("_inner", lambda e: e <= F.col("x"))).alias("bin"))
-    counts = binned.groupBy(*gk, "bin").agg(F.count_if(F.col(SIDE) == 0).alias("r"),
-                                            F.count_if(F.col(SIDE) == 1).alias("c"))
+    binned = cdf.select(*gk, "x", "r", "c").join(
+        spec.where(F.col("_edges").isNotNull()).select(*gk, "_inner"), on=gk)
+    binned = binned.select(*gk, "r", "c", F.size(F.filter("_inner", lambda e: e <= F.col("x"))).alias("bin"))
+    counts = binned.groupBy(*gk, "bin").agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
     grid = spec.where(F.col("_edges").isNotNull()).select(
         *gk, "_nr", "_nc", "bins", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"))
     full = grid.join(counts, on=[*gk, "bin"], how="left").fillna(0, subset=["r", "c"])
@@ -244,18 +267,14 @@ def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str
     gk = [*keys, "column"]
     parts = []
     if numeric:
-        values = numeric_values(tagged, numeric, keys)
-        quant = exact_quantiles(values, [*gk, SIDE], "x", DECILES)
-        psi = numeric_psi(values, keys, side_quantiles=quant)
-        ks = ks_test(values, keys)
-        means = values.groupBy(*gk).agg(F.avg(F.when(F.col(SIDE) == 0, F.col("x"))).alias("_mr"),
-                                        F.avg(F.when(F.col(SIDE) == 1, F.col("x"))).alias("_mc"))
-        medians = quant.groupBy(*gk).agg(F.max(F.when(F.col(SIDE) == 0, F.col("q5"))).alias("_dr"),
-                                         F.max(F.when(F.col(SIDE) == 1, F.col("q5"))).alias("_dc"))
+        cdf = numeric_cdf(numeric_values(tagged, numeric, keys), keys)
+        summ = side_summaries(cdf, keys)
+        psi = numeric_psi(cdf, keys, summaries=summ)
+        ks = ks_test(cdf, keys)
         num_cols = F.array(*[F.lit(c) for c in numeric])
         base = miss.where(F.array_contains(num_cols, F.col("column")))
         num = (base.join(psi, on=gk, how="left").join(ks, on=gk, how="left")
-               .join(means, on=gk, how="left").join(medians, on=gk, how="left"))
+               .join(summ.select(*gk, "reference_mean", "current_mean", "ref_q5", "cur_median"), on=gk, how="left"))
         change = F.abs(F.col("current_missing_rate") - F.col("reference_missing_rate"))
         parts.append(num.select(
             *gk, F.lit("numeric").alias("feature_type"), "reference_missing_rate", "current_missing_rate",
@@ -266,10 +285,11 @@ def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str
                    round9(F.coalesce(F.col("psi"), F.lit(0.0))) >= PSI_ALERT,
                    round9(change) >= MISSING_RATE_CHANGE).alias("drift_detected"),
             F.format_string("reference mean %s, current mean %s; reference median %s, current median %s",
-                            F.col("_mr"), F.col("_mc"), F.col("_dr"), F.col("_dc")).alias("details")))
+                            F.col("reference_mean"), F.col("current_mean"), F.col("ref_q5"),
+                            F.col("cur_median")).alias("details")))
     if categorical:
         counts = category_counts(tagged, categorical, keys)
-        cat = categorical_drift(category_shares(counts, side_rows(tagged, keys), keys), keys)
+        cat = categorical_drift(category_shares(counts, keys), keys)
         base = miss.where(~F.array_contains(F.array(*[F.lit(c) for c in numeric] or [F.lit("")]),
                                             F.col("column")))
         joined = base.join(cat, on=gk, how="left")
@@ -290,18 +310,25 @@ def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str
     return out
 
 
-def drift_summary(report: DataFrame, reference: DataFrame, current: DataFrame) -> DataFrame:
+def drift_summary(report: DataFrame, reference_rows: int, current_rows: int) -> DataFrame:
     """Row counts of both sides, columns monitored, alerts and alerted columns."""
     per = report.agg(F.count("*").alias("columns_monitored"),
                      F.count_if("drift_detected").alias("alert_count"),
                      F.array_sort(F.array_distinct(F.collect_list(
                          F.when(F.col("drift_detected"), F.col("column"))))).alias("alerted_columns"))
-    return per.select(F.lit(reference.count()).cast("bigint").alias("reference_rows"),
-                      F.lit(current.count()).cast("bigint").alias("current_rows"),
+    return per.select(F.lit(reference_rows).cast("bigint").alias("reference_rows"),
+                      F.lit(current_rows).cast("bigint").alias("current_rows"),
                       F.col("columns_monitored").cast("bigint"), F.col("alert_count").cast("bigint"),
                       "alerted_columns")
 
 
+def side_sizes(reference: DataFrame, current: DataFrame) -> tuple[int, int]:
+    """Rows of each side from one aggregation over the tagged union."""
+    row = side_rows(tag_sides(reference.select(F.lit(1).alias("_one")),
+                              current.select(F.lit(1).alias("_one")), [])).first()
+    return (row["n_ref"], row["n_cur"]) if row else (0, 0)
+
+
 def schema_drift(reference: DataFrame, current: DataFrame) -> list[tuple]:
     """Columns added, missing or retyped between two schemas, by exact name."""
     ref = {f.name: f.dataType.simpleString() for f in reference.schema.fields}

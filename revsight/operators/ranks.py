@@ -84,6 +84,24 @@ def value_counts_cdf(df: DataFrame, keys: Sequence[str], value: str,
     return running_totals(counts, keys, [value], list(measures), buckets)
 
 
+def quantile_aggregates(value: str, cum: str, total: str, quantiles: dict[str, float],
+                        prefix: str = "") -> tuple[list, list]:
+    """Aggregate expressions (and the final projections) that read exact
+    interpolated quantiles off a per-value table with running counts."""
+    v = F.col(value).cast("double")
+    aggs, finals = [], []
+    for name, q in quantiles.items():
+        pos = (F.col(total) - 1) * F.lit(float(q))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        key = f"{prefix}{name}"
+        aggs += [F.min(F.when(F.col(cum) > lo, v)).alias(f"_lo_{key}"),
+                 F.min(F.when(F.col(cum) > hi, v)).alias(f"_hi_{key}"),
+                 F.max(F.when(F.col(total) > 0, pos - lo)).alias(f"_fr_{key}")]
+        finals.append((F.col(f"_lo_{key}") + (F.col(f"_hi_{key}") - F.col(f"_lo_{key}")) * F.col(f"_fr_{key}"))
+                      .alias(key))
+    return aggs, finals
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     quantiles: dict[str, float], buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
@@ -94,20 +112,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     cdf = value_counts_cdf(df, keys, value, buckets=buckets)
-    v = F.col(value).cast("double")
-    aggs = [F.max("total_n").alias("n")]
-    for name, q in quantiles.items():
-        pos = (F.col("total_n") - 1) * F.lit(float(q))
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        aggs.append(F.min(F.when(F.col("cum_n") > lo, v)).alias(f"_lo_{name}"))
-        aggs.append(F.min(F.when(F.col("cum_n") > hi, v)).alias(f"_hi_{name}"))
-        aggs.append(F.max(pos - lo).alias(f"_fr_{name}"))
-    grouped = cdf.groupBy(*keys).agg(*aggs)
-    return grouped.select(
-        *keys, "n",
-        *[(F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * F.col(f"_fr_{name}")).alias(name)
-          for name in quantiles])
+    aggs, finals = quantile_aggregates(value, "cum_n", "total_n", quantiles)
+    grouped = cdf.groupBy(*keys).agg(F.max("total_n").alias("n"), *aggs)
+    return grouped.select(*keys, "n", *finals)
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

@@ -33,28 +33,28 @@ def drift_report_job(spark: SparkSession, root: str, columns=None, output: str |
     report = drift.drift_report(ref, cur, columns)
     path = output or work_path(spark, "drift_report")
     written = write_parquet(report, path + "/report")
-    summary = drift.drift_summary(written, ref, cur)
+    summary = drift.drift_summary(written, *drift.side_sizes(ref, cur))
     summary.write.mode("overwrite").json(path + "/summary")
     return written
 
 
 def drift_summary_job(spark: SparkSession, root: str) -> DataFrame:
     ref, cur = review_sides(spark, root)
-    return drift.drift_summary(drift.drift_report(ref, cur), ref, cur)
+    return drift.drift_summary(drift.drift_report(ref, cur), *drift.side_sizes(ref, cur))
 
 
-def _numeric_values(spark, root):
+def _numeric_cdf(spark, root):
     ref, cur = review_sides(spark, root)
     numeric, _ = drift.monitored_columns(ref, cur)
-    return drift.numeric_values(drift.tag_sides(ref, cur, numeric), numeric)
+    return drift.numeric_cdf(drift.numeric_values(drift.tag_sides(ref, cur, numeric), numeric))
 
 
 def numeric_psi_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift.numeric_psi(_numeric_values(spark, root))
+    return drift.numeric_psi(_numeric_cdf(spark, root))
 
 
 def ks_test_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift.ks_test(_numeric_values(spark, root))
+    return drift.ks_test(_numeric_cdf(spark, root))
 
 
 def _category_shares(spark, root, columns=None):
@@ -62,8 +62,7 @@ def _category_shares(spark, root, columns=None):
     if columns is None:
         _, columns = drift.monitored_columns(ref, cur)
     tagged = drift.tag_sides(ref, cur, list(columns))
-    counts = drift.category_counts(tagged, list(columns))
-    return drift.category_shares(counts, drift.side_rows(tagged))
+    return drift.category_shares(drift.category_counts(tagged, list(columns)))
 
 
 def categorical_psi_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ def _sides(spark, ref, cur, dtype="double"):
 def test_categorical_psi_and_tvd_golden(spark):
     ref, cur = _sides(spark, ["a", "b"], ["a", "b", "b", "b"], "string")
     tagged = drift.tag_sides(ref, cur, ["x"])
-    shares = drift.category_shares(drift.category_counts(tagged, ["x"]), drift.side_rows(tagged))
+    shares = drift.category_shares(drift.category_counts(tagged, ["x"]))
     row = drift.categorical_drift(shares).first()
     assert row["psi"] == pytest.approx(0.27465, abs=1e-5)
     assert row["tvd"] == pytest.approx(0.25)
@@ -27,8 +27,8 @@ def test_categorical_psi_and_tvd_golden(spark):
 
 def test_ks_golden(spark):
     ref, cur = _sides(spark, [1.0, 2.0, 3.0, 4.0], [3.0, 4.0, 5.0, 6.0])
-    values = drift.numeric_values(drift.tag_sides(ref, cur, ["x"]), ["x"])
-    row = drift.ks_test(values).first()
+    cdf = drift.numeric_cdf(drift.numeric_values(drift.tag_sides(ref, cur, ["x"]), ["x"]))
+    row = drift.ks_test(cdf).first()
     assert row["ks_statistic"] == pytest.approx(0.5)
     assert row["p_value"] == pytest.approx(0.54546, abs=1e-5)
 
@@ -61,8 +61,8 @@ def test_numeric_psi_matches_brute_force(spark, case):
         ref = np.repeat(np.arange(10.0), 10)
         cur = np.arange(10.0)
     r, c = _sides(spark, [float(v) for v in ref], [float(v) for v in cur])
-    values = drift.numeric_values(drift.tag_sides(r, c, ["x"]), ["x"])
-    got = drift.numeric_psi(values).first()["psi"]
+    cdf = drift.numeric_cdf(drift.numeric_values(drift.tag_sides(r, c, ["x"]), ["x"]))
+    got = drift.numeric_psi(cdf).first()["psi"]
     assert got == pytest.approx(_numpy_psi(ref, cur), abs=1e-9)
 
 

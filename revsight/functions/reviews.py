@@ -78,3 +78,28 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def ratio_or_zero(num: Column, den: Column) -> Column:
     """num / den, 0 when den is 0 (metric convention)."""
     return F.coalesce(F.when(den != 0, num.cast("double") / den), F.lit(0.0))
+
+
+def calendar_features(df, ts: str = "reviews_date"):
+    """Year, month, quarter, yyyy-MM month and month start of a UTC timestamp."""
+    t = F.col(ts)
+    return df.withColumns({
+        "year": F.year(t), "month": F.month(t), "quarter": F.quarter(t),
+        "year_month": year_month(t), "year_month_date": F.trunc(t, "month"),
+    })
+
+
+def rating_flags(df, rating: str = "reviews_rating", recommend: str = "reviews_do_recommend"):
+    """0/1 flags: negative (<= 2), neutral (3), positive (>= 4) and explicitly
+    not recommended; a null input gives 0."""
+    r = F.col(rating)
+    flag = lambda cond: F.coalesce(cond, F.lit(False)).cast("int")
+    return df.withColumns({
+        "is_negative": flag(r <= 2), "is_neutral": flag(r == 3), "is_positive": flag(r >= 4),
+        "is_not_recommended": flag(not_recommended(recommend)),
+    })
+
+
+def fill_categories(df, columns, value: str = "unknown"):
+    """Categories as strings with nulls replaced by ``value``."""
+    return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(value)) for c in columns})

@@ -145,3 +145,25 @@ def percentile_aggregate(df: DataFrame, keys: Sequence[str], value: str,
                .agg(F.count(v).alias("n"),
                     F.percentile(v, F.array(*[F.lit(float(quantiles[k])) for k in names])).alias("_q")))
     return grouped.select(*keys, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
+
+
+# Largest number of distinct values per group that the in-memory percentile
+# aggregate is trusted with; wider groups take the range-bucket path.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+
+
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float],
+                    max_distinct: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+    """Exact interpolated quantiles per group, choosing the method by size.
+
+    One approximate distinct count per group decides: if every group's
+    distinct values fit the bound, a single ``percentile`` aggregate is used;
+    otherwise the range-bucketed running totals, which never hold a group in
+    one task.
+    """
+    keys = list(keys)
+    widest = (df.where(F.col(value).isNotNull()).groupBy(*keys)
+              .agg(F.approx_count_distinct(value).alias("_d")).agg(F.max("_d")).first()[0]) or 0
+    if widest <= max_distinct:
+        return percentile_aggregate(df, keys, value, quantiles)
+    return exact_quantiles(df, keys, value, quantiles)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from revsight.functions.reviews import sentiment_of
 from revsight.functions.text import title_and_body, word_count
-from revsight.operators.ranks import exact_quantiles, value_counts_cdf
+from revsight.operators.ranks import group_quantiles, value_counts_cdf
 
 # Product-month features used by the correlation, VIF and PCA reports.
 PANEL_FEATURES = (
@@ -60,7 +60,7 @@ def numeric_summary(long: DataFrame) -> DataFrame:
         F.min("x").alias("min"), F.max("x").alias("max"), F.stddev_samp("x").alias("std"),
         F.skewness("x").alias("_g1"), F.kurtosis("x").alias("_g2"),
         F.count_distinct("x").alias("distinct"))
-    qs = exact_quantiles(long, ["column"], "x",
+    qs = group_quantiles(long, ["column"], "x",
                          {"median": 0.5, "p25": 0.25, "p75": 0.75, "p90": 0.9, "p95": 0.95}).drop("n")
     skew, kurt = corrected_skew_kurtosis(F.col("count"), F.col("_g1"), F.col("_g2"))
     out = moments.join(qs, on="column", how="left")
@@ -140,7 +140,7 @@ def density_curve(rows: DataFrame, points: int = 200) -> DataFrame:
 
 def box_stats(rows: DataFrame, key: str = "sentiment") -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group of (key, x)."""
-    q = exact_quantiles(rows, [key], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}) \
+    q = group_quantiles(rows, [key], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}) \
         .withColumn("iqr", F.col("q3") - F.col("q1"))
     values = rows.where(F.col("x").isNotNull()).groupBy(key, "x").agg(F.count("*").alias("c"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
@@ -156,7 +156,7 @@ def box_stats(rows: DataFrame, key: str = "sentiment") -> DataFrame:
 
 
 def iqr_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
-    q = exact_quantiles(long, ["column"], "x", {"q1": 0.25, "q3": 0.75})
+    q = group_quantiles(long, ["column"], "x", {"q1": 0.25, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     return q.withColumns({"lower_fence": F.col("q1") - k * F.col("iqr"),
                           "upper_fence": F.col("q3") + k * F.col("iqr")})

@@ -21,8 +21,9 @@ METRIC_COLS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 def split_table(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """The modelling table with its train / test / holdout assignment, written
     once so that every later fit and score reads the same rows."""
-    assigned = stratified_split(modelling_rows(spark, root), LABEL, KEY, seed=seed)
-    return write_parquet(assigned, work_path(spark, "risk_split"))
+    base = work_path(spark, "risk_split")
+    table = write_parquet(modelling_rows(spark, root), base + "/modelling_table")
+    return write_parquet(stratified_split(table, LABEL, KEY, seed=seed), base + "/assigned")
 
 
 def stratified_split_job(spark: SparkSession, root: str) -> DataFrame:

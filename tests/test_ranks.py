@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revsight.operators.ranks import exact_quantiles, percentile_aggregate, row_numbers, value_counts_cdf
+from revsight.operators.ranks import (exact_quantiles, group_quantiles, percentile_aggregate, row_numbers,
+                                     value_counts_cdf)
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,11 @@ def test_row_numbers_are_a_permutation_per_group(values):
         by_group.setdefault(r["g"], []).append(r["row_number"])
     for g, nums in by_group.items():
         assert sorted(nums) == list(range(1, len(nums) + 1))
+
+
+def test_group_quantiles_takes_either_path(values):
+    qs = {"q1": 0.25, "med": 0.5}
+    small = {r["g"]: r for r in group_quantiles(values, ["g"], "x", qs).collect()}
+    wide = {r["g"]: r for r in group_quantiles(values, ["g"], "x", qs, max_distinct=0).collect()}
+    for g in small:
+        assert small[g]["q1"] == pytest.approx(wide[g]["q1"]) and small[g]["med"] == pytest.approx(wide[g]["med"])

@@ -48,7 +48,7 @@ def roc_auc(df: DataFrame, keys: Sequence[str], score: str, positive: F.Column)
     from range-bucketed running totals, not a whole-group sort.
     """
     rows = df.where(F.col(score).isNotNull() & positive.isNotNull())
-    cdf = value_counts_cdf(rows, list(keys), score, measures={
+    cdf = value_counts_cdf(rows, list(keys), score, method="auto", measures={
         "pos": positive.cast("long"), "neg": (~positive).cast("long")})
     below = F.col("cum_neg") - F.col("neg")
     agg = cdf.groupBy(*keys).agg(

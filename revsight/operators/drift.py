@@ -95,18 +95,17 @@ def side_rows(tagged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def missing_rates(tagged: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Null share of each column on each side (0 for an empty side)."""
+    """Null share of each column on each side (0 for an empty side), from the
+    long (column, is-null) form counted in one grouped pass."""
+    structs = [F.struct(F.lit(c).alias("column"), F.col(c).isNull().alias("_null")) for c in columns]
+    long = tagged.select(*keys, SIDE, F.inline(F.array(*structs)))
     ref, cur = F.col(SIDE) == 0, F.col(SIDE) == 1
-    aggs = [F.count_if(ref).alias("_nr"), F.count_if(cur).alias("_nc")]
-    for i, c in enumerate(columns):
-        aggs += [F.count_if(ref & F.col(c).isNull()).alias(f"_r{i}"),
-                 F.count_if(cur & F.col(c).isNull()).alias(f"_c{i}")]
-    one = tagged.groupBy(*keys).agg(*aggs)
+    per = long.groupBy(*keys, "column").agg(
+        F.count_if(ref).alias("_nr"), F.count_if(cur).alias("_nc"),
+        F.count_if(ref & F.col("_null")).alias("_mr"), F.count_if(cur & F.col("_null")).alias("_mc"))
     rate = lambda num, den: F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))
-    return one.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), rate(f"_r{i}", "_nr").alias("reference_missing_rate"),
-                 rate(f"_c{i}", "_nc").alias("current_missing_rate"))
-        for i, c in enumerate(columns)])))
+    return per.select(*keys, "column", rate("_mr", "_nr").alias("reference_missing_rate"),
+                      rate("_mc", "_nc").alias("current_missing_rate"))
 
 
 def category_counts(tagged: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

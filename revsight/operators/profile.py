@@ -44,27 +44,46 @@ def long_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
     return df.select(*ids, _inline(value_exprs))
 
 
+def _value_text(field) -> F.Column:
+    """A column's value as text for exact distinct counting; -0.0 and 0.0 are
+    one value, as in Spark's own distinct."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, FractionalType):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
+def per_column_values(df: DataFrame) -> DataFrame:
+    """(column index, value text, rows): one grouped pass over the long form."""
+    structs = [F.struct(F.lit(i).alias("i"), _value_text(f).alias("v")) for i, f in enumerate(df.schema.fields)]
+    return df.select(F.inline(F.array(*structs))).groupBy("i", "v").agg(F.count("*").alias("n"))
+
+
+def _column_list(df: DataFrame) -> DataFrame:
+    fields = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(fields, "i int, column string, data_type string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, non-null and null counts, null share and distinct values
-    (null counted as one value when present), with the table's shape."""
-    aggs = [F.count("*").alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}")]
-    one = df.agg(*aggs)
-    n_cols = len(df.columns)
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        nulls = F.col("_rows") - F.col(f"_nn{i}")
-        rows.append(F.struct(
-            F.lit(f.name).alias("column"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"_nn{i}").alias("non_null"),
-            nulls.alias("nulls"),
-            F.when(F.col("_rows") > 0, 100.0 * nulls / F.col("_rows")).otherwise(F.lit(0.0)).alias("null_pct"),
-            (F.col(f"_d{i}") + F.when(nulls > 0, 1).otherwise(0)).cast("bigint").alias("distinct"),
-            F.col("_rows").alias("table_rows"),
-            F.lit(n_cols).alias("table_columns")))
-    return one.select(_inline(rows))
+    (null counted as one value when present), with the table's shape.
+
+    The table is reshaped to (column, value) and counted once, so the cost
+    does not grow with a separate distinct aggregation per column.
+    """
+    per = per_column_values(df).groupBy("i").agg(
+        F.count("*").alias("distinct"), F.sum("n").alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"))
+    out = _column_list(df).join(per, on="i", how="left")
+    rows = F.coalesce(F.max("_rows").over(Window.partitionBy()), F.lit(0))
+    out = out.withColumn("table_rows", rows.cast("bigint"))
+    nulls = F.coalesce(F.col("nulls"), F.lit(0))
+    return out.select(
+        "column", "data_type", (F.col("table_rows") - nulls).cast("bigint").alias("non_null"),
+        nulls.cast("bigint").alias("nulls"),
+        F.when(F.col("table_rows") > 0, 100.0 * nulls / F.col("table_rows")).otherwise(F.lit(0.0)).alias("null_pct"),
+        F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
+        "table_rows", F.lit(len(df.columns)).alias("table_columns"))
 
 
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -82,31 +101,28 @@ def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def column_kinds(df: DataFrame, text_min_mean_length: float = 30.0) -> DataFrame:
     """boolean, date, numeric, text or categorical, first rule that applies."""
-    aggs = []
-    for i, f in enumerate(df.schema.fields):
-        aggs += [F.count_distinct(F.col(f.name)).alias(f"_d{i}"),
-                 F.count_if(F.col(f.name).isNull()).alias(f"_n{i}")]
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.avg(F.char_length(F.col(f.name))).alias(f"_len{i}"))
-    one = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(df.schema.fields):
+    per = per_column_values(df).groupBy("i").agg(
+        F.count("*").alias("_groups"), F.count_if(F.col("v").isNull()).alias("_has_null"),
+        (F.sum(F.char_length("v") * F.col("n")) / F.sum(F.when(F.col("v").isNotNull(), F.col("n")))).alias("_len"))
+    fields = df.schema.fields
+    kind = F.lit("categorical")
+    for i, f in reversed(list(enumerate(fields))):
         t, lname = f.dataType, f.name.lower()
         if isinstance(t, BooleanType):
-            kind = F.lit("boolean")
+            k = F.lit("boolean")
         elif isinstance(t, (DateType, TimestampType, TimestampNTZType)) or "date" in lname or "time" in lname:
-            kind = F.lit("date")
+            k = F.lit("date")
         elif isinstance(t, (IntegralType, FractionalType)):
-            kind = F.lit("numeric")
+            k = F.lit("numeric")
         elif isinstance(t, StringType):
-            kind = F.when(F.col(f"_len{i}") > text_min_mean_length, F.lit("text")).otherwise(F.lit("categorical"))
+            k = F.when(F.col("_len") > text_min_mean_length, F.lit("text")).otherwise(F.lit("categorical"))
         else:
-            kind = F.lit("categorical")
-        rows.append(F.struct(F.lit(f.name).alias("column"), kind.alias("kind"),
-                             (F.col(f"_d{i}") + F.when(F.col(f"_n{i}") > 0, 1).otherwise(0)).cast("bigint")
-                             .alias("distinct_with_null"),
-                             F.col(f"_d{i}").cast("bigint").alias("distinct_non_null")))
-    return one.select(_inline(rows))
+            k = F.lit("categorical")
+        kind = F.when(F.col("i") == i, k).otherwise(kind)
+    out = _column_list(df).join(per, on="i", how="left")
+    groups = F.coalesce(F.col("_groups"), F.lit(0))
+    return out.select("column", kind.alias("kind"), groups.cast("bigint").alias("distinct_with_null"),
+                      (groups - F.coalesce(F.col("_has_null"), F.lit(0))).cast("bigint").alias("distinct_non_null"))
 
 
 def null_map(df: DataFrame, date_col: str = "reviews_date") -> DataFrame:

@@ -22,6 +22,11 @@ from revsight.session import materialize
 
 _BUCKET = "_bucket"
 
+# Largest number of distinct values per group that one task is trusted to
+# hold (percentile aggregate, ordered window); wider groups take the
+# range-bucket path.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -68,19 +73,37 @@ def running_totals(counts: DataFrame, keys: Sequence[str], order: Sequence[Colum
         *[F.col(f"total_{m}") for m in measures])
 
 
+def window_totals(counts: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:
+    """The same columns as :func:`running_totals`, by ordinary windows: each key
+    group's rows are sorted in one task, so only for groups of bounded size."""
+    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    return counts.select("*", *[F.sum(m).over(ordered).alias(f"cum_{m}") for m in measures],
+                         *[F.sum(m).over(whole).alias(f"total_{m}") for m in measures])
+
+
 def value_counts_cdf(df: DataFrame, keys: Sequence[str], value: str,
                      measures: dict[str, Column] | None = None,
-                     buckets: int | None = None) -> DataFrame:
+                     buckets: int | None = None, method: str = "buckets",
+                     max_distinct: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
     """One row per (keys, distinct non-null value) with count columns and their
     running totals in ascending value order.
 
     ``measures`` maps output names to 0/1 (or weight) expressions; by default a
-    single measure ``n`` counts rows.
+    single measure ``n`` counts rows. ``method`` is 'buckets' (range-bucketed,
+    any size), 'window' (one task per key group) or 'auto', which takes the
+    window only when an approximate distinct count shows every group within
+    ``max_distinct`` values.
     """
     measures = measures or {"n": F.lit(1)}
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value)
-              .agg(*[F.sum(expr).alias(name) for name, expr in measures.items()]))
+    present = df.where(F.col(value).isNotNull())
+    counts = present.groupBy(*keys, value).agg(*[F.sum(expr).alias(name) for name, expr in measures.items()])
+    if method == "auto":
+        widest = (present.groupBy(*keys).agg(F.approx_count_distinct(value).alias("_d"))
+                  .agg(F.max("_d")).first()[0]) or 0
+        method = "window" if widest <= max_distinct else "buckets"
+    if method == "window":
+        return window_totals(counts, list(keys), value, list(measures))
     return running_totals(counts, keys, [value], list(measures), buckets)
 
 
@@ -147,11 +170,6 @@ def percentile_aggregate(df: DataFrame, keys: Sequence[str], value: str,
     return grouped.select(*keys, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
 
 
-# Largest number of distinct values per group that the in-memory percentile
-# aggregate is trusted with; wider groups take the range-bucket path.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
-
-
 def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float],
                     max_distinct: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
     """Exact interpolated quantiles per group, choosing the method by size.

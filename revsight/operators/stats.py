@@ -231,7 +231,7 @@ def spearman_matrix(df: DataFrame, features: Sequence[str] = PANEL_FEATURES) ->
         F.col("xa").isNotNull() & F.col("xb").isNotNull())
     sides = long.select("column_a", "column_b", F.lit("a").alias("side"), F.col("xa").alias("v")).unionByName(
         long.select("column_a", "column_b", F.lit("b").alias("side"), F.col("xb").alias("v")))
-    ranks = value_counts_cdf(sides, ["column_a", "column_b", "side"], "v")
+    ranks = value_counts_cdf(sides, ["column_a", "column_b", "side"], "v", method="auto")
     ranks = ranks.select("column_a", "column_b", "side", "v",
                          (F.col("cum_n") - F.col("n") + (F.col("n") + 1) / 2.0).alias("rank"))
     ra = ranks.where(F.col("side") == "a").select("column_a", "column_b", F.col("v").alias("xa"),

@@ -58,3 +58,9 @@ def test_group_quantiles_takes_either_path(values):
     wide = {r["g"]: r for r in group_quantiles(values, ["g"], "x", qs, max_distinct=0).collect()}
     for g in small:
         assert small[g]["q1"] == pytest.approx(wide[g]["q1"]) and small[g]["med"] == pytest.approx(wide[g]["med"])
+
+
+def test_window_and_bucket_running_totals_agree(values):
+    a = {(r["g"], r["x"]): (r["cum_n"], r["total_n"]) for r in value_counts_cdf(values, ["g"], "x", method="window").collect()}
+    b = {(r["g"], r["x"]): (r["cum_n"], r["total_n"]) for r in value_counts_cdf(values, ["g"], "x", buckets=3).collect()}
+    assert a == b

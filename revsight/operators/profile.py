@@ -75,6 +75,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.count("*").alias("distinct"), F.sum("n").alias("_rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"))
     out = _column_list(df).join(per, on="i", how="left")
+    # One row per column: the table's row count is spread over that small table.
     rows = F.coalesce(F.max("_rows").over(Window.partitionBy()), F.lit(0))
     out = out.withColumn("table_rows", rows.cast("bigint"))
     nulls = F.coalesce(F.col("nulls"), F.lit(0))

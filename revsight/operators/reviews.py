@@ -138,6 +138,7 @@ def brand_normalisation(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
 def top_category_rows(clean: DataFrame, k: int = 5) -> DataFrame:
     """Reviews of the k most frequent primary categories, with the category rank."""
     counts = clean.where(F.col("primary_categories").isNotNull()).groupBy("primary_categories").count()
+    # The k most frequent categories: k rows, ranked together and broadcast.
     top = (counts.orderBy(F.desc("count"), F.asc("primary_categories")).limit(k)
            .withColumn("category_rank", F.row_number().over(
                Window.orderBy(F.desc("count"), F.asc("primary_categories")))))

@@ -264,6 +264,7 @@ def correlation_band(c) -> F.Column:
 def correlated_pairs(matrix: DataFrame, strong: float = 0.70) -> DataFrame:
     pairs = matrix.where((F.col("column_a") < F.col("column_b")) & F.col("r").isNotNull())
     pairs = pairs.withColumn("abs_r", F.abs("r"))
+    # One row per pair of a fixed feature list: a single ordered window is enough.
     ranked = pairs.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("abs_r"), F.asc("column_a"), F.asc("column_b"))))
     return ranked.select("column_a", "column_b", "r", "abs_r", correlation_band(F.col("abs_r")).alias("band"),

@@ -162,6 +162,7 @@ def permutation_importance_job(spark: SparkSession, root: str, repeats: int = 20
     agg = drops.groupBy(F.col("_column").alias("column")).agg(
         F.avg("_drop").alias("importance_mean"), F.stddev_pop("_drop").alias("importance_std"))
     from pyspark.sql import Window
+    # One row per input column: a single ordered window is enough.
     ranked = agg.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("importance_mean"), F.asc("column"))).cast("int"))
     return ranked.where(F.col("rank") <= top)

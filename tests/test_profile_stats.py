@@ -139,3 +139,28 @@ def test_zscore_summary_population_sd(spark):
     row = stats.zscore_outlier_summary(long).first()
     assert row["sd"] == pytest.approx(np.std(xs))
     assert row["outliers"] == 1 and row["outlier_min"] == 100.0
+
+
+def test_column_kinds_rules(spark):
+    import datetime as dt
+    long_text = "x" * 40
+    df = spark.createDataFrame(
+        [(True, dt.date(2020, 1, 1), "2020-01-01", 1, long_text, "a"),
+         (None, None, None, 2, long_text, "b"),
+         (False, dt.date(2020, 1, 2), "2020-01-02", 2, None, "a")],
+        "flag boolean, d date, updated_time string, n int, body string, cat string")
+    got = {r["column"]: r for r in profile.column_kinds(df).collect()}
+    assert [got[c]["kind"] for c in ("flag", "d", "updated_time", "n", "body", "cat")] == \
+        ["boolean", "date", "date", "numeric", "text", "categorical"]
+    assert got["flag"]["distinct_with_null"] == 3 and got["flag"]["distinct_non_null"] == 2
+    assert got["n"]["distinct_with_null"] == 2
+
+
+def test_null_map_blocks_by_review_year(spark):
+    rows = [(1, "2018-05-01T00:00:00.000Z", None), (2, "2018-06-01T00:00:00.000Z", "t"),
+            (3, "bad", "t"), (4, None, "")]
+    df = spark.createDataFrame(rows, "review_id bigint, reviews_date string, reviews_text string")
+    got = {(r["block"], r["column"]): r for r in profile.null_map(df).collect()}
+    assert got[("2018", "reviews_text")]["null_share"] == 0.5 and got[("2018", "reviews_text")]["rows"] == 2
+    assert got[("unknown", "reviews_text")]["null_share"] == 0.0
+    assert got[("unknown", "reviews_date")]["null_share"] == 0.5

@@ -136,3 +136,64 @@ SELECT model_name, snapshot, CAST(count(*) FILTER (WHERE support > 0) AS INTEGER
        avg(recall) FILTER (WHERE support > 0) AS balanced_accuracy
 FROM cm GROUP BY model_name, snapshot
 """
+
+BEST_THRESHOLD_SQL = f"""
+WITH s AS ({THRESHOLD_SWEEP_SQL}),
+r AS (SELECT *, round(f1, 9) AS rf, round(precision, 9) AS rp, round(recall, 9) AS rr FROM s),
+f AS (SELECT *, row_number() OVER (PARTITION BY model_name, snapshot ORDER BY rf DESC, rr DESC, rp DESC, threshold) AS k FROM r),
+q AS (SELECT *, max(CASE WHEN rp >= 0.35 THEN 1 ELSE 0 END) OVER (PARTITION BY model_name, snapshot) AS anyq FROM r),
+p AS (SELECT *, row_number() OVER (PARTITION BY model_name, snapshot ORDER BY
+                  CASE WHEN rp >= 0.35 THEN 1 ELSE 0 END DESC, rf DESC, rp DESC,
+                  CASE WHEN anyq = 1 THEN rr ELSE 0 END DESC, threshold) AS k FROM q)
+SELECT model_name, snapshot, 'f1' AS rule, threshold, accuracy, precision, recall, f1, rp >= 0.35 AS floor_met FROM f WHERE k = 1
+UNION ALL
+SELECT model_name, snapshot, 'precision_floor_0.35', threshold, accuracy, precision, recall, f1, rp >= 0.35 FROM p WHERE k = 1
+"""
+
+_RISK_METRICS = f"""
+b AS ({BINARY_METRICS_SQL}), a AS ({ROC_AUC_SQL}),
+m AS (SELECT b.model_name, b.snapshot, accuracy, precision, recall, f1, roc_auc
+      FROM b FULL JOIN a ON a.model_name = b.model_name AND a.snapshot = b.snapshot)"""
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH {_RISK_METRICS},
+r AS (SELECT snapshot, model_name, round(accuracy, 4) AS accuracy, round(precision, 4) AS precision,
+             round(recall, 4) AS recall, round(f1, 4) AS f1, round(roc_auc, 4) AS roc_auc FROM m),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot ORDER BY f1 DESC NULLS LAST, roc_auc DESC NULLS LAST,
+                                        model_name) AS INTEGER) AS rank FROM r)
+SELECT *, rank = 1 AS is_best FROM k
+"""
+
+COMPOSITE_SELECTION_SQL = f"""
+WITH {_RISK_METRICS},
+s AS (SELECT snapshot, model_name,
+             0.42 * coalesce(f1, 0) + 0.28 * coalesce(roc_auc, 0) + 0.22 * coalesce(precision, 0)
+             + 0.08 * coalesce(recall, 0) - CASE WHEN coalesce(precision, 0) < 0.25 THEN 0.05 ELSE 0 END AS score
+      FROM m)
+SELECT snapshot, model_name, score,
+       row_number() OVER (PARTITION BY snapshot ORDER BY score DESC, model_name) = 1 AS selected
+FROM s
+"""
+
+MULTICLASS_AUC_SQL = """
+WITH rows AS (
+  SELECT * FROM sentiment_scores
+  WHERE target IS NOT NULL AND prob_negativo IS NOT NULL AND prob_neutro IS NOT NULL AND prob_positivo IS NOT NULL
+), long AS (
+  SELECT model_name, snapshot, 'negativo' AS label, prob_negativo AS s, target = 'negativo' AS pos FROM rows
+  UNION ALL SELECT model_name, snapshot, 'neutro', prob_neutro, target = 'neutro' FROM rows
+  UNION ALL SELECT model_name, snapshot, 'positivo', prob_positivo, target = 'positivo' FROM rows
+), v AS (
+  SELECT model_name, snapshot, label, s, count(*) FILTER (WHERE pos) AS p, count(*) FILTER (WHERE NOT pos) AS n
+  FROM long GROUP BY ALL
+), c AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY model_name, snapshot, label ORDER BY s
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM v
+), a AS (
+  SELECT model_name, snapshot, label,
+         CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (below + 0.5 * n)) / (sum(p) * sum(n)) END AS auc
+  FROM c GROUP BY model_name, snapshot, label
+)
+SELECT * FROM a
+UNION ALL SELECT model_name, snapshot, 'macro', avg(auc) FROM a GROUP BY model_name, snapshot
+"""

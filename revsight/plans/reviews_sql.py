@@ -113,3 +113,55 @@ SELECT name, total_reviews, avg_rating, min_rating, max_rating, negative_reviews
          AS review_frequency
 FROM p
 """
+
+MODELLING_TABLE_SQL = f"""
+WITH panel AS ({MONTHLY_RISK_PANEL_SQL}), pf AS ({PRODUCT_FEATURES_SQL})
+SELECT panel.name, year_month, monthly_reviews, monthly_negative_reviews, monthly_positive_reviews,
+       monthly_not_recommended, monthly_avg_helpful, monthly_avg_length_words, panel.brand, panel.primary_categories,
+       monthly_negative_rate, monthly_positive_rate, monthly_not_recommended_rate, year_month_date,
+       prev_month_avg_rating, prev_month_negative_rate, rolling_3m_avg_rating, total_reviews, avg_rating,
+       min_rating, max_rating, negative_reviews, neutral_reviews, positive_reviews, not_recommended_count,
+       avg_helpful_votes, total_helpful_votes, avg_review_length_words, first_review_date, last_review_date,
+       negative_review_rate, positive_review_rate, not_recommended_rate, review_period_days, review_frequency,
+       sales_drop_risk
+FROM panel LEFT JOIN pf ON pf.name = panel.name
+"""
+
+_STOP_WORDS = ", ".join(f"'{w}'" for w in (
+    "a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "i", "in", "is", "it",
+    "my", "of", "on", "or", "so", "that", "the", "this", "to", "was", "with"))
+
+_CLEAN_WORDS = f"""
+words AS (
+  SELECT review_id, reviews_rating,
+         list_filter(string_split_regex(regexp_replace(lower(reviews_text), '[^\\pL\\pN{RE2_SPACE}]', '', 'g'),
+                                        '[{RE2_SPACE}]+'),
+                     lambda w: w <> '' AND NOT list_contains([{_STOP_WORDS}], w)) AS ws
+  FROM clean WHERE reviews_text IS NOT NULL
+)"""
+
+CLEAN_REVIEW_TEXT_SQL = f"""
+WITH {CLEAN_REVIEWS_CTE}, {_CLEAN_WORDS}
+SELECT review_id, array_to_string(ws, ' ') AS clean_text, CAST(len(ws) AS INTEGER) AS words FROM words WHERE len(ws) > 0
+"""
+
+TOP_WORDS_BY_SENTIMENT_SQL = f"""
+WITH {CLEAN_REVIEWS_CTE}, {_CLEAN_WORDS},
+s AS (SELECT review_id, CASE WHEN reviews_rating IN (1, 2) THEN 'negative' WHEN reviews_rating = 3 THEN 'neutral'
+                             WHEN reviews_rating IN (4, 5) THEN 'positive' END AS sentiment, unnest(ws) AS word
+      FROM words WHERE len(ws) > 0),
+c AS (SELECT sentiment, word, count(*) AS occurrences, count(DISTINCT review_id) AS reviews
+      FROM s WHERE sentiment IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY occurrences DESC, word) AS INTEGER) AS rank FROM c)
+SELECT sentiment, rank, word, occurrences, reviews FROM r WHERE rank <= 20
+"""
+
+BRAND_NORMALISATION_SQL = f"""
+WITH {CLEAN_REVIEWS_CTE},
+b AS (SELECT brand, lower(regexp_replace(brand, '^[{RE2_SPACE}]+|[{RE2_SPACE}]+$', '', 'g')) AS normalised,
+             count(*) AS reviews FROM clean WHERE brand IS NOT NULL GROUP BY brand),
+n AS (SELECT normalised, sum(reviews) AS nr FROM b GROUP BY normalised),
+t AS (SELECT sum(reviews) AS total FROM b)
+SELECT brand, b.normalised, CASE WHEN nr < 0.01 * total THEN 'other' ELSE b.normalised END AS grouped, reviews
+FROM b JOIN n USING (normalised), t
+"""

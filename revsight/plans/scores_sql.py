@@ -197,3 +197,41 @@ WITH rows AS (
 SELECT * FROM a
 UNION ALL SELECT model_name, snapshot, 'macro', avg(auc) FROM a GROUP BY model_name, snapshot
 """
+
+MODEL_DELTA_SQL = f"""
+WITH lb AS ({MODEL_LEADERBOARD_SQL}),
+long AS (
+  SELECT snapshot, model_name, 'accuracy' AS metric, accuracy AS v, f1, roc_auc FROM lb
+  UNION ALL SELECT snapshot, model_name, 'precision', precision, f1, roc_auc FROM lb
+  UNION ALL SELECT snapshot, model_name, 'recall', recall, f1, roc_auc FROM lb
+  UNION ALL SELECT snapshot, model_name, 'f1', f1, f1, roc_auc FROM lb
+  UNION ALL SELECT snapshot, model_name, 'roc_auc', roc_auc, f1, roc_auc FROM lb
+)
+SELECT c.snapshot, c.model_name AS challenger, c.metric, b.v AS baseline_value, c.v AS challenger_value,
+       c.v - b.v AS delta,
+       coalesce(c.f1 > b.f1 OR (c.f1 = b.f1 AND c.roc_auc > b.roc_auc), false) AS challenger_wins
+FROM long c JOIN long b ON b.snapshot = c.snapshot AND b.metric = c.metric AND b.model_name = 'lr_baseline'
+WHERE c.model_name <> 'lr_baseline'
+"""
+
+THRESHOLD_COMPARISON_SQL = f"""
+WITH best AS ({BEST_THRESHOLD_SQL}),
+cur AS (SELECT * FROM risk_scores WHERE snapshot = 'current' AND sales_drop_risk IS NOT NULL
+                                    AND risk_probability IS NOT NULL),
+choice AS (SELECT DISTINCT model_name, 'default' AS kind, 0.5 AS threshold FROM cur
+           UNION ALL SELECT model_name, 'tuned', threshold FROM best WHERE snapshot = 'reference' AND rule = 'f1'),
+c AS (SELECT choice.model_name, kind, threshold,
+             count(*) FILTER (WHERE sales_drop_risk = 1 AND risk_probability >= threshold) AS tp,
+             count(*) FILTER (WHERE sales_drop_risk <> 1 AND risk_probability >= threshold) AS fp,
+             count(*) FILTER (WHERE sales_drop_risk = 1 AND risk_probability < threshold) AS fn,
+             count(*) FILTER (WHERE sales_drop_risk <> 1 AND risk_probability < threshold) AS tn
+      FROM choice JOIN cur USING (model_name) GROUP BY ALL),
+m AS (SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall FROM c),
+auc AS ({ROC_AUC_SQL})
+SELECT m.model_name, kind, threshold, accuracy, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
+       auc.roc_auc
+FROM m LEFT JOIN auc ON auc.model_name = m.model_name AND auc.snapshot = 'current'
+"""

@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, FractionalType, IntegralType
 
 from revsight.functions.reviews import round9
 from revsight.functions.text import char_count, is_blank, word_count
-from revsight.operators.ranks import quantile_aggregates, running_totals
+from revsight.operators.ranks import quantile_aggregates, value_counts_cdf
 
 EPSILON = 1e-6
 MISSING = "__MISSING__"
@@ -167,17 +167,18 @@ def numeric_values(tagged: DataFrame, columns: Sequence[str], keys: Sequence[str
     return tagged.select(*keys, SIDE, F.inline(F.array(*structs))).where(F.col("x").isNotNull())
 
 
-def numeric_cdf(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def numeric_cdf(values: DataFrame, keys: Sequence[str] = (), method: str = "auto") -> DataFrame:
     """Per (keys, column, distinct value): counts on each side (r, c) and their
     running totals (cum_r, cum_c) and totals (total_r, total_c).
 
     This one table, far smaller than the rows when values repeat, gives the
     KS statistic, both sides' exact quantiles, PSI bin counts and means.
+    Running totals use ordered windows when every column's distinct values
+    are bounded, else range buckets (see ``value_counts_cdf``).
     """
     gk = [*keys, "column"]
-    counts = values.groupBy(*gk, "x").agg(F.count_if(F.col(SIDE) == 0).alias("r"),
-                                          F.count_if(F.col(SIDE) == 1).alias("c"))
-    return running_totals(counts, gk, ["x"], ["r", "c"])
+    return value_counts_cdf(values, gk, "x", method=method, measures={
+        "r": (F.col(SIDE) == 0).cast("long"), "c": (F.col(SIDE) == 1).cast("long")})
 
 
 def ks_test(cdf: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

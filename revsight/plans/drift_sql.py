@@ -74,3 +74,39 @@ SELECT "column", max(categories) AS categories,
        CASE WHEN max(nr) > 0 AND max(nc) > 0 THEN sum((c - r) * ln(c / r)) ELSE 0 END AS psi
 FROM smoothed GROUP BY "column"
 """
+
+# White space as the word counter sees it, for RE2.
+_SPACE = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{0b}\x{1c}-\x{1f}"
+_TEXT = "coalesce(reviews_text, '')"
+_NUMERIC = {
+    "review_id": "CAST(review_id AS DOUBLE)",
+    "reviews_num_helpful": "reviews_num_helpful",
+    "reviews_rating": "CAST(reviews_rating AS DOUBLE)",
+    "reviews_text_char_count": f"CAST(length({_TEXT}) AS DOUBLE)",
+    "reviews_text_word_count": f"CAST(len(regexp_extract_all({_TEXT}, '[^{_SPACE}]+')) AS DOUBLE)",
+    "reviews_text_empty": f"CASE WHEN regexp_matches({_TEXT}, '[^{_SPACE}]') THEN 0.0 ELSE 1.0 END",
+}
+
+KS_TEST_SQL = """
+WITH vals AS (
+  {union}
+), v AS (
+  SELECT "column", x, count(*) FILTER (WHERE side = 0) AS r, count(*) FILTER (WHERE side = 1) AS c
+  FROM vals WHERE x IS NOT NULL GROUP BY ALL
+), cum AS (
+  SELECT *, sum(r) OVER w AS cr, sum(c) OVER w AS cc,
+         sum(r) OVER (PARTITION BY "column") AS n, sum(c) OVER (PARTITION BY "column") AS m
+  FROM v WINDOW w AS (PARTITION BY "column" ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), d AS (
+  SELECT "column", max(n) AS n_reference, max(m) AS n_current,
+         CASE WHEN max(n) > 0 AND max(m) > 0 THEN max(abs(cr / n - cc / m)) ELSE 0 END AS ks_statistic
+  FROM cum GROUP BY "column"
+)
+SELECT *, CASE WHEN n_reference > 0 AND n_current > 0 THEN
+         least(1.0, 2 * exp(-2 * pow((sqrt(n_reference * n_current / (n_reference + n_current)) + 0.12
+               + 0.11 / sqrt(n_reference * n_current / (n_reference + n_current))) * ks_statistic, 2)))
+         ELSE 1.0 END AS p_value
+FROM d
+""".replace("{union}", "\n  UNION ALL ".join(
+    f"SELECT {side} AS side, '{c}' AS \"column\", {expr} AS x FROM {table}"
+    for c, expr in _NUMERIC.items() for side, table in ((0, "product_reviews"), (1, "new_reviews"))))

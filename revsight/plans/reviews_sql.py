@@ -165,3 +165,39 @@ t AS (SELECT sum(reviews) AS total FROM b)
 SELECT brand, b.normalised, CASE WHEN nr < 0.01 * total THEN 'other' ELSE b.normalised END AS grouped, reviews
 FROM b JOIN n USING (normalised), t
 """
+
+# Numeric features of the modelling table (all but keys, categories, dates and the label).
+MODELLING_NUMERIC_FEATURES = (
+    "monthly_reviews", "monthly_negative_reviews", "monthly_positive_reviews", "monthly_not_recommended",
+    "monthly_avg_helpful", "monthly_avg_length_words", "monthly_negative_rate", "monthly_positive_rate",
+    "monthly_not_recommended_rate", "prev_month_avg_rating", "prev_month_negative_rate", "rolling_3m_avg_rating",
+    "total_reviews", "avg_rating", "min_rating", "max_rating", "negative_reviews", "neutral_reviews",
+    "positive_reviews", "not_recommended_count", "avg_helpful_votes", "total_helpful_votes",
+    "avg_review_length_words", "negative_review_rate", "positive_review_rate", "not_recommended_rate",
+    "review_period_days", "review_frequency",
+)
+
+STATS_BY_CLASS_SQL = f"""
+WITH mt AS ({MODELLING_TABLE_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT sales_drop_risk, '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM mt"
+                             for c in MODELLING_NUMERIC_FEATURES)})
+SELECT CAST(sales_drop_risk AS INTEGER) AS sales_drop_risk, feature, count(x) AS count, avg(x) AS mean,
+       quantile_cont(x, 0.5) AS median, CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std,
+       min(x) AS min, max(x) AS max
+FROM long WHERE x IS NOT NULL GROUP BY ALL
+"""
+
+_PANEL_FEATURES = ("monthly_reviews", "monthly_negative_rate", "monthly_positive_rate",
+                   "monthly_not_recommended_rate", "monthly_avg_helpful", "monthly_avg_length_words",
+                   "prev_month_avg_rating", "rolling_3m_avg_rating")
+
+PEARSON_MATRIX_SQL = f"""
+WITH mt AS ({MODELLING_TABLE_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
+       count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS pairs,
+       CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2
+             AND stddev_samp({a}) FILTER (WHERE {b} IS NOT NULL) > 0
+             AND stddev_samp({b}) FILTER (WHERE {a} IS NOT NULL) > 0
+            THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS r
+FROM mt""" for a in _PANEL_FEATURES for b in _PANEL_FEATURES)

@@ -201,3 +201,48 @@ WITH mt AS ({MODELLING_TABLE_SQL})
              AND stddev_samp({b}) FILTER (WHERE {a} IS NOT NULL) > 0
             THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS r
 FROM mt""" for a in _PANEL_FEATURES for b in _PANEL_FEATURES)
+
+INGEST_REVIEWS_SQL = f"WITH {CLEAN_REVIEWS_CTE} SELECT * FROM clean"
+
+_CLEAN_BATCH = CLEAN_REVIEWS_CTE.replace("clean AS (", "batch AS (").replace(
+    "source_urls\n  FROM (SELECT *", "source_urls, ingested_at\n  FROM (SELECT *").replace(
+    "FROM product_reviews) WHERE _k = 1", "FROM new_reviews) WHERE _k = 1")
+
+REVIEW_BATCH_UPSERT_SQL = f"""
+WITH {CLEAN_REVIEWS_CTE}, {_CLEAN_BATCH}
+SELECT *, CAST(NULL AS TIMESTAMP) AS ingested_at FROM clean WHERE review_id NOT IN (SELECT review_id FROM batch)
+UNION ALL SELECT * FROM batch
+"""
+
+STREAM_MONTHLY_PANEL_SQL = f"""
+WITH {_CLEAN_BATCH}
+SELECT name, strftime(reviews_date, '%Y-%m') AS year_month, count(reviews_rating) AS monthly_reviews,
+       avg(reviews_rating) AS monthly_avg_rating,
+       count(*) FILTER (WHERE reviews_rating IN (1, 2)) AS monthly_negative_reviews,
+       count(*) FILTER (WHERE reviews_rating IN (4, 5)) AS monthly_positive_reviews,
+       count(*) FILTER (WHERE reviews_do_recommend = false) AS monthly_not_recommended,
+       CASE WHEN count(reviews_rating) > 0
+            THEN count(*) FILTER (WHERE reviews_rating IN (1, 2)) / count(reviews_rating) END AS monthly_negative_rate
+FROM batch WHERE name IS NOT NULL AND reviews_date IS NOT NULL GROUP BY ALL
+"""
+
+CORRELATED_PAIRS_SQL = f"""
+WITH p AS ({PEARSON_MATRIX_SQL}),
+u AS (SELECT column_a, column_b, r, abs(r) AS abs_r FROM p WHERE column_a < column_b AND r IS NOT NULL)
+SELECT column_a, column_b, r, abs_r,
+       CASE WHEN abs_r >= 0.8 THEN 'very strong' WHEN abs_r >= 0.6 THEN 'strong' WHEN abs_r >= 0.4 THEN 'moderate'
+            WHEN abs_r >= 0.2 THEN 'weak' ELSE 'very weak' END AS band,
+       abs_r >= 0.70 AS high,
+       CAST(row_number() OVER (ORDER BY abs_r DESC, column_a, column_b) AS INTEGER) AS rank
+FROM u
+"""
+
+SPEARMAN_MATRIX_SQL = f"""
+WITH mt AS ({MODELLING_TABLE_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND stddev_samp(ra) > 0 AND stddev_samp(rb) > 0
+            THEN {'1.0' if a == b else 'corr(ra, rb)'} END AS rho
+FROM (SELECT (rank() OVER (ORDER BY {a}) + rank() OVER (ORDER BY {a}) + count(*) OVER (PARTITION BY {a}) - 1) / 2.0 AS ra,
+             (rank() OVER (ORDER BY {b}) + rank() OVER (ORDER BY {b}) + count(*) OVER (PARTITION BY {b}) - 1) / 2.0 AS rb
+      FROM mt WHERE {a} IS NOT NULL AND {b} IS NOT NULL)""" for a in _PANEL_FEATURES for b in _PANEL_FEATURES)

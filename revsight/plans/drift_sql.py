@@ -110,3 +110,81 @@ FROM d
 """.replace("{union}", "\n  UNION ALL ".join(
     f"SELECT {side} AS side, '{c}' AS \"column\", {expr} AS x FROM {table}"
     for c, expr in _NUMERIC.items() for side, table in ((0, "product_reviews"), (1, "new_reviews"))))
+
+NUMERIC_PSI_SQL = """
+WITH vals AS (
+  {union}
+), ref_edges AS (
+  SELECT "column", list_sort(list_distinct(quantile_cont(x, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])))
+         AS dec
+  FROM vals WHERE side = 0 AND x IS NOT NULL GROUP BY "column"
+), rng AS (
+  SELECT "column", min(x) AS lo, max(x) AS hi, count(*) FILTER (WHERE side = 0) AS nr,
+         count(*) FILTER (WHERE side = 1) AS nc
+  FROM vals WHERE x IS NOT NULL GROUP BY "column"
+), spec AS (
+  SELECT rng.*, CASE WHEN nr = 0 OR nc = 0 THEN NULL WHEN len(dec) > 2 THEN dec
+                     WHEN abs(hi - lo) <= 1e-9 * greatest(abs(lo), abs(hi)) THEN NULL
+                     ELSE list_transform(range(11), lambda i: lo + i * (hi - lo) / 10) END AS edges
+  FROM rng LEFT JOIN ref_edges USING ("column")
+), binned AS (
+  SELECT v."column", v.side, len(list_filter(edges[2:len(edges) - 1], lambda e: e <= v.x)) AS bin
+  FROM vals v JOIN spec USING ("column") WHERE v.x IS NOT NULL AND edges IS NOT NULL
+), grid AS (
+  SELECT "column", nr, nc, len(edges) - 1 AS bins, unnest(range(len(edges) - 1)) AS bin FROM spec WHERE edges IS NOT NULL
+), cnt AS (
+  SELECT "column", bin, count(*) FILTER (WHERE side = 0) AS r, count(*) FILTER (WHERE side = 1) AS c
+  FROM binned GROUP BY ALL
+), shares AS (
+  SELECT g."column", (coalesce(c, 0) + 1e-6) / (nc + bins * 1e-6) AS cs, (coalesce(r, 0) + 1e-6) / (nr + bins * 1e-6) AS rs
+  FROM grid g LEFT JOIN cnt ON cnt."column" = g."column" AND cnt.bin = g.bin
+), psi AS (SELECT "column", sum((cs - rs) * ln(cs / rs)) AS psi FROM shares GROUP BY "column")
+SELECT spec."column", CAST(coalesce(len(edges) - 1, 0) AS INTEGER) AS bins, coalesce(psi.psi, 0) AS psi
+FROM spec LEFT JOIN psi USING ("column")
+""".replace("{union}", "\n  UNION ALL ".join(
+    f"SELECT {side} AS side, '{c}' AS \"column\", {expr} AS x FROM {table}"
+    for c, expr in _NUMERIC.items() for side, table in ((0, "product_reviews"), (1, "new_reviews"))))
+
+
+def _missing_union() -> str:
+    cols = list(_NUMERIC) + _categorical_shared()
+    parts = []
+    for c in cols:
+        expr = _NUMERIC.get(c, c)
+        parts.append(f"""SELECT '{c}' AS "column",
+       coalesce((SELECT avg(CASE WHEN {expr} IS NULL THEN 1.0 ELSE 0.0 END) FROM product_reviews), 0.0) AS reference_missing_rate,
+       coalesce((SELECT avg(CASE WHEN {expr} IS NULL THEN 1.0 ELSE 0.0 END) FROM new_reviews), 0.0) AS current_missing_rate""")
+    return "\n  UNION ALL ".join(parts)
+
+
+DRIFT_REPORT_SQL = f"""
+WITH miss AS (
+  {_missing_union()}
+), npsi AS ({NUMERIC_PSI_SQL}), ks AS ({KS_TEST_SQL}), cpsi AS ({CATEGORICAL_PSI_SQL}), tvd AS ({TOTAL_VARIATION_SQL}),
+num AS (
+  SELECT m.*, 'numeric' AS feature_type, 'PSI' AS primary_metric, npsi.psi AS primary_value,
+         'KS p-value' AS secondary_metric, ks.p_value AS secondary_value,
+         round(ks.p_value, 9) < 0.05 OR round(npsi.psi, 9) >= 0.20
+           OR round(abs(current_missing_rate - reference_missing_rate), 9) >= 0.10 AS drift_detected
+  FROM miss m JOIN npsi ON npsi."column" = m."column" JOIN ks ON ks."column" = m."column"
+), cat AS (
+  SELECT m.*, 'categorical' AS feature_type, 'PSI' AS primary_metric, cpsi.psi AS primary_value,
+         'TVD' AS secondary_metric, tvd.tvd AS secondary_value,
+         round(cpsi.psi, 9) >= 0.20 OR round(tvd.tvd, 9) >= 0.20
+           OR round(abs(current_missing_rate - reference_missing_rate), 9) >= 0.10 AS drift_detected
+  FROM miss m JOIN cpsi ON cpsi."column" = m."column" JOIN tvd ON tvd."column" = m."column"
+)
+SELECT "column", feature_type, reference_missing_rate, current_missing_rate, primary_metric, primary_value,
+       secondary_metric, secondary_value, drift_detected FROM num
+UNION ALL
+SELECT "column", feature_type, reference_missing_rate, current_missing_rate, primary_metric, primary_value,
+       secondary_metric, secondary_value, drift_detected FROM cat
+"""
+
+DRIFT_SUMMARY_SQL = f"""
+WITH r AS ({DRIFT_REPORT_SQL})
+SELECT (SELECT count(*) FROM product_reviews) AS reference_rows, (SELECT count(*) FROM new_reviews) AS current_rows,
+       count(*) AS columns_monitored, count(*) FILTER (WHERE drift_detected) AS alert_count,
+       coalesce(list_sort(list("column") FILTER (WHERE drift_detected)), []) AS alerted_columns
+FROM r
+"""

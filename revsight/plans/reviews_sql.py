@@ -246,3 +246,97 @@ WITH mt AS ({MODELLING_TABLE_SQL})
 FROM (SELECT (rank() OVER (ORDER BY {a}) + rank() OVER (ORDER BY {a}) + count(*) OVER (PARTITION BY {a}) - 1) / 2.0 AS ra,
              (rank() OVER (ORDER BY {b}) + rank() OVER (ORDER BY {b}) + count(*) OVER (PARTITION BY {b}) - 1) / 2.0 AS rb
       FROM mt WHERE {a} IS NOT NULL AND {b} IS NOT NULL)""" for a in _PANEL_FEATURES for b in _PANEL_FEATURES)
+
+_FEATURE_UNION = " UNION ALL ".join(
+    "SELECT name, year_month, year_month <= '2017-12' AS train, '%s' AS \"column\", CAST(%s AS DOUBLE) AS x FROM mt"
+    % (c, c) for c in MODELLING_NUMERIC_FEATURES)
+
+_FEATURE_LONG = f"""
+mt AS ({MODELLING_TABLE_SQL}),
+long AS ({_FEATURE_UNION})"""
+
+ROBUST_SCALE_SQL = f"""
+WITH {_FEATURE_LONG},
+s AS (SELECT "column", quantile_cont(x, 0.5) AS med, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
+      FROM long WHERE train AND x IS NOT NULL GROUP BY "column")
+SELECT name, year_month, long."column", (x - med) / CASE WHEN iqr <> 0 THEN iqr ELSE 1 END AS scaled
+FROM long LEFT JOIN s ON s."column" = long."column"
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH {_FEATURE_LONG},
+s AS (SELECT "column", avg(x) AS m, stddev_pop(x) AS sd FROM long WHERE train AND x IS NOT NULL GROUP BY "column")
+SELECT name, year_month, long."column", (x - m) / CASE WHEN coalesce(sd, 0) <> 0 THEN sd ELSE 1 END AS scaled
+FROM long LEFT JOIN s ON s."column" = long."column"
+"""
+
+VARIANCE_REPORT_SQL = f"""
+WITH r AS ({ROBUST_SCALE_SQL}), t AS (SELECT * FROM r WHERE year_month <= '2017-12')
+SELECT "column", var_pop(scaled) AS variance, coalesce(var_pop(scaled) > 0.01, false) AS kept FROM t GROUP BY "column"
+"""
+
+SCALING_AUDIT_SQL = f"""
+WITH {_FEATURE_LONG},
+s AS (SELECT "column", quantile_cont(x, 0.5) AS med, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
+      FROM long WHERE train AND x IS NOT NULL GROUP BY "column"),
+t AS (SELECT long."column", x, (x - med) / CASE WHEN iqr <> 0 THEN iqr ELSE 1 END AS y
+      FROM long JOIN s ON s."column" = long."column" WHERE train)
+SELECT "column", quantile_cont(x, 0.5) AS median_before, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr_before,
+       min(x) AS min_before, max(x) AS max_before, quantile_cont(y, 0.5) AS median_after,
+       quantile_cont(y, 0.75) - quantile_cont(y, 0.25) AS iqr_after, min(y) AS min_after, max(y) AS max_after
+FROM t GROUP BY "column"
+"""
+
+HYBRID_IMPUTE_SQL = f"""
+WITH {_FEATURE_LONG},
+s AS (SELECT "column", coalesce(quantile_cont(x, 0.5), 0) AS fill FROM long WHERE train GROUP BY "column"
+      HAVING count(*) FILTER (WHERE x IS NULL) > 0)
+SELECT name, year_month, long."column", x IS NULL AS was_null, coalesce(x, fill) AS value
+FROM long JOIN s ON s."column" = long."column"
+"""
+
+IMPUTATION_AUDIT_SQL = f"""
+WITH {_FEATURE_LONG},
+s AS (SELECT "column" FROM long WHERE train GROUP BY "column" HAVING count(*) FILTER (WHERE x IS NULL) > 0)
+SELECT CASE WHEN train THEN 'train' ELSE 'test' END AS split, long."column",
+       count(*) FILTER (WHERE x IS NULL) AS nulls_before,
+       100.0 * count(*) FILTER (WHERE x IS NULL) / count(*) AS pct_before,
+       count(*) FILTER (WHERE x IS NULL AND s."column" IS NULL) AS nulls_after,
+       100.0 * count(*) FILTER (WHERE x IS NULL AND s."column" IS NULL) / count(*) AS pct_after
+FROM long LEFT JOIN s ON s."column" = long."column" GROUP BY ALL
+"""
+
+HELPFULNESS_PRESSURE_SQL = f"""
+WITH mt AS ({MODELLING_TABLE_SQL}),
+p AS (SELECT name, year_month, coalesce(monthly_negative_rate, 0) * ln(1 + greatest(coalesce(monthly_avg_helpful, 0), -0.99999))
+             AS pressure FROM mt),
+c AS (SELECT quantile_cont(pressure, 0.75) AS cut FROM p WHERE year_month <= '2017-12')
+SELECT name, year_month, pressure, CAST(pressure > cut AS INTEGER) AS high_pressure FROM p, c
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH mt AS ({MODELLING_TABLE_SQL}),
+long AS (SELECT name, year_month, year_month <= '2017-12' AS train, 'name' AS "column", coalesce(name, 'missing') AS v FROM mt
+         UNION ALL SELECT name, year_month, year_month <= '2017-12', 'brand', coalesce(brand, 'missing') FROM mt
+         UNION ALL SELECT name, year_month, year_month <= '2017-12', 'primary_categories',
+                          coalesce(primary_categories, 'missing') FROM mt),
+cats AS (SELECT "column", v, CAST(row_number() OVER (PARTITION BY "column" ORDER BY v) - 1 AS INTEGER) AS position,
+                CAST(count(*) OVER (PARTITION BY "column") AS INTEGER) AS category_count
+         FROM (SELECT DISTINCT "column", v FROM long WHERE train))
+SELECT name, year_month, long."column", (SELECT max(category_count) FROM cats WHERE cats."column" = long."column")
+       AS category_count, cats.position
+FROM long LEFT JOIN cats ON cats."column" = long."column" AND cats.v = long.v
+"""
+
+DATE_PARTS_SQL = f"""
+WITH mt AS ({MODELLING_TABLE_SQL})
+SELECT name, year_month, CAST(year(strptime(year_month, '%Y-%m')) AS INTEGER) AS year_month_year,
+       CAST(month(strptime(year_month, '%Y-%m')) AS INTEGER) AS year_month_month,
+       CAST(year(year_month_date) AS INTEGER) AS year_month_date_year,
+       CAST(month(year_month_date) AS INTEGER) AS year_month_date_month,
+       CAST(year(first_review_date) AS INTEGER) AS first_review_date_year,
+       CAST(month(first_review_date) AS INTEGER) AS first_review_date_month,
+       CAST(year(last_review_date) AS INTEGER) AS last_review_date_year,
+       CAST(month(last_review_date) AS INTEGER) AS last_review_date_month
+FROM mt
+"""

@@ -299,3 +299,80 @@ SELECT g.sentiment, g.bin, lo + g.bin * w AS bin_start, lo + g.bin * w + w AS bi
 FROM g CROSS JOIN w LEFT JOIN b ON b.sentiment = g.sentiment AND b.bin = g.bin
 GROUP BY g.sentiment, g.bin, lo, w
 """
+
+DISTRIBUTION_SHAPE_SQL = f"""
+WITH s AS ({NUMERIC_SUMMARY_SQL})
+SELECT "column", skewness, kurtosis,
+       CASE WHEN skewness > 1 THEN 'strong right' WHEN skewness > 0.5 THEN 'moderate right'
+            WHEN skewness < -1 THEN 'strong left' WHEN skewness < -0.5 THEN 'moderate left'
+            WHEN skewness IS NOT NULL THEN 'symmetric' END AS skew_band,
+       CASE WHEN kurtosis > 1 THEN 'heavy tails' WHEN kurtosis < -1 THEN 'flat'
+            WHEN kurtosis IS NOT NULL THEN 'near normal' END AS kurtosis_band
+FROM s
+"""
+
+IQR_OUTLIER_ROWS_SQL = f"""
+WITH r AS (SELECT review_id, CAST(reviews_rating AS DOUBLE) AS a, reviews_num_helpful AS b,
+                  CAST({_WORDS} AS DOUBLE) AS c FROM {_PER_ID}),
+q AS (SELECT quantile_cont(a, 0.25) AS a1, quantile_cont(a, 0.75) AS a3, quantile_cont(b, 0.25) AS b1,
+             quantile_cont(b, 0.75) AS b3, quantile_cont(c, 0.25) AS c1, quantile_cont(c, 0.75) AS c3 FROM r),
+f AS (SELECT review_id,
+             coalesce(a < a1 - 1.5 * (a3 - a1) OR a > a3 + 1.5 * (a3 - a1), false) AS rating_outlier,
+             coalesce(b < b1 - 1.5 * (b3 - b1) OR b > b3 + 1.5 * (b3 - b1), false) AS helpful_outlier,
+             coalesce(c < c1 - 1.5 * (c3 - c1) OR c > c3 + 1.5 * (c3 - c1), false) AS words_outlier FROM r, q)
+SELECT *, CAST(rating_outlier AS INTEGER) + CAST(helpful_outlier AS INTEGER) + CAST(words_outlier AS INTEGER)
+          AS outlier_columns
+FROM f WHERE rating_outlier OR helpful_outlier OR words_outlier
+"""
+
+ZSCORE_OUTLIER_ROWS_SQL = f"""
+WITH r AS (SELECT * FROM {_PER_ID}),
+s AS (SELECT avg(reviews_num_helpful) AS m, stddev_pop(reviews_num_helpful) AS sd FROM r)
+SELECT review_id, name, reviews_num_helpful AS votes, (reviews_num_helpful - m) / sd AS z
+FROM r, s WHERE sd > 0 AND abs((reviews_num_helpful - m) / sd) > 3
+"""
+
+COLUMN_KINDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f.name}' AS column,
+       {("'boolean'" if f.dataType.simpleString() == 'boolean' else
+         "'date'" if ('date' in f.name.lower() or 'time' in f.name.lower()) else
+         "'numeric'" if f.dataType.simpleString() in ('bigint', 'int', 'double') else
+         "CASE WHEN avg(length(" + f.name + ")) > 30 THEN 'text' ELSE 'categorical' END")} AS kind,
+       count(DISTINCT {f.name}) + CASE WHEN count(*) > count({f.name}) THEN 1 ELSE 0 END AS distinct_with_null,
+       count(DISTINCT {f.name}) AS distinct_non_null
+FROM product_reviews""" for f in PRODUCT_REVIEWS.fields)
+
+DENSITY_CURVE_SQL = f"""
+WITH {CLEAN_REVIEWS_CTE}, {_SENTIMENT_X},
+r AS (SELECT min(x) AS lo, max(x) AS hi FROM x),
+st AS (SELECT sentiment, count(*) AS n, stddev_samp(x) AS s FROM x GROUP BY sentiment),
+h AS (SELECT *, CASE WHEN n >= 2 AND s > 0 THEN s * pow(n, -0.2) END AS h FROM st),
+g AS (SELECT CAST(p AS INTEGER) AS point, lo + p * (hi - lo) / 199 AS gx FROM r, range(200) t(p)),
+v AS (SELECT sentiment, x, count(*) AS c FROM x GROUP BY ALL)
+SELECT h.sentiment, g.point, g.gx AS x,
+       CASE WHEN h.h IS NOT NULL THEN sum(v.c * exp(-0.5 * pow((g.gx - v.x) / h.h, 2)) / sqrt(2 * pi())) / (h.n * h.h) END
+         AS density
+FROM h CROSS JOIN g JOIN v ON v.sentiment = h.sentiment
+GROUP BY h.sentiment, g.point, g.gx, h.h, h.n
+"""
+
+CRAMERS_V_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{a}' AS column_a, '{b}' AS column_b, any_value(n) AS rows,
+       CASE WHEN least(any_value(r) - pow(any_value(r) - 1, 2) / (any_value(n) - 1),
+                       any_value(k) - pow(any_value(k) - 1, 2) / (any_value(n) - 1)) - 1 > 0
+            THEN sqrt(greatest(0, any_value(chi2) / any_value(n) - (any_value(k) - 1) * (any_value(r) - 1) / (any_value(n) - 1))
+                      / (least(any_value(r) - pow(any_value(r) - 1, 2) / (any_value(n) - 1),
+                               any_value(k) - pow(any_value(k) - 1, 2) / (any_value(n) - 1)) - 1)) END AS v
+FROM (
+  WITH d AS (SELECT coalesce({a}, 'missing') AS x, coalesce({b}, 'missing') AS y FROM {_PER_ID}),
+  xs AS (SELECT DISTINCT x FROM d), ys AS (SELECT DISTINCT y FROM d),
+  o AS (SELECT x, y, count(*) AS o FROM d GROUP BY ALL),
+  rt AS (SELECT x, count(*) AS rt FROM d GROUP BY x), ct AS (SELECT y, count(*) AS ct FROM d GROUP BY y),
+  dims AS (SELECT (SELECT count(*) FROM xs) AS r, (SELECT count(*) FROM ys) AS k, (SELECT count(*) FROM d) AS n),
+  cells AS (SELECT xs.x, ys.y, coalesce(o.o, 0) AS o, rt.rt * ct.ct / dims.n AS e, dims.r, dims.k, dims.n
+            FROM xs CROSS JOIN ys JOIN rt ON rt.x = xs.x JOIN ct ON ct.y = ys.y CROSS JOIN dims
+            LEFT JOIN o ON o.x = xs.x AND o.y = ys.y)
+  SELECT r, k, n, sum(CASE WHEN r = 2 AND k = 2 THEN pow(abs(o - e) - least(0.5, abs(o - e)), 2) / e
+                           ELSE pow(o - e, 2) / e END) AS chi2
+  FROM cells GROUP BY r, k, n
+)""" for a, b in (("brand", "manufacturer"), ("brand", "reviews_username"), ("manufacturer", "reviews_username")))

@@ -235,3 +235,20 @@ SELECT m.model_name, kind, threshold, accuracy, precision, recall,
        auc.roc_auc
 FROM m LEFT JOIN auc ON auc.model_name = m.model_name AND auc.snapshot = 'current'
 """
+
+PERFORMANCE_REPORT_SQL = f"""
+WITH dp AS ({DATASET_PERFORMANCE_SQL}), cm AS ({CLASS_METRICS_SQL}),
+ref AS (SELECT * FROM dp WHERE snapshot = 'reference'), cur AS (SELECT * FROM dp WHERE snapshot = 'current'),
+f AS (SELECT model_name, label, max(f1_score) FILTER (WHERE snapshot = 'reference') AS rf,
+             max(f1_score) FILTER (WHERE snapshot = 'current') AS cf FROM cm GROUP BY ALL),
+drops AS (SELECT model_name, list_sort(list(label) FILTER (WHERE round(rf - cf, 9) >= 0.10)) AS classes_with_f1_drop
+          FROM f GROUP BY model_name)
+SELECT ref.model_name, ref.accuracy AS reference_accuracy, cur.accuracy AS current_accuracy,
+       cur.accuracy - ref.accuracy AS accuracy_delta, ref.macro_f1 AS reference_macro_f1,
+       cur.macro_f1 AS current_macro_f1, cur.macro_f1 - ref.macro_f1 AS macro_f1_delta,
+       cur.weighted_f1 - ref.weighted_f1 AS weighted_f1_delta,
+       coalesce(drops.classes_with_f1_drop, []) AS classes_with_f1_drop,
+       round(cur.accuracy - ref.accuracy, 9) <= -0.05 OR round(cur.macro_f1 - ref.macro_f1, 9) <= -0.05
+         OR len(coalesce(drops.classes_with_f1_drop, [])) > 0 AS alert_detected
+FROM ref JOIN cur USING (model_name) LEFT JOIN drops USING (model_name)
+"""

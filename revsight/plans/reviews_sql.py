@@ -205,7 +205,8 @@ FROM mt""" for a in _PANEL_FEATURES for b in _PANEL_FEATURES)
 INGEST_REVIEWS_SQL = f"WITH {CLEAN_REVIEWS_CTE} SELECT * FROM clean"
 
 _CLEAN_BATCH = CLEAN_REVIEWS_CTE.replace("clean AS (", "batch AS (").replace(
-    "source_urls\n  FROM (SELECT *", "source_urls, ingested_at\n  FROM (SELECT *").replace(
+    "source_urls\n  FROM (SELECT *",
+    "source_urls, CAST(ingested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at\n  FROM (SELECT *").replace(
     "FROM product_reviews) WHERE _k = 1", "FROM new_reviews) WHERE _k = 1")
 
 REVIEW_BATCH_UPSERT_SQL = f"""

@@ -188,3 +188,80 @@ SELECT (SELECT count(*) FROM product_reviews) AS reference_rows, (SELECT count(*
        coalesce(list_sort(list("column") FILTER (WHERE drift_detected)), []) AS alerted_columns
 FROM r
 """
+
+PREDICTION_DRIFT_SQL = """
+WITH vals AS (
+  SELECT model_name, CASE WHEN snapshot = 'reference' THEN 0 ELSE 1 END AS side, risk_probability AS x,
+         coalesce(CAST(predicted_risk AS VARCHAR), '__MISSING__') AS pv, predicted_risk IS NULL AS pv_null
+  FROM risk_scores WHERE snapshot IN ('reference', 'current')
+), miss AS (
+  SELECT model_name,
+         coalesce(avg(CASE WHEN x IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE side = 0), 0) AS xr,
+         coalesce(avg(CASE WHEN x IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE side = 1), 0) AS xc,
+         coalesce(avg(CASE WHEN pv_null THEN 1.0 ELSE 0.0 END) FILTER (WHERE side = 0), 0) AS pr,
+         coalesce(avg(CASE WHEN pv_null THEN 1.0 ELSE 0.0 END) FILTER (WHERE side = 1), 0) AS pc
+  FROM vals GROUP BY model_name
+), ref_edges AS (
+  SELECT model_name, list_sort(list_distinct(quantile_cont(x, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])))
+         AS dec
+  FROM vals WHERE side = 0 AND x IS NOT NULL GROUP BY model_name
+), rng AS (
+  SELECT model_name, min(x) AS lo, max(x) AS hi, count(*) FILTER (WHERE side = 0) AS nr,
+         count(*) FILTER (WHERE side = 1) AS nc
+  FROM vals WHERE x IS NOT NULL GROUP BY model_name
+), spec AS (
+  SELECT rng.*, CASE WHEN nr = 0 OR nc = 0 THEN NULL WHEN len(dec) > 2 THEN dec
+                     WHEN abs(hi - lo) <= 1e-9 * greatest(abs(lo), abs(hi)) THEN NULL
+                     ELSE list_transform(range(11), lambda i: lo + i * (hi - lo) / 10) END AS edges
+  FROM rng LEFT JOIN ref_edges USING (model_name)
+), binned AS (
+  SELECT v.model_name, v.side, len(list_filter(edges[2:len(edges) - 1], lambda e: e <= v.x)) AS bin
+  FROM vals v JOIN spec USING (model_name) WHERE v.x IS NOT NULL AND edges IS NOT NULL
+), grid AS (
+  SELECT model_name, nr, nc, len(edges) - 1 AS bins, unnest(range(len(edges) - 1)) AS bin
+  FROM spec WHERE edges IS NOT NULL
+), cnt AS (
+  SELECT model_name, bin, count(*) FILTER (WHERE side = 0) AS r, count(*) FILTER (WHERE side = 1) AS c
+  FROM binned GROUP BY ALL
+), nshares AS (
+  SELECT g.model_name, (coalesce(c, 0) + 1e-6) / (nc + bins * 1e-6) AS cs, (coalesce(r, 0) + 1e-6) / (nr + bins * 1e-6) AS rs
+  FROM grid g LEFT JOIN cnt ON cnt.model_name = g.model_name AND cnt.bin = g.bin
+), npsi AS (SELECT model_name, sum((cs - rs) * ln(cs / rs)) AS psi FROM nshares GROUP BY model_name),
+v AS (
+  SELECT model_name, x, count(*) FILTER (WHERE side = 0) AS r, count(*) FILTER (WHERE side = 1) AS c
+  FROM vals WHERE x IS NOT NULL GROUP BY ALL
+), cum AS (
+  SELECT *, sum(r) OVER w AS cr, sum(c) OVER w AS cc, sum(r) OVER (PARTITION BY model_name) AS n,
+         sum(c) OVER (PARTITION BY model_name) AS m
+  FROM v WINDOW w AS (PARTITION BY model_name ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), ks AS (
+  SELECT model_name, CASE WHEN max(n) > 0 AND max(m) > 0 THEN
+           least(1.0, 2 * exp(-2 * pow((sqrt(max(n) * max(m) / (max(n) + max(m))) + 0.12
+                 + 0.11 / sqrt(max(n) * max(m) / (max(n) + max(m)))) * max(abs(cr / n - cc / m)), 2)))
+         ELSE 1.0 END AS p_value
+  FROM cum GROUP BY model_name
+), cc AS (
+  SELECT model_name, pv, count(*) FILTER (WHERE side = 0) AS r, count(*) FILTER (WHERE side = 1) AS c
+  FROM vals GROUP BY ALL
+), tot AS (SELECT model_name, sum(r) AS nr, sum(c) AS nc, count(*) AS k FROM cc GROUP BY model_name),
+sh AS (
+  SELECT cc.model_name, k, nr, nc, CASE WHEN nr > 0 THEN r / nr ELSE 0 END AS rs,
+         CASE WHEN nc > 0 THEN c / nc ELSE 0 END AS cs
+  FROM cc JOIN tot USING (model_name)
+), cat AS (
+  SELECT model_name,
+         CASE WHEN max(nr) > 0 AND max(nc) > 0 THEN
+           sum(((cs + 1e-6) / (1 + k * 1e-6) - (rs + 1e-6) / (1 + k * 1e-6)) * ln((cs + 1e-6) / (rs + 1e-6))) ELSE 0 END AS psi,
+         CASE WHEN max(nr) > 0 AND max(nc) > 0 THEN 0.5 * sum(abs(cs - rs)) ELSE 0 END AS tvd
+  FROM sh GROUP BY model_name
+)
+SELECT miss.model_name, 'risk_probability' AS "column", xr AS reference_missing_rate, xc AS current_missing_rate,
+       coalesce(npsi.psi, 0) AS psi, coalesce(ks.p_value, 1.0) AS secondary_value,
+       round(coalesce(ks.p_value, 1.0), 9) < 0.05 OR round(coalesce(npsi.psi, 0), 9) >= 0.20
+         OR round(abs(xc - xr), 9) >= 0.10 AS drift_detected
+FROM miss LEFT JOIN npsi USING (model_name) LEFT JOIN ks USING (model_name)
+UNION ALL
+SELECT miss.model_name, 'predicted_risk', pr, pc, cat.psi, cat.tvd,
+       round(cat.psi, 9) >= 0.20 OR round(cat.tvd, 9) >= 0.20 OR round(abs(pc - pr), 9) >= 0.10
+FROM miss JOIN cat USING (model_name)
+"""

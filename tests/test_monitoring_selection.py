@@ -1,7 +1,7 @@
 """Monitoring suite and model-selection helpers."""
 
 from revsight.plans.monitoring import monitoring_suite
-from revsight.plans.selection import SEARCH_SPACE, draw_candidates
+from revsight.plans.selection import SEARCH_GRID, SEARCH_SPACE, draw_candidates, grid_candidates
 
 
 def test_monitoring_suite_sections(spark):
@@ -29,3 +29,10 @@ def test_search_candidates_are_seeded_and_in_space():
     for c in a:
         assert lo <= c["C"] <= hi
         assert c["penalty"] in SEARCH_SPACE["penalty"] and c["pca_share"] in SEARCH_SPACE["pca_share"]
+
+
+def test_grid_candidates_cover_the_grid():
+    cands = grid_candidates()
+    assert len(cands) == len(SEARCH_GRID["C"]) * len(SEARCH_GRID["penalty"])
+    assert {(c["C"], c["penalty"]) for c in cands} == {(a, b) for a in SEARCH_GRID["C"] for b in SEARCH_GRID["penalty"]}
+    assert all(c["class_weight"] == "balanced" for c in cands)

@@ -265,3 +265,18 @@ SELECT miss.model_name, 'predicted_risk', pr, pc, cat.psi, cat.tvd,
        round(cat.psi, 9) >= 0.20 OR round(cat.tvd, 9) >= 0.20 OR round(abs(pc - pr), 9) >= 0.10
 FROM miss JOIN cat USING (model_name)
 """
+
+# Spark's names for the column types DuckDB reports for the review tables.
+_SPARK_TYPE = """CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+  WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+  WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DATE' THEN 'date' ELSE lower(data_type) END"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH r AS (SELECT column_name, {_SPARK_TYPE} AS t FROM information_schema.columns WHERE table_name = 'product_reviews'),
+c AS (SELECT column_name, {_SPARK_TYPE} AS t FROM information_schema.columns WHERE table_name = 'new_reviews')
+SELECT coalesce(r.column_name, c.column_name) AS "column",
+       CASE WHEN r.t IS NULL THEN 'added' WHEN c.t IS NULL THEN 'missing' WHEN r.t <> c.t THEN 'retyped' ELSE 'same' END
+         AS change,
+       r.t AS reference_type, c.t AS current_type
+FROM r FULL JOIN c ON r.column_name = c.column_name
+"""

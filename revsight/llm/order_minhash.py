@@ -116,13 +116,13 @@ def edited_by_next(rows: DataFrame) -> DataFrame:
 def fingerprint_with_edits(documents: DataFrame, kmer_words: int = KMER_WORDS, slots: int = SLOTS) -> DataFrame:
     """Fingerprints of all documents and of their edited texts, and how alike they are.
 
-    Returns doc_id, text, edited, fingerprint, edited_fingerprint, near_edited
-    and near_next: the likeness to the edited text and to the next document by
-    id. Null texts count as empty; texts without words have equal, empty
+    Returns doc_id, n_chars, edited_sha256 (of the edited text), fingerprint,
+    edited_fingerprint, near_edited and near_next: the likeness to the edited
+    text and to the next document by id. Null texts count as empty; texts without words have equal, empty
     fingerprints. Rows that share an id are documents of their own. An empty
     table gives no rows, and a single document is its own next.
 
-    Texts are shuffled once, by id range; all later steps keep to the ranges.
+    Texts are shuffled once, by id range; k-mers stay in the range of their text.
     """
     ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = ["range", "row"]
@@ -132,9 +132,11 @@ def fingerprint_with_edits(documents: DataFrame, kmer_words: int = KMER_WORDS, s
     empty = F.lit(EMPTY_SLOT * slots)
     by_row = found.groupBy(*key).agg(*[F.max(F.when(F.col("version") == version, F.col("fingerprint"))).alias(name)
                                        for version, name in enumerate(["fingerprint", "edited_fingerprint"])])
-    full = (rows.join(by_row, key, "left")
+    digests = rows.select(*key, "doc_id", F.length("text").cast("long").alias("n_chars"),
+                          F.sha2("edited", 256).alias("edited_sha256"))
+    full = (digests.join(by_row, key, "left")
             .withColumns({name: F.coalesce(name, empty) for name in ("fingerprint", "edited_fingerprint")}))
     return (with_next(full, "fingerprint", "next_fingerprint")
-            .select("doc_id", "text", "edited", "fingerprint", "edited_fingerprint",
+            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))

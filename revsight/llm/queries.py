@@ -57,9 +57,7 @@ def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
 
 def edit_fingerprint_job(spark: SparkSession, root: str) -> DataFrame:
     """Order-sensitive fingerprints of every document and of a half overwritten copy."""
-    found = order_minhash.fingerprint_with_edits(read_table(spark, root, "documents"))
-    return found.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return order_minhash.fingerprint_with_edits(read_table(spark, root, "documents"))
 
 
 def held_out(doc_id: Column) -> Column:

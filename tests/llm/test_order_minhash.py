@@ -1,3 +1,4 @@
+import hashlib
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ def test_edits_follow_the_next_document(make_documents, odd_rows):
         following = ordered[(at + 1) % len(ordered)]
         half = len(text) // 2
         row = found[doc_id]
-        assert row["edited"] == text[:len(text) - half] + following[1][:half]
+        edited = text[:len(text) - half] + following[1][:half]
+        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         by_text[text].add(row["fingerprint"])
         assert 0 <= row["near_edited"] <= 1 and 0 <= row["near_next"] <= 1
         if text == following[1]:
@@ -46,7 +48,7 @@ def test_likeness_falls_with_edits_and_moves(spark):
 def test_empty_single_and_repeated_rows(make_documents):
     assert fingerprint_with_edits(make_documents([])).count() == 0
     single = fingerprint_with_edits(make_documents([(4, "abcd efgh", "a")])).first()
-    assert single["edited"] == "abcd abcd" and single["near_next"] == 1
+    assert single["edited_sha256"] == hashlib.sha256(b"abcd abcd").hexdigest() and single["near_next"] == 1
     repeated = fingerprint_with_edits(make_documents([(1, "a b c d", "a")] * 2 + [(1, "x y", "a"), (None, "z", "a")]))
     assert repeated.count() == 4
-    assert repeated.where(F.col("text") == "a b c d").select("fingerprint").distinct().count() == 1
+    assert repeated.where(F.col("n_chars") == 7).select("fingerprint").distinct().count() == 1

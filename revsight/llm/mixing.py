@@ -182,7 +182,9 @@ def mixed_pieces(lines: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     block_start = F.col("block") * block_words
     first = F.greatest(F.col("line_start"), block_start)
     words = F.least(end, block_start + F.col("take")) - first
-    return (in_blocks.join(draw_slots(targets, block_words, shard_slots, seed), ["source_key", "block"])
+    # Slots grow out of a few rows per source, so Spark would take them for small and broadcast them.
+    slots = draw_slots(targets, block_words, shard_slots, seed).hint("merge")
+    return (in_blocks.join(slots, ["source_key", "block"])
             .select("shard", "place", "pass", "source_key", "doc_id", "line_start",
                     (first - F.col("line_start")).alias("first_word"), words.alias("words"))
             .where(F.col("words") > 0))

@@ -27,13 +27,19 @@ FIRST_ID = -(2 ** 63)  # stands for a null id, which comes first
 
 @dataclass
 class LineRuns:
-    """The runs of a store, by level; ``merge_at`` runs of a level become one of the next."""
+    """The runs of a store, by level; ``merge_at`` runs of a level become one of the next.
+
+    Runs have as many buckets as shuffles have partitions, unless ``buckets`` says otherwise.
+    """
 
     spark: SparkSession
-    buckets: int = 64
+    buckets: int = 0
     merge_at: int = 3
     levels: list[list[str]] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        self.buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def tables(self) -> list[DataFrame]:
         return [self.spark.table(name) for level in self.levels for name in level]
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ WINDOW_TAILS = 2048
 # Linear cost per token in units of the quadratic term: about six times the
 # model width, here 1,024.
 LINEAR_COST = 6144.0
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 1_000_000
 TEXTS_AT_A_TIME = 256
 
 # A space before a visible character always starts a new token, so texts can be
@@ -54,7 +55,7 @@ class WordTokenizer:
         parts = [self.parts(text) for text in texts]
         if len(self.known) > WORDS_REMEMBERED:
             self.known = {}
-        new = list({part for each in parts for part in each} - self.known.keys())
+        new = list({part for each in parts for part in each if part not in self.known})
         for part, encoded in zip(new, self.encoder.encode_batch(new, add_special_tokens=False), strict=True):
             self.known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, each)) + bytes(4) for each in parts]
@@ -69,6 +70,12 @@ class WordTokenizer:
         return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
 
 
+@cache
+def tokenizer_of_worker(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that its words serve the worker's later tasks too."""
+    return WordTokenizer(path)
+
+
 def capacities(tokens: int, sequence_tokens: int) -> list[int]:
     """Sequences that hold exactly ``tokens``: full ones, then powers of two.
 
@@ -119,7 +126,7 @@ def packed_window(tails: list[tuple], numbers: SequenceNumbers, sequence_tokens:
 
 def packed_rows(batches: Iterable[pa.RecordBatch], tokenizer_path: str, sequence_tokens: int,
                 linear_cost: float) -> Iterator[tuple]:
-    tokenizer, numbers = WordTokenizer(tokenizer_path), SequenceNumbers(TaskContext.get().partitionId())
+    tokenizer, numbers = tokenizer_of_worker(tokenizer_path), SequenceNumbers(TaskContext.get().partitionId())
     tails: list[tuple] = []
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):

@@ -87,13 +87,18 @@ def suspected_windows(batches: Iterable[pd.DataFrame], window: int) -> Iterator[
                                 "position": at, "window_a": window_a.view(np.int64), "window_b": window_b.view(np.int64)})
 
 
+def with_content(documents: DataFrame) -> DataFrame:
+    """doc_id, whole text and a digest of it."""
+    text = full_text(documents)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.md5(text).alias("content"))
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Where repeated windows start: (content, positions), by the SHA-256 of the text.
+    """Where repeated windows start: (content, positions), by the MD5 of the text.
 
     Texts that occur more than once have null positions: all their windows repeat.
     """
-    text = full_text(documents)
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.sha2(text, 256).alias("content"))
+    rows = with_content(documents)
     sketches = materialize(rows.mapInPandas(lambda batches: sketch(batches, window),
                                             "doc_id long, content string, counters array<long>")
                            .where(F.size("counters") > 0))
@@ -104,11 +109,11 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     merged = counted.groupBy("counter").count().where(F.col("count") > 1)
     suspects = (counted.join(merged, "counter", "left_semi")
                 .groupBy("content", "first_id").agg(F.collect_set("counter").alias("suspects")))
-    windows = materialize(
-        rows.join(suspects, (rows["content"] == suspects["content"]) & rows["doc_id"].eqNullSafe(suspects["first_id"]))
-        .select(rows["content"], "text", "suspects")
-        .mapInPandas(lambda batches: suspected_windows(batches, window),
-                     "content string, position int, window_a long, window_b long"))
+    # Joined by the digest alone, like the final cut, so that both read one shuffle of the texts.
+    windows = (rows.join(suspects, "content").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+               .select("content", "text", "suspects")
+               .mapInPandas(lambda batches: suspected_windows(batches, window),
+                            "content string, position int, window_a long, window_b long"))
     key = ["window_a", "window_b"]
     repeated = windows.join(windows.groupBy(*key).count().where(F.col("count") > 1), key, "left_semi")
     positions = repeated.groupBy("content").agg(F.collect_list("position").alias("positions"))
@@ -139,11 +144,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) ->
     row. Null texts count as empty; texts shorter than the window stay; rows that
     share an id are documents of their own. An empty table gives no rows.
     """
-    text = full_text(documents)
     found = repeated_windows(documents, window).withColumn("repeats", F.lit(True))
-    rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-                             F.sha2(text, 256).alias("content"))
-            .join(found, "content", "left").select("doc_id", "text", "positions", "repeats"))
+    rows = with_content(documents).join(found, "content", "left").select("doc_id", "text", "positions", "repeats")
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

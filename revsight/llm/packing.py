@@ -11,16 +11,18 @@ and never shuffled, and a lost task is simply run again.
 
 from __future__ import annotations
 
-import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 1024
 # Tails packed together; the only state a task keeps.
@@ -31,6 +33,8 @@ LINEAR_COST = 6144.0
 WORDS_REMEMBERED = 1_000_000
 TEXTS_AT_A_TIME = 256
 
+# Where byte-level BPE may not merge: between words, numbers, signs and white space.
+TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space before a visible character always starts a new token, so texts can be
 # cut there and the parts encoded on their own.
 _SPACE_RUN = re.compile(r" (?=\s)")
@@ -40,14 +44,27 @@ SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, sequence_tokens long")
 
 
+def byte_of_character() -> dict[str, int]:
+    """How vocabularies of byte-level tokenizers write bytes: printable ones as themselves, others from U+0100 on."""
+    printable = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+def load_encoder(path: str) -> tiktoken.Encoding:
+    """The tokenizer in a ``tokenizers`` file, run by ``tiktoken``, which gives the same ids in less time."""
+    tokenizer, byte = Tokenizer.from_file(path), byte_of_character()
+    special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    ranks = {bytes(byte[c] for c in token): number for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
+             if token not in special}
+    return tiktoken.Encoding("corpus", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
 class WordTokenizer:
     """Encodes texts with a byte-level BPE tokenizer, remembering recent words."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        from tokenizers import Tokenizer
-
-        self.encoder = Tokenizer.from_file(path)
+        self.encoder = load_encoder(path)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -56,8 +73,9 @@ class WordTokenizer:
         if len(self.known) > WORDS_REMEMBERED:
             self.known = {}
         new = list({part for each in parts for part in each if part not in self.known})
-        for part, encoded in zip(new, self.encoder.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for part in new:
+            ids = self.encoder.encode(part, allowed_special="all")
+            self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, each)) + bytes(4) for each in parts]
 
     @staticmethod

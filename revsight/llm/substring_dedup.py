@@ -27,6 +27,7 @@ from revsight.session import materialize
 
 WINDOW_WORDS = 35
 COUNTER_BITS = 48
+TEXT = ["text_a", "text_b"]  # two hashes that together name a text
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -70,7 +71,7 @@ def counters(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 def sketch(batches: Iterable[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [counters(word_hashes(text), window)[0].view(np.int64) for text in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "content": batch["content"], "counters": found})
+        yield batch[["doc_id", *TEXT]].assign(counters=found)
 
 
 def suspected_windows(batches: Iterable[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
@@ -83,42 +84,43 @@ def suspected_windows(batches: Iterable[pd.DataFrame], window: int) -> Iterator[
                           run_hashes(words ^ (words >> np.uint64(29)), window, _BASES[1])[at]))
         if found:
             at, window_a, window_b = (np.concatenate(column) for column in zip(*found, strict=True))
-            yield pd.DataFrame({"content": batch["content"].repeat([len(f[0]) for f in found]).to_numpy(),
-                                "position": at, "window_a": window_a.view(np.int64), "window_b": window_b.view(np.int64)})
+            rows = batch[TEXT].loc[batch.index.repeat([len(f[0]) for f in found])].reset_index(drop=True)
+            yield rows.assign(position=at, window_a=window_a.view(np.int64), window_b=window_b.view(np.int64))
 
 
 def with_content(documents: DataFrame) -> DataFrame:
-    """doc_id, whole text and a digest of it."""
+    """doc_id, whole text and its two hashes."""
     text = full_text(documents)
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.md5(text).alias("content"))
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
+                            F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b"))
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Where repeated windows start: (content, positions), by the MD5 of the text.
+    """Where repeated windows start: (text_a, text_b, positions).
 
     Texts that occur more than once have null positions: all their windows repeat.
     """
     rows = with_content(documents)
     sketches = materialize(rows.mapInPandas(lambda batches: sketch(batches, window),
-                                            "doc_id long, content string, counters array<long>")
+                                            "doc_id long, text_a long, text_b long, counters array<long>")
                            .where(F.size("counters") > 0))
-    texts = sketches.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    texts = sketches.groupBy(*TEXT).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     # One row per counter of each different text.
-    counted = (sketches.join(texts, "content").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-               .select("content", "first_id", F.explode("counters").alias("counter")))
+    counted = (sketches.join(texts, TEXT).where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+               .select(*TEXT, "first_id", F.explode("counters").alias("counter")))
     merged = counted.groupBy("counter").count().where(F.col("count") > 1)
     suspects = (counted.join(merged, "counter", "left_semi")
-                .groupBy("content", "first_id").agg(F.collect_set("counter").alias("suspects")))
-    # Joined by the digest alone, like the final cut, so that both read one shuffle of the texts.
-    windows = (rows.join(suspects, "content").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-               .select("content", "text", "suspects")
+                .groupBy(*TEXT, "first_id").agg(F.collect_set("counter").alias("suspects")))
+    # Joined by the text's hashes alone, like the final cut, so that both read one shuffle of the texts.
+    windows = (rows.join(suspects, TEXT).where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+               .select(*TEXT, "text", "suspects")
                .mapInPandas(lambda batches: suspected_windows(batches, window),
-                            "content string, position int, window_a long, window_b long"))
+                            "text_a long, text_b long, position int, window_a long, window_b long"))
     key = ["window_a", "window_b"]
     repeated = windows.join(windows.groupBy(*key).count().where(F.col("count") > 1), key, "left_semi")
-    positions = repeated.groupBy("content").agg(F.collect_list("position").alias("positions"))
-    copied = texts.where(F.col("copies") > 1).select("content", F.lit(None).cast("array<int>").alias("positions"))
-    return positions.join(copied, "content", "left_anti").union(copied)
+    positions = repeated.groupBy(*TEXT).agg(F.collect_list("position").alias("positions"))
+    copied = texts.where(F.col("copies") > 1).select(*TEXT, F.lit(None).cast("array<int>").alias("positions"))
+    return positions.join(copied, TEXT, "left_anti").union(copied)
 
 
 def without_windows(text: str, positions: np.ndarray | None, all_repeat: bool, window: int) -> tuple[str, int, int]:
@@ -145,7 +147,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) ->
     share an id are documents of their own. An empty table gives no rows.
     """
     found = repeated_windows(documents, window).withColumn("repeats", F.lit(True))
-    rows = with_content(documents).join(found, "content", "left").select("doc_id", "text", "positions", "repeats")
+    rows = with_content(documents).join(found, TEXT, "left").select("doc_id", "text", "positions", "repeats")
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -75,17 +75,17 @@ def sketch(batches: Iterable[pd.DataFrame], window: int) -> Iterator[pd.DataFram
 
 
 def suspected_windows(batches: Iterable[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
+    """Per text: where the windows start whose counter exceeds one, and two hashes of each."""
     for batch in batches:
         found: list[tuple] = []
         for text, suspects in zip(batch["text"], batch["suspects"], strict=True):
             words = word_hashes(text)
             at = np.flatnonzero(np.isin(counters(words, window)[1], np.asarray(suspects, np.int64).view(np.uint64)))
-            found.append((at, run_hashes(words, window, _BASES[0])[at],
-                          run_hashes(words ^ (words >> np.uint64(29)), window, _BASES[1])[at]))
+            found.append((at.astype(np.int32), run_hashes(words, window, _BASES[0])[at].view(np.int64),
+                          run_hashes(words ^ (words >> np.uint64(29)), window, _BASES[1])[at].view(np.int64)))
         if found:
-            at, window_a, window_b = (np.concatenate(column) for column in zip(*found, strict=True))
-            rows = batch[TEXT].loc[batch.index.repeat([len(f[0]) for f in found])].reset_index(drop=True)
-            yield rows.assign(position=at, window_a=window_a.view(np.int64), window_b=window_b.view(np.int64))
+            positions, window_a, window_b = map(list, zip(*found, strict=True))
+            yield batch[TEXT].assign(position=positions, window_a=window_a, window_b=window_b)
 
 
 def with_content(documents: DataFrame) -> DataFrame:
@@ -115,10 +115,16 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     windows = (rows.join(suspects, TEXT).where(F.col("doc_id").eqNullSafe(F.col("first_id")))
                .select(*TEXT, "text", "suspects")
                .mapInPandas(lambda batches: suspected_windows(batches, window),
-                            "text_a long, text_b long, position int, window_a long, window_b long"))
-    key = ["window_a", "window_b"]
-    repeated = windows.join(windows.groupBy(*key).count().where(F.col("count") > 1), key, "left_semi")
-    positions = repeated.groupBy(*TEXT).agg(F.collect_list("position").alias("positions"))
+                            "text_a long, text_b long, position array<int>, window_a array<long>, window_b array<long>"))
+    # Windows that turn out to start only once are few, and carry their place with them.
+    lone = (windows.select(*TEXT, F.explode(F.arrays_zip("position", "window_a", "window_b")).alias("w"))
+            .groupBy("w.window_a", "w.window_b")
+            .agg(F.count("*").alias("starts"), *[F.min(c).alias(c) for c in TEXT], F.min("w.position").alias("position"))
+            .where(F.col("starts") == 1)
+            .groupBy(*TEXT).agg(F.collect_list("position").alias("lone")))
+    positions = (windows.select(*TEXT, "position").join(lone, TEXT, "left")
+                 .select(*TEXT, F.array_except("position", F.coalesce("lone", F.array().cast("array<int>"))).alias("positions"))
+                 .where(F.size("positions") > 0))
     copied = texts.where(F.col("copies") > 1).select(*TEXT, F.lit(None).cast("array<int>").alias("positions"))
     return positions.join(copied, TEXT, "left_anti").union(copied)
 

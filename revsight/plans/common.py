@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revsight.operators.features import modelling_table
 from revsight.session import prepare_session
 from revsight.sources.ingest import clean_reviews, one_row_per_review
-from revsight.sources.tables import read_table
+from revsight.sources.tables import read_table, require_columns
 
 # Rows of the modelling table whose month is at most this one are training
 # rows for the fitted-transform reports; later months are held out.
@@ -25,7 +25,7 @@ def raw_reviews_per_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_review_table(spark: SparkSession, root: str, name: str = "product_reviews") -> DataFrame:
-    return clean_reviews(raw_table(spark, root, name))
+    return clean_reviews(require_columns(raw_table(spark, root, name), name))
 
 
 def modelling_rows(spark: SparkSession, root: str) -> DataFrame:

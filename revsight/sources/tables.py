@@ -13,12 +13,18 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table under ``root`` with its declared schema."""
-    schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    """Read one Parquet table under ``root`` with the columns and types it really has."""
+    return spark.read.parquet(table_path(root, name))
+
+
+def require_columns(table: DataFrame, name: str) -> DataFrame:
+    """The columns declared for table ``name``; an error if one is missing or has another type."""
+    found = {f.name: f.dataType.simpleString() for f in table.schema.fields}
+    wrong = [f"{f.name}: {found.get(f.name, 'missing')} instead of {f.dataType.simpleString()}"
+             for f in TABLE_SCHEMAS[name].fields if found.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"table {name} is not as declared: " + "; ".join(wrong))
+    return table.select(*TABLE_SCHEMAS[name].fieldNames())
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

@@ -11,8 +11,6 @@ and never shuffled, and a lost task is simply run again.
 
 from __future__ import annotations
 
-import re
-import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -30,15 +28,9 @@ WINDOW_TAILS = 2048
 # Linear cost per token in units of the quadratic term: about six times the
 # model width, here 1,024.
 LINEAR_COST = 6144.0
-WORDS_REMEMBERED = 1_000_000
-TEXTS_AT_A_TIME = 256
 
 # Where byte-level BPE may not merge: between words, numbers, signs and white space.
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space before a visible character always starts a new token, so texts can be
-# cut there and the parts encoded on their own.
-_SPACE_RUN = re.compile(r" (?=\s)")
-_WORD_START = re.compile(r"(?= \S)")
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, sequence_tokens long")
@@ -60,38 +52,15 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-class WordTokenizer:
-    """Encodes texts with a byte-level BPE tokenizer, remembering recent words."""
-
-    def __init__(self, path: str):
-        self.encoder = load_encoder(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, then id 0."""
-        parts = [self.parts(text) for text in texts]
-        if len(self.known) > WORDS_REMEMBERED:
-            self.known = {}
-        new = list({part for each in parts for part in each if part not in self.known})
-        for part in new:
-            ids = self.encoder.encode(part, allowed_special="all")
-            self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
-        return [b"".join(map(self.known.__getitem__, each)) + bytes(4) for each in parts]
-
-    @staticmethod
-    def parts(text: str) -> list[str]:
-        if not text:
-            return []
-        if _SPACE_RUN.search(text):
-            return _WORD_START.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
+@cache
+def encoder_of_worker(path: str) -> tiktoken.Encoding:
+    """One encoder per Python worker, shared by the worker's tasks."""
+    return load_encoder(path)
 
 
-@cache
-def tokenizer_of_worker(path: str) -> WordTokenizer:
-    """One tokenizer per Python worker, so that its words serve the worker's later tasks too."""
-    return WordTokenizer(path)
+def token_ids(encoder: tiktoken.Encoding, text: str) -> bytes:
+    """Little-endian 32-bit ids of the text, then id 0."""
+    return encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + bytes(4)
 
 
 def capacities(tokens: int, sequence_tokens: int) -> list[int]:
@@ -144,23 +113,21 @@ def packed_window(tails: list[tuple], numbers: SequenceNumbers, sequence_tokens:
 
 def packed_rows(batches: Iterable[pa.RecordBatch], tokenizer_path: str, sequence_tokens: int,
                 linear_cost: float) -> Iterator[tuple]:
-    tokenizer, numbers = tokenizer_of_worker(tokenizer_path), SequenceNumbers(TaskContext.get().partitionId())
+    encoder, numbers = encoder_of_worker(tokenizer_path), SequenceNumbers(TaskContext.get().partitionId())
     tails: list[tuple] = []
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):
-            part = batch.slice(at, TEXTS_AT_A_TIME)
-            encoded = tokenizer.encode(part.column(1).to_pylist())
-            for doc_id, ids in zip(part.column(0).to_pylist(), encoded, strict=True):
-                tokens = len(ids) // 4
-                whole = tokens - tokens % sequence_tokens
-                for start in range(0, whole, sequence_tokens):
-                    yield (doc_id, start, sequence_tokens, ids[4 * start:4 * (start + sequence_tokens)], tokens,
-                           numbers.take(1), 0, sequence_tokens)
-                if tokens > whole:
-                    tails.append((doc_id, whole, ids[4 * whole:], tokens))
-                if len(tails) == WINDOW_TAILS:
-                    yield from packed_window(tails, numbers, sequence_tokens, linear_cost)
-                    tails = []
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids = token_ids(encoder, text.as_py())
+            tokens = len(ids) // 4
+            whole = tokens - tokens % sequence_tokens
+            for start in range(0, whole, sequence_tokens):
+                yield (doc_id, start, sequence_tokens, ids[4 * start:4 * (start + sequence_tokens)], tokens,
+                       numbers.take(1), 0, sequence_tokens)
+            if tokens > whole:
+                tails.append((doc_id, whole, ids[4 * whole:], tokens))
+            if len(tails) == WINDOW_TAILS:
+                yield from packed_window(tails, numbers, sequence_tokens, linear_cost)
+                tails = []
     yield from packed_window(tails, numbers, sequence_tokens, linear_cost)
 
 

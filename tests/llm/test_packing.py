@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from revsight.llm.packing import WordTokenizer, assign, pack_documents
+from revsight.llm.packing import assign, load_encoder, pack_documents, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -13,14 +13,13 @@ def path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_words_encode_like_whole_texts(path, odd_rows):
+def test_ids_equal_those_of_the_tokenizer_file(path, odd_rows):
     odd = ["a \n b", "a\n \nb", "  x", "x  ", " ", "a   b\t c", "it's  we're", "a <|endoftext|> b<|endoftext|>c",
-           "  x   y", "a \x1c b", "1 23  456 ,. !!"]
-    texts = [text or "" for _, text, _ in odd_rows] + odd
-    whole = Tokenizer.from_file(path)
-    encoded = WordTokenizer(path).encode(texts)
-    for text, ids in zip(texts, encoded, strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0], repr(text)
+           "  x   y", "a \x1c b", "1 23  456 ,. !!", " " * 200_000 + "x", "ab" * 100_000]
+    whole, encoder = Tokenizer.from_file(path), load_encoder(path)
+    for text in [text or "" for _, text, _ in odd_rows] + odd:
+        ids = np.frombuffer(token_ids(encoder, text), "<u4").tolist()
+        assert ids == [*whole.encode(text, add_special_tokens=False).ids, 0], repr(text[:40])
 
 
 def test_round_trip_and_full_sequences(path, odd_documents, odd_rows):

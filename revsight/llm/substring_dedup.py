@@ -105,14 +105,18 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
                                             "doc_id long, text_a long, text_b long, counters array<long>")
                            .where(F.size("counters") > 0))
     texts = sketches.groupBy(*TEXT).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    # One row per counter of each different text.
+    # One row per counter of each different text, named by its first hash alone: texts
+    # that share it also share their suspects, which only means more windows to group.
     counted = (sketches.join(texts, TEXT).where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-               .select(*TEXT, "first_id", F.explode("counters").alias("counter")))
+               .select("text_a", F.explode("counters").alias("counter")))
     merged = counted.groupBy("counter").count().where(F.col("count") > 1)
     suspects = (counted.join(merged, "counter", "left_semi")
-                .groupBy(*TEXT, "first_id").agg(F.collect_set("counter").alias("suspects")))
+                .groupBy("text_a").agg(F.collect_set("counter").alias("suspects"))
+                .join(texts.drop("copies"), "text_a"))
     # Joined by the text's hashes alone, like the final cut, so that both read one shuffle of the texts.
-    windows = (rows.join(suspects, TEXT).where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    # A plain comparison of the ids would become a join key and deal the texts out anew.
+    ids = F.col("doc_id"), F.col("first_id")
+    windows = (rows.join(suspects, TEXT).where(F.least(*ids).eqNullSafe(F.greatest(*ids)))
                .select(*TEXT, "text", "suspects")
                .mapInPandas(lambda batches: suspected_windows(batches, window),
                             "text_a long, text_b long, position array<int>, window_a array<long>, window_b array<long>"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, FractionalType, IntegralType, StringType,
                                TimestampNTZType, TimestampType)
 
-from revsight.operators.ranks import group_quantiles
+from revsight.operators.ranks import exact_quantiles
 
 _DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 
@@ -148,7 +148,7 @@ class HybridImputer(Estimator, _Persist):
             long = df.select(F.inline(F.array(*[
                 F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in num_fill])))
             med = {r["column"]: r["median"] for r in
-                   group_quantiles(long, ["column"], "x", {"median": 0.5}).collect()}
+                   exact_quantiles(long, ["column"], "x", {"median": 0.5}).collect()}
             fills.update({c: float(med.get(c) if med.get(c) is not None else 0.0) for c in num_fill})
         modes = {}
         if str_fill:
@@ -205,7 +205,7 @@ class HelpfulnessPressure(Estimator, _Persist):
         if rate not in df.columns or helpful not in df.columns:
             return model
         p = pressure(F.col(rate), F.col(helpful))
-        q = group_quantiles(df.select(F.lit("p").alias("column"), p.alias("x")), ["column"], "x",
+        q = exact_quantiles(df.select(F.lit("p").alias("column"), p.alias("x")), ["column"], "x",
                             {"cut": self.getOrDefault(self.quantile)}).first()
         model._set(cutoff=float(q["cut"]) if q and q["cut"] is not None else float("nan"))
         return model
@@ -311,7 +311,7 @@ class RobustVectorScaler(Estimator, _Persist):
         col = self.getOrDefault(self.inputCol)
         long = df.select(F.posexplode(vector_to_array(F.col(col))).alias("column", "x"))
         stats = {r["column"]: r for r in
-                 group_quantiles(long, ["column"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}).collect()}
+                 exact_quantiles(long, ["column"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}).collect()}
         size = _vector_size(df, col) if stats else 0
         med, scale = [], []
         for i in range(size):

@@ -167,17 +167,15 @@ def numeric_values(tagged: DataFrame, columns: Sequence[str], keys: Sequence[str
     return tagged.select(*keys, SIDE, F.inline(F.array(*structs))).where(F.col("x").isNotNull())
 
 
-def numeric_cdf(values: DataFrame, keys: Sequence[str] = (), method: str = "auto") -> DataFrame:
+def numeric_cdf(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per (keys, column, distinct value): counts on each side (r, c) and their
     running totals (cum_r, cum_c) and totals (total_r, total_c).
 
     This one table, far smaller than the rows when values repeat, gives the
     KS statistic, both sides' exact quantiles, PSI bin counts and means.
-    Running totals use ordered windows when every column's distinct values
-    are bounded, else range buckets (see ``value_counts_cdf``).
     """
     gk = [*keys, "column"]
-    return value_counts_cdf(values, gk, "x", method=method, measures={
+    return value_counts_cdf(values, gk, "x", measures={
         "r": (F.col(SIDE) == 0).cast("long"), "c": (F.col(SIDE) == 1).cast("long")})
 
 

@@ -1,19 +1,22 @@
 """Exact running totals, quantiles and row numbers without a single-task sort.
 
 A window ordered over a whole column (or over one class) sends every row to
-one task. Instead, rows are range-partitioned on (keys, order); each range
-bucket computes its local running totals, and small per-bucket totals give
-each bucket its offset. The only per-row work happens in parallel buckets;
-the offset table has (key groups x buckets) rows.
-
-Value-based helpers first reduce rows to one row per distinct value, so a
-column with few distinct values (ratings, vote counts, three-decimal
-probabilities) costs almost nothing after the map-side aggregation.
+one task. Instead, rows are put into ordered buckets; each bucket computes its
+local running totals, and small per-bucket totals give each bucket its offset.
+The only per-row work happens in parallel buckets; the offset table has
+(key groups x buckets) rows.
+
+Numeric values are first reduced to one row per distinct value, and a fixed
+number of cut points between those values makes the buckets. Rows in any other
+order are range-partitioned. ``keys`` name a few groups, such as columns,
+classes or models.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,10 +25,8 @@ from revsight.session import materialize
 
 _BUCKET = "_bucket"
 
-# Largest number of distinct values per group that one task is trusted to
-# hold (percentile aggregate, ordered window); wider groups take the
-# range-bucket path.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+# Buckets that the distinct values of each group are dealt into.
+VALUE_BUCKETS = 128
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -49,62 +50,59 @@ def running_totals(counts: DataFrame, keys: Sequence[str], order: Sequence[Colum
     # the local running sums and the offsets, so they must not be re-sampled.
     ranged = materialize(counts.repartitionByRange(nb, *[F.col(k) for k in keys], *order_cols)
                          .withColumn(_BUCKET, F.spark_partition_id()))
-    local = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols) \
+    return _bucket_totals(ranged, keys, order_cols, measures)
+
+
+def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Keys may be null (a null label is a class of its own): compare them null-safely."""
+    return reduce(and_, [left[k].eqNullSafe(right[f"_k_{i}"]) for i, k in enumerate(keys)], F.lit(True))
+
+
+def _bucket_totals(ranged: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                   measures: Sequence[str]) -> DataFrame:
+    """Running totals of rows whose ordered bucket is in the column ``_BUCKET``."""
+    local = Window.partitionBy(*keys, _BUCKET).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.select("*", *[F.sum(m).over(local).alias(f"_run_{m}") for m in measures])
     per_bucket = ranged.groupBy(*keys, _BUCKET).agg(*[F.sum(m).alias(f"_bt_{m}") for m in measures])
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     offsets = per_bucket.select(
-        *keys, _BUCKET,
+        *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], F.col(_BUCKET).alias("_kb"),
         *[F.coalesce(F.sum(f"_bt_{m}").over(earlier), F.lit(0)).alias(f"_off_{m}") for m in measures],
         *[F.sum(f"_bt_{m}").over(whole).alias(f"total_{m}") for m in measures])
-    # Keys may be null (a null label is a class of its own): join null-safely.
-    offsets = offsets.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)],
-                             F.col(_BUCKET).alias("_kb"),
-                             *[c for c in offsets.columns if c not in (*keys, _BUCKET)])
-    cond = [ranged[k].eqNullSafe(offsets[f"_k_{i}"]) for i, k in enumerate(keys)]
-    cond.append(ranged[_BUCKET] == offsets["_kb"])
-    joined = ranged.join(offsets, on=cond, how="inner")
-    out_cols = [c for c in counts.columns]
+    running = ranged.select("*", *[F.sum(m).over(local).alias(f"_run_{m}") for m in measures])
+    joined = running.join(F.broadcast(offsets), (running[_BUCKET] == offsets["_kb"]) & _same_keys(running, offsets, keys))
     return joined.select(
-        *out_cols,
+        *[c for c in ranged.columns if c != _BUCKET],
         *[(F.col(f"_run_{m}") + F.col(f"_off_{m}")).alias(f"cum_{m}") for m in measures],
         *[F.col(f"total_{m}") for m in measures])
 
 
-def window_totals(counts: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:
-    """The same columns as :func:`running_totals`, by ordinary windows: each key
-    group's rows are sorted in one task, so only for groups of bounded size."""
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    return counts.select("*", *[F.sum(m).over(ordered).alias(f"cum_{m}") for m in measures],
-                         *[F.sum(m).over(whole).alias(f"total_{m}") for m in measures])
+def _with_value_buckets(counts: DataFrame, keys: Sequence[str], value: str, buckets: int) -> DataFrame:
+    """Add the bucket of each distinct value: how many of its group's cut points lie below it.
+
+    The cut points are fetched once, so that every reader of the buckets sees the same ones.
+    """
+    shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    found = counts.groupBy(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)]).agg(
+        F.percentile_approx(F.col(value).cast("double"), shares, F.lit(10 * buckets)).alias("_cuts"))
+    cuts = F.broadcast(counts.sparkSession.createDataFrame(found.collect(), found.schema))
+    below = F.size(F.filter(F.array_distinct("_cuts"), lambda cut: cut < F.col(value)))
+    return counts.join(cuts, _same_keys(counts, cuts, keys)).select(*counts.columns, below.alias(_BUCKET))
 
 
 def value_counts_cdf(df: DataFrame, keys: Sequence[str], value: str,
-                     measures: dict[str, Column] | None = None,
-                     buckets: int | None = None, method: str = "buckets",
-                     max_distinct: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
-    """One row per (keys, distinct non-null value) with count columns and their
-    running totals in ascending value order.
+                     measures: dict[str, Column] | None = None, buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """One row per (keys, distinct non-null number) with count columns and their
+    running totals in ascending order of the number.
 
     ``measures`` maps output names to 0/1 (or weight) expressions; by default a
-    single measure ``n`` counts rows. ``method`` is 'buckets' (range-bucketed,
-    any size), 'window' (one task per key group) or 'auto', which takes the
-    window only when an approximate distinct count shows every group within
-    ``max_distinct`` values.
+    single measure ``n`` counts rows.
     """
     measures = measures or {"n": F.lit(1)}
-    present = df.where(F.col(value).isNotNull())
-    counts = present.groupBy(*keys, value).agg(*[F.sum(expr).alias(name) for name, expr in measures.items()])
-    if method == "auto":
-        widest = (present.groupBy(*keys).agg(F.approx_count_distinct(value).alias("_d"))
-                  .agg(F.max("_d")).first()[0]) or 0
-        method = "window" if widest <= max_distinct else "buckets"
-    if method == "window":
-        return window_totals(counts, list(keys), value, list(measures))
-    return running_totals(counts, keys, [value], list(measures), buckets)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+              .agg(*[F.sum(expr).alias(name) for name, expr in measures.items()]))
+    return _bucket_totals(_with_value_buckets(counts, keys, value, buckets), keys, [value], list(measures))
 
 
 def quantile_aggregates(value: str, cum: str, total: str, quantiles: dict[str, float],
@@ -126,7 +124,7 @@ def quantile_aggregates(value: str, cum: str, total: str, quantiles: dict[str, f
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    quantiles: dict[str, float], buckets: int | None = None) -> DataFrame:
+                    quantiles: dict[str, float], buckets: int = VALUE_BUCKETS) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Returns one row per key group: the keys, ``n`` (non-null values) and one
@@ -151,37 +149,3 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return (out.withColumnRenamed("cum__one", name)
             .withColumnRenamed("total__one", "group_rows")
             .drop("_one"))
-
-
-def percentile_aggregate(df: DataFrame, keys: Sequence[str], value: str,
-                         quantiles: dict[str, float]) -> DataFrame:
-    """Exact interpolated quantiles with Spark's ``percentile`` aggregate.
-
-    One map-side combined pass, but each group's distinct values are held in
-    memory at the final merge, so it suits bounded groups: the aggregated
-    product-month table, fitted-model statistics, few-valued columns.
-    Same output shape as :func:`exact_quantiles`.
-    """
-    names = list(quantiles)
-    v = F.col(value).cast("double")
-    grouped = (df.where(v.isNotNull()).groupBy(*keys)
-               .agg(F.count(v).alias("n"),
-                    F.percentile(v, F.array(*[F.lit(float(quantiles[k])) for k in names])).alias("_q")))
-    return grouped.select(*keys, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-
-
-def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float],
-                    max_distinct: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
-    """Exact interpolated quantiles per group, choosing the method by size.
-
-    One approximate distinct count per group decides: if every group's
-    distinct values fit the bound, a single ``percentile`` aggregate is used;
-    otherwise the range-bucketed running totals, which never hold a group in
-    one task.
-    """
-    keys = list(keys)
-    widest = (df.where(F.col(value).isNotNull()).groupBy(*keys)
-              .agg(F.approx_count_distinct(value).alias("_d")).agg(F.max("_d")).first()[0]) or 0
-    if widest <= max_distinct:
-        return percentile_aggregate(df, keys, value, quantiles)
-    return exact_quantiles(df, keys, value, quantiles)

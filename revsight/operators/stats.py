@@ -9,7 +9,7 @@ label rows, they are aggregated first and reach the driver as scalars.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from revsight.functions.reviews import sentiment_of
 from revsight.functions.text import title_and_body, word_count
-from revsight.operators.ranks import group_quantiles, value_counts_cdf
+from revsight.operators.ranks import exact_quantiles, value_counts_cdf
 
 # Product-month features used by the correlation, VIF and PCA reports.
 PANEL_FEATURES = (
@@ -36,6 +36,13 @@ def numeric_long(df: DataFrame, columns: dict, ids: Sequence[str] = ()) -> DataF
     return df.select(*ids, F.inline(F.array(*structs)))
 
 
+def every_column(report: DataFrame, columns: Iterable[str], defaults: dict | None = None) -> DataFrame:
+    """``report`` with one row for each listed column: one that had no values
+    gets the given defaults and nulls."""
+    names = report.sparkSession.createDataFrame([(name,) for name in columns], "column string")
+    return names.join(report, "column", "left").fillna(defaults or {}).select(*report.columns)
+
+
 def review_numeric_columns() -> dict:
     """Numeric review columns as exported: rating, helpful votes, body words."""
     return {"reviews_rating": "reviews_rating", "reviews_num_helpful": "reviews_num_helpful",
@@ -56,14 +63,16 @@ def numeric_summary(long: DataFrame) -> DataFrame:
     kurtosis and distinct values per column of a (column, x) table."""
     long = long.where(F.col("x").isNotNull())
     moments = long.groupBy("column").agg(
-        F.count("x").alias("count"), F.avg("x").alias("mean"), F.mode("x", True).alias("mode"),
-        F.min("x").alias("min"), F.max("x").alias("max"), F.stddev_samp("x").alias("std"),
-        F.skewness("x").alias("_g1"), F.kurtosis("x").alias("_g2"),
-        F.count_distinct("x").alias("distinct"))
-    qs = group_quantiles(long, ["column"], "x",
+        F.count("x").alias("count"), F.avg("x").alias("mean"), F.min("x").alias("min"), F.max("x").alias("max"), F.stddev_samp("x").alias("std"),
+        F.skewness("x").alias("_g1"), F.kurtosis("x").alias("_g2"))
+    # The smallest of the most frequent values, without holding all values in one task.
+    values = long.groupBy("column", "x").agg(F.count("*").alias("n")).groupBy("column").agg(
+        F.max(F.struct("n", (-F.col("x")).alias("minus"))).alias("_top"), F.count("*").alias("distinct"))
+    values = values.select("column", (-F.col("_top.minus")).alias("mode"), "distinct")
+    qs = exact_quantiles(long, ["column"], "x",
                          {"median": 0.5, "p25": 0.25, "p75": 0.75, "p90": 0.9, "p95": 0.95}).drop("n")
     skew, kurt = corrected_skew_kurtosis(F.col("count"), F.col("_g1"), F.col("_g2"))
-    out = moments.join(qs, on="column", how="left")
+    out = moments.join(values, on="column").join(qs, on="column")
     return out.select("column", F.col("count").cast("bigint"), "mean", "median", "mode", "min", "p25",
                       "p75", "p90", "p95", "max", "std", skew.alias("skewness"), kurt.alias("kurtosis"),
                       F.col("distinct").cast("bigint"))
@@ -140,7 +149,7 @@ def density_curve(rows: DataFrame, points: int = 200) -> DataFrame:
 
 def box_stats(rows: DataFrame, key: str = "sentiment") -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group of (key, x)."""
-    q = group_quantiles(rows, [key], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}) \
+    q = exact_quantiles(rows, [key], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}) \
         .withColumn("iqr", F.col("q3") - F.col("q1"))
     values = rows.where(F.col("x").isNotNull()).groupBy(key, "x").agg(F.count("*").alias("c"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
@@ -156,7 +165,7 @@ def box_stats(rows: DataFrame, key: str = "sentiment") -> DataFrame:
 
 
 def iqr_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
-    q = group_quantiles(long, ["column"], "x", {"q1": 0.25, "q3": 0.75})
+    q = exact_quantiles(long, ["column"], "x", {"q1": 0.25, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     return q.withColumns({"lower_fence": F.col("q1") - k * F.col("iqr"),
                           "upper_fence": F.col("q3") + k * F.col("iqr")})
@@ -231,7 +240,7 @@ def spearman_matrix(df: DataFrame, features: Sequence[str] = PANEL_FEATURES) ->
         F.col("xa").isNotNull() & F.col("xb").isNotNull())
     sides = long.select("column_a", "column_b", F.lit("a").alias("side"), F.col("xa").alias("v")).unionByName(
         long.select("column_a", "column_b", F.lit("b").alias("side"), F.col("xb").alias("v")))
-    ranks = value_counts_cdf(sides, ["column_a", "column_b", "side"], "v", method="auto")
+    ranks = value_counts_cdf(sides, ["column_a", "column_b", "side"], "v")
     ranks = ranks.select("column_a", "column_b", "side", "v",
                          (F.col("cum_n") - F.col("n") + (F.col("n") + 1) / 2.0).alias("rank"))
     ra = ranks.where(F.col("side") == "a").select("column_a", "column_b", F.col("v").alias("xa"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.operators import drift
+from revsight.operators.stats import every_column
 from revsight.plans.common import raw_table
 from revsight.session import work_path
 from revsight.sources.tables import write_parquet
@@ -44,17 +45,21 @@ def drift_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _numeric_cdf(spark, root):
+    """The columns that are numeric on both sides, and their running value counts."""
     ref, cur = review_sides(spark, root)
     numeric, _ = drift.monitored_columns(ref, cur)
-    return drift.numeric_cdf(drift.numeric_values(drift.tag_sides(ref, cur, numeric), numeric))
+    return numeric, drift.numeric_cdf(drift.numeric_values(drift.tag_sides(ref, cur, numeric), numeric))
 
 
 def numeric_psi_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift.numeric_psi(_numeric_cdf(spark, root))
+    columns, cdf = _numeric_cdf(spark, root)
+    return every_column(drift.numeric_psi(cdf), columns, {"bins": 0, "psi": 0.0})
 
 
 def ks_test_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift.ks_test(_numeric_cdf(spark, root))
+    columns, cdf = _numeric_cdf(spark, root)
+    return every_column(drift.ks_test(cdf), columns,
+                        {"n_reference": 0, "n_current": 0, "ks_statistic": 0.0, "p_value": 1.0})
 
 
 def _category_shares(spark, root, columns=None):

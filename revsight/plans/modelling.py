@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.models.stages import DateParts, HybridImputer, pressure
-from revsight.operators.ranks import group_quantiles, row_numbers
+from revsight.operators.ranks import exact_quantiles, row_numbers
 from revsight.operators.stats import PANEL_FEATURES, numeric_long
 from revsight.plans.common import TRAINING_CUTOFF_MONTH, modelling_rows
 from revsight.plans.profiling import numeric_features
@@ -84,7 +84,7 @@ def helpfulness_pressure_job(spark: SparkSession, root: str, quantile: float = 0
     table = _table(spark, root)
     p = pressure(F.col("monthly_negative_rate"), F.col("monthly_avg_helpful"))
     scored = table.select(*KEY, p.alias("pressure"))
-    cut = group_quantiles(scored.where(is_training()).withColumn("column", F.lit("pressure")),
+    cut = exact_quantiles(scored.where(is_training()).withColumn("column", F.lit("pressure")),
                                ["column"], "pressure", {"cut": quantile}).first()
     cutoff = cut["cut"] if cut else None
     high = (F.col("pressure") > F.lit(cutoff)).cast("int") if cutoff is not None else F.lit(0)
@@ -115,7 +115,7 @@ def _feature_long(table: DataFrame, feats) -> DataFrame:
 
 
 def robust_statistics(long: DataFrame) -> DataFrame:
-    q = group_quantiles(long.where("_train"), ["column"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = exact_quantiles(long.where("_train"), ["column"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     return q.withColumn("scale", F.when(F.col("q3") - F.col("q1") != 0, F.col("q3") - F.col("q1")).otherwise(1.0))
 
 
@@ -135,7 +135,7 @@ def robust_scale_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _describe(long: DataFrame, value: str, suffix: str) -> DataFrame:
-    q = group_quantiles(long, ["column"], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = exact_quantiles(long, ["column"], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     mm = long.groupBy("column").agg(F.min(value).alias(f"min_{suffix}"), F.max(value).alias(f"max_{suffix}"))
     return q.select("column", F.col("median").alias(f"median_{suffix}"),
                     (F.col("q3") - F.col("q1")).alias(f"iqr_{suffix}")).join(mm, on="column", how="full")

@@ -8,7 +8,7 @@ from pyspark.sql.types import FractionalType, IntegralType
 
 from revsight.functions.text import word_count
 from revsight.operators import profile, stats
-from revsight.operators.ranks import group_quantiles
+from revsight.operators.ranks import exact_quantiles
 from revsight.plans.common import clean_review_table, modelling_rows, raw_reviews_per_id, raw_table
 
 # Columns of the categorical reports.
@@ -47,7 +47,8 @@ def _review_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return stats.numeric_summary(_review_numbers(spark, root))
+    return stats.every_column(stats.numeric_summary(_review_numbers(spark, root)),
+                              stats.review_numeric_columns(), {"count": 0, "distinct": 0})
 
 
 def distribution_shape_job(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +96,8 @@ def box_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iqr_outlier_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return stats.iqr_outlier_summary(_review_numbers(spark, root))
+    return stats.every_column(stats.iqr_outlier_summary(_review_numbers(spark, root)),
+                              stats.review_numeric_columns(), {"outliers": 0})
 
 
 def iqr_outlier_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +122,8 @@ def iqr_outlier_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zscore_outlier_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return stats.zscore_outlier_summary(_review_numbers(spark, root))
+    return stats.every_column(stats.zscore_outlier_summary(_review_numbers(spark, root)),
+                              stats.review_numeric_columns(), {"outliers": 0})
 
 
 def zscore_outlier_rows_job(spark: SparkSession, root: str, z: float = 3.0) -> DataFrame:
@@ -140,7 +143,7 @@ def winsorize_job(spark: SparkSession, root: str, lo: float = 0.01, hi: float =
     """Words and helpful votes clipped to their 1st and 99th percentiles; nulls stay."""
     reviews = raw_reviews_per_id(spark, root)
     cols = {"words": word_count("reviews_text"), "votes": "reviews_num_helpful"}
-    bounds = stats.scalar_rows(group_quantiles(stats.numeric_long(reviews, cols), ["column"], "x",
+    bounds = stats.scalar_rows(exact_quantiles(stats.numeric_long(reviews, cols), ["column"], "x",
                                                {"lo": lo, "hi": hi}), "column")
     out = reviews.select("review_id", word_count("reviews_text").cast("bigint").alias("words"),
                          F.col("reviews_num_helpful").alias("votes"))
@@ -155,7 +158,7 @@ def winsorize_job(spark: SparkSession, root: str, lo: float = 0.01, hi: float =
 def trim_to_quantile_job(spark: SparkSession, root: str, q: float = 0.95) -> DataFrame:
     """Reviews with helpful votes at most their q-quantile; missing votes drop out."""
     reviews = raw_reviews_per_id(spark, root)
-    cut = stats.scalar_rows(group_quantiles(stats.numeric_long(reviews, {"votes": "reviews_num_helpful"}),
+    cut = stats.scalar_rows(exact_quantiles(stats.numeric_long(reviews, {"votes": "reviews_num_helpful"}),
                                             ["column"], "x", {"cut": q}), "column")
     votes = F.col("reviews_num_helpful")
     if "votes" not in cut:
@@ -213,7 +216,7 @@ def stats_by_class_job(spark: SparkSession, root: str) -> DataFrame:
     moments = long.groupBy("sales_drop_risk", "column").agg(
         F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"), F.max("x").alias("max"))
-    med = group_quantiles(long, ["sales_drop_risk", "column"], "x", {"median": 0.5}).drop("n")
+    med = exact_quantiles(long, ["sales_drop_risk", "column"], "x", {"median": 0.5}).drop("n")
     out = moments.join(med, on=["sales_drop_risk", "column"], how="left")
     return out.select(F.col("sales_drop_risk").cast("int"), F.col("column").alias("feature"),
                       F.col("count").cast("bigint"), "mean", "median",

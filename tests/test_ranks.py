@@ -4,8 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revsight.operators.ranks import (exact_quantiles, group_quantiles, percentile_aggregate, row_numbers,
-                                     value_counts_cdf)
+from revsight.operators.ranks import exact_quantiles, row_numbers, value_counts_cdf
 
 
 @pytest.fixture(scope="module")
@@ -23,14 +22,12 @@ def values(spark):
 def test_exact_quantiles_match_numpy(values):
     qs = {"q0": 0.0, "q10": 0.1, "q25": 0.25, "q50": 0.5, "q95": 0.95, "q100": 1.0}
     got = {r["g"]: r for r in exact_quantiles(values, ["g"], "x", qs, buckets=4).collect()}
-    same = {r["g"]: r for r in percentile_aggregate(values, ["g"], "x", qs).collect()}
     data = values.collect()
     for g in ("a", "b", None):
         xs = np.array([r["x"] for r in data if r["g"] == g and r["x"] is not None])
         assert got[g]["n"] == len(xs)
         for name, q in qs.items():
             assert got[g][name] == pytest.approx(np.quantile(xs, q), abs=1e-12)
-            assert same[g][name] == pytest.approx(np.quantile(xs, q), abs=1e-12)
 
 
 def test_running_totals_are_inclusive(values):
@@ -52,15 +49,16 @@ def test_row_numbers_are_a_permutation_per_group(values):
         assert sorted(nums) == list(range(1, len(nums) + 1))
 
 
-def test_group_quantiles_takes_either_path(values):
-    qs = {"q1": 0.25, "med": 0.5}
-    small = {r["g"]: r for r in group_quantiles(values, ["g"], "x", qs).collect()}
-    wide = {r["g"]: r for r in group_quantiles(values, ["g"], "x", qs, max_distinct=0).collect()}
-    for g in small:
-        assert small[g]["q1"] == pytest.approx(wide[g]["q1"]) and small[g]["med"] == pytest.approx(wide[g]["med"])
+def test_running_totals_do_not_depend_on_the_buckets(values):
+    def totals(buckets):
+        return {(r["g"], r["x"]): (r["cum_n"], r["total_n"]) for r in value_counts_cdf(values, ["g"], "x", buckets=buckets).collect()}
+    assert totals(2) == totals(7) == totals(128)
 
 
-def test_window_and_bucket_running_totals_agree(values):
-    a = {(r["g"], r["x"]): (r["cum_n"], r["total_n"]) for r in value_counts_cdf(values, ["g"], "x", method="window").collect()}
-    b = {(r["g"], r["x"]): (r["cum_n"], r["total_n"]) for r in value_counts_cdf(values, ["g"], "x", buckets=3).collect()}
-    assert a == b
+def test_many_distinct_values_spread_over_buckets(spark):
+    rows = spark.range(20_000).select((F.col("id") * F.col("id")).cast("double").alias("x"))
+    got = exact_quantiles(rows, [], "x", {"median": 0.5, "p99": 0.99}).first()
+    squares = np.arange(20_000, dtype=float) ** 2
+    assert got["n"] == 20_000
+    assert got["median"] == pytest.approx(np.quantile(squares, 0.5))
+    assert got["p99"] == pytest.approx(np.quantile(squares, 0.99))

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from revsight.plans import drift, profiling, reviews
 
@@ -37,3 +38,22 @@ def test_drift_and_cleaning_refuse_a_missing_column(spark, changed, sf0001):
     export.drop("brand").write.parquet(root + "/product_reviews.parquet")
     with pytest.raises(ValueError, match="brand: missing"):
         reviews.ingest_reviews_job(spark, root)
+
+
+def test_a_column_without_values_keeps_its_row(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="revsight-columns-")
+    for name in ("product_reviews", "new_reviews"):
+        table = spark.read.parquet(os.path.join(sf0001, name + ".parquet"))
+        table.withColumn("reviews_num_helpful", F.lit(None).cast("double")).write.parquet(f"{root}/{name}.parquet")
+
+    def votes(job):
+        return job(spark, root).where("column = 'reviews_num_helpful'").first().asDict()
+
+    summary = votes(profiling.numeric_summary_job)
+    assert (summary["count"], summary["distinct"], summary["mean"], summary["mode"]) == (0, 0, None, None)
+    assert votes(profiling.distribution_shape_job)["skew_band"] is None
+    for job in (profiling.iqr_outlier_summary_job, profiling.zscore_outlier_summary_job):
+        assert (votes(job)["outliers"], votes(job)["outlier_min"]) == (0, None)
+    assert votes(drift.numeric_psi_job)["psi"] == 0
+    ks = votes(drift.ks_test_job)
+    assert (ks["n_reference"], ks["n_current"], ks["ks_statistic"], ks["p_value"]) == (0, 0, 0, 1)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from revsight.operators import features, reviews
 from revsight.plans.common import clean_review_table, modelling_rows, raw_reviews_per_id
 from revsight.session import work_path
-from revsight.sources.tables import write_csv, write_parquet
+from revsight.sources.schemas import PRODUCT_REVIEWS
+from revsight.sources.tables import read_csv, write_csv, write_parquet
 
 
 def ingest_reviews_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -31,6 +32,11 @@ def product_features_job(spark: SparkSession, root: str, output: str | None = No
     return written
 
 
+def import_review_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The review export from CSV: whole texts, true nulls and the declared types."""
+    return read_csv(spark, path, PRODUCT_REVIEWS, multi_line=True)
+
+
 def monthly_risk_panel_job(spark: SparkSession, root: str) -> DataFrame:
     """Product-month panel with lags, changes, rolling means and the risk label."""
     return features.monthly_risk_panel(clean_review_table(spark, root))

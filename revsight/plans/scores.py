@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsight.functions.reviews import round9
 from revsight.operators import classification as clf
-from revsight.plans.common import raw_table
+from revsight.plans.common import clean_review_table, raw_table
 from revsight.session import work_path
 
 RISK_KEYS = ["model_name", "snapshot"]
@@ -65,6 +65,51 @@ def best_threshold_job(spark: SparkSession, root: str) -> DataFrame:
     return clf.best_thresholds(sweep, RISK_KEYS)
 
 
+def _scored_month() -> F.Column:
+    return F.date_format("scored_at", "yyyy-MM")
+
+
+def prediction_over_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of predicted and of true risk per model. Each share leaves out only its
+    own nulls, so a month shows its predictions before its labels arrive."""
+    return _risk(spark, root).groupBy("model_name", _scored_month().alias("scored_month")).agg(
+        F.count("predicted_risk").alias("scored_rows"),
+        F.avg((F.col("predicted_risk") == 1).cast("int")).alias("predicted_share"),
+        F.count("sales_drop_risk").alias("labelled_rows"),
+        F.avg((F.col("sales_drop_risk") == 1).cast("int")).alias("true_share"))
+
+
+def threshold_stability_job(spark: SparkSession, root: str, months: int = 3) -> DataFrame:
+    """The threshold with the best F1 on each model's latest ``months`` scored months, month by month."""
+    scores = _risk(spark, root).where(F.col("sales_drop_risk").isNotNull() & F.col("risk_probability").isNotNull())
+    scores = scores.select("model_name", _scored_month().alias("month"), "sales_drop_risk", "risk_probability")
+    by_month = Window.partitionBy("model_name").orderBy("month")
+    # One row per model and month: the windows that a month belongs to end with it or with one of the next.
+    ends = scores.select("model_name", "month").distinct().select(
+        "model_name", "month", F.collect_list("month").over(by_month.rowsBetween(0, months - 1)).alias("ends"))
+    rows = scores.join(F.broadcast(ends), ["model_name", "month"]).withColumn("window_end", F.explode("ends"))
+    keys = ["model_name", "window_end"]
+    sizes = rows.groupBy(*keys).agg(F.min("month").alias("window_start"), F.count("*").alias("rows"),
+                                    F.count_if(F.col("sales_drop_risk") == 1).alias("positives"))
+    best = clf.best_thresholds(clf.threshold_sweep(rows, keys, "sales_drop_risk", "risk_probability"), keys)
+    change = F.col("threshold") - F.lag("threshold").over(Window.partitionBy("model_name").orderBy("window_end"))
+    return sizes.join(best.where(F.col("rule") == "f1"), keys).select(
+        *keys, "window_start", "rows", "positives", "threshold", "precision", "recall", "f1",
+        change.alias("threshold_change"))
+
+
+def rating_text_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scores whose predicted sentiment contradicts the stars of the review, for manual review."""
+    reviews = clean_review_table(spark, root).select("review_id", "name", "reviews_rating", "reviews_title", "reviews_text")
+    scores = raw_table(spark, root, "sentiment_scores").where(F.col("prediction").isin("negativo", "positivo"))
+    negative = F.col("prediction") == "negativo"
+    conflict = F.when(negative, F.col("reviews_rating").isin(4, 5)).otherwise(F.col("reviews_rating").isin(1, 2))
+    return scores.join(reviews, "review_id").where(conflict).select(
+        "score_id", "review_id", "model_name", "snapshot", "name", "reviews_rating", "prediction",
+        F.when(negative, F.col("prob_negativo")).otherwise(F.col("prob_positivo")).alias("probability"),
+        "reviews_title", "reviews_text")
+
+
 def threshold_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     """Current-snapshot metrics at 0.5 and at the threshold tuned by F1 on the
     model's reference snapshot."""

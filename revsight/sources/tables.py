@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revsight.sources.schemas import TABLE_SCHEMAS
 
@@ -33,29 +34,44 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a CSV export with a header row.
+# Fields that mean "no value", as data-frame tools write and read them.
+NULL_MARKS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+              "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+# Types tried in turn for a column without a declared type; text fits always.
+INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp")
 
-    Quotes are escaped by doubling and fields may hold line breaks, as in
-    spreadsheet exports; empty fields and ``NA`` / ``NaN`` tokens are nulls.
-    Column names are trimmed. A missing file is an error.
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Read a CSV export with a header row; a missing file is an error.
+
+    Inner quotes are doubled. A field that consists of a null mark is null,
+    whatever its column's type. Names lose their outer spaces. With ``schema``,
+    its columns are returned in its types, and a value that does not fit is an
+    error; without, each column gets the first type that fits all its values.
+
+    Set ``multi_line`` when quoted fields hold line breaks; each file is then
+    read by one task, so a large export should come as many files.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", True).option("mode", "FAILFAST"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    df = df.toDF(*[c.strip() for c in df.columns])
-    string_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.select(*[
-        F.when(F.col(c).isin("NA", "N/A", "NaN", "nan", "null", "NULL", ""), None).otherwise(F.col(c)).alias(c)
-        if c in string_cols else F.col(c) for c in df.columns])
+    reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+    table = reader.option("multiLine", multi_line).option("lineSep", "\n").csv(path)
+    table = table.toDF(*[name.strip() for name in table.columns])
+    table = table.select(*[F.when(~F.col(name).isin(*NULL_MARKS), F.col(name)).alias(name) for name in table.columns])
+    types = {f.name: f.dataType for f in schema.fields} if schema else inferred_types(table)
+    return table.select(*[F.col(name).cast(kind).alias(name) for name, kind in types.items()])
+
+
+def inferred_types(table: DataFrame) -> dict[str, str]:
+    """The first of ``INFERRED_TYPES`` that every value of a text column can be cast to, else string."""
+    fits = table.agg(*[F.every(F.col(name).isNull() | F.col(name).try_cast(kind).isNotNull()).alias(f"{i} {kind}")
+                       for i, name in enumerate(table.columns) for kind in INFERRED_TYPES],
+                     *[F.count(name).alias(f"{i} values") for i, name in enumerate(table.columns)]).first()
+    return {name: next((kind for kind in INFERRED_TYPES if fits[f"{i} values"] and fits[f"{i} {kind}"]), "string")
+            for i, name in enumerate(table.columns)}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as CSV with a header row and doubled-quote escaping."""
     (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").csv(path))
     return path

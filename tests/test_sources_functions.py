@@ -56,3 +56,12 @@ def test_small_column_helpers(spark):
     assert (flags[1]["is_negative"], flags[1]["is_positive"], flags[1]["is_not_recommended"]) == (0, 0, 0)
     filled = fill_categories(df, ["brand"], "missing").collect()
     assert [r["brand"] for r in filled] == ["missing", "x"]
+
+
+def test_csv_types_do_not_depend_on_missing_values(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="revsight-csv-"), "made-up.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write(' votes ,seen,text\n3,true,"two\nlines, ""quoted"" \\ "\nNA,NA,NA\n10,false,  \n')
+    back = read_csv(spark, path, multi_line=True)
+    assert dict(back.dtypes) == {"votes": "bigint", "seen": "boolean", "text": "string"}
+    assert [tuple(r) for r in back.collect()] == [(3, True, 'two\nlines, "quoted" \\ '), (None, None, None), (10, False, "  ")]

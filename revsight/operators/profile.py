@@ -98,7 +98,8 @@ def approx_column_profile(df: DataFrame, precision: int = 14) -> DataFrame:
     structs = [F.struct(F.lit(i).alias("i"), _value_text(f).alias("v")) for i, f in enumerate(fields)]
     per = df.select(F.inline(F.array(*structs))).groupBy("i").agg(
         F.count("*").alias("_rows"), F.count("v").alias("non_null"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("v", precision)).alias("_sketch"))
+        # A sketch passes over empty texts, so every value gets a first character.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "v"), precision)).alias("_sketch"))
     names = df.sparkSession.createDataFrame([(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
                                             "i int, column string, data_type string")
     none = F.lit(0).cast("bigint")

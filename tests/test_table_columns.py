@@ -57,3 +57,13 @@ def test_a_column_without_values_keeps_its_row(spark, sf0001):
     assert votes(drift.numeric_psi_job)["psi"] == 0
     ks = votes(drift.ks_test_job)
     assert (ks["n_reference"], ks["n_current"], ks["ks_statistic"], ks["p_value"]) == (0, 0, 0, 1)
+
+
+def test_sketched_profile_is_close_to_the_exact_one(spark, sf0001):
+    exact = {r["column"]: r for r in profiling.column_profile_job(spark, sf0001).collect()}
+    rows = profiling.approx_column_profile_job(spark, sf0001).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        full = exact[r["column"]]
+        assert (r["data_type"], r["non_null"], r["nulls"]) == (full["data_type"], full["non_null"], full["nulls"])
+        assert r["approx_distinct"] == pytest.approx(full["distinct"], rel=0.05)

@@ -1,8 +1,8 @@
 """Order MinHash fingerprints of texts, sensitive to edit distance.
 
 A text is the series of its word k-mers, each numbered by how often it has
-occurred before, so repeats count. Hashing deals the numbered k-mers into bins.
-A signature slot takes the k-mers of smallest hash from its own two bins and
+occurred before, so repeats count. Every signature slot hashes all numbered
+k-mers of the text with a seed of its own, takes the two of smallest hash and
 hashes them in the order in which they stand in the text. Two texts agree in a
 slot when they share both k-mers in the same order, which gets rarer with every
 edit, moves included.
@@ -22,6 +22,15 @@ KMER_WORDS = 3
 SLOTS = 64
 EMPTY_SLOT = "...."
 SLOT_CHARS = len(EMPTY_SLOT)
+# A candidate of a slot is one long: its hash, then its place in the text.
+HASH_BITS, PLACE_BITS = 40, 23
+# Hashes under a bound that about this many k-mers of a text stay under hold the two
+# smallest; fewer than two do so in one of 2e12 slots.
+CANDIDATES = 32
+# Bits of a hash that tell a slot's smallest candidate from the second.
+TAG_BITS = 16
+# Several id ranges to a partition even out what hashing deals to each.
+RANGES_PER_PARTITION = 4
 
 
 def kmer_hashes(text: Column, words: int) -> Column:
@@ -37,6 +46,24 @@ def kmer_hashes(text: Column, words: int) -> Column:
     return F.element_at(F.transform(F.array(hashed), runs), 1)
 
 
+def two_smallest(candidate: Column) -> tuple[list[Column], Column, Column]:
+    """Aggregates, and the smallest and second smallest ``candidate`` worked out from them.
+
+    For each bit of the tag, the smallest candidates with and without it are kept.
+    The larger of such a pair is never the smallest of all, and it is the second
+    where the bit tells the two apart. Candidates of one tag, as rare as equal
+    slots by chance, count as one. Unlike a sorted list, this needs only numbers.
+    """
+    bits = range(PLACE_BITS, PLACE_BITS + TAG_BITS)
+    kept = [F.min(F.when(F.shiftright(candidate, bit).bitwiseAND(F.lit(1)) == side, candidate)).alias(f"least_{bit}_{side}")
+            for bit in bits for side in (0, 1)]
+    pairs = [(F.col(f"least_{bit}_0"), F.col(f"least_{bit}_1")) for bit in bits]
+    # greatest() skips nulls, so a side without candidates has to void its pair.
+    seconds = [F.when(without.isNotNull() & having.isNotNull(), F.greatest(without, having)) for without, having in pairs]
+    smallest = F.least(*pairs[0])
+    return kept, smallest, F.coalesce(F.least(*seconds), smallest)
+
+
 def order_minhash(texts: DataFrame, keys: Sequence[str], kmer_words: int = KMER_WORDS, slots: int = SLOTS) -> DataFrame:
     """Fingerprint of each text: ``keys`` and ``fingerprint``, four characters per slot.
 
@@ -45,17 +72,27 @@ def order_minhash(texts: DataFrame, keys: Sequence[str], kmer_words: int = KMER_
     If ``texts`` is partitioned by some of ``keys``, k-mers stay where their text is.
     """
     keys = list(keys)
-    kmers = texts.select(*keys, F.posexplode(kmer_hashes(F.col("text"), kmer_words)).alias("position", "kmer"))
-    earlier = Window.partitionBy(*keys, "kmer").orderBy("position")
-    hashed = kmers.withColumn("hash", F.xxhash64("kmer", F.row_number().over(earlier)))
-    smallest = (hashed.groupBy(*keys, F.pmod("hash", F.lit(2 * slots)).alias("bin"))
-                .agg(F.min("hash").alias("least"), F.min_by("position", "hash").alias("position")))
-    in_order = (smallest.groupBy(*keys, F.shiftright("bin", 1).cast("int").alias("slot"))
-                .agg(F.min_by("least", "position").alias("first"), F.max_by("least", "position").alias("second")))
-    value = F.lower(F.lpad(F.hex(F.xxhash64("first", "second").bitwiseAND(F.lit(0xFFFF))), SLOT_CHARS, "0"))
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", value.alias("value"))))
+    kmers = (texts.select(*keys, kmer_hashes(F.col("text"), kmer_words).alias("kmers"))
+             .select(*keys, F.size("kmers").cast("long").alias("count"), F.posexplode("kmers").alias("position", "kmer"))
+             # Count and position share a long, which keeps the sorted rows small.
+             .select(*keys, "kmer", (F.shiftleft("count", 32) + F.col("position")).alias("at")))
+    earlier = Window.partitionBy(*keys, "kmer").orderBy("at")
+    count, position = F.shiftright("at", 32), F.col("at").bitwiseAND(F.lit((1 << 32) - 1))
+    numbered = kmers.select(*keys, F.xxhash64("kmer", F.row_number().over(earlier)).alias("numbered"),
+                            F.floor(F.lit(float(CANDIDATES << HASH_BITS)) / count).alias("bound"),
+                            F.floor(position * F.lit(float(1 << PLACE_BITS)) / count).alias("place"))
     every = F.sequence(F.lit(0), F.lit(slots - 1))
-    return (in_order.groupBy(*keys).agg(by_slot.alias("by_slot"))
+    hashed = (numbered.select("*", F.explode(every).alias("slot"))
+              .withColumn("hash", F.shiftrightunsigned(F.xxhash64("numbered", "slot"), 64 - HASH_BITS))
+              .where(F.col("hash") <= F.col("bound")))
+    kept, smallest, second = two_smallest(F.shiftleft("hash", PLACE_BITS) + F.col("place"))
+    chosen = hashed.groupBy(*keys, "slot").agg(*kept).select(*keys, "slot", smallest.alias("a"), second.alias("b"))
+    place_a, place_b = (F.col(name).bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) for name in "ab")
+    hash_a, hash_b = (F.shiftright(name, PLACE_BITS) for name in "ab")
+    in_order = F.when(place_a <= place_b, F.xxhash64(hash_a, hash_b)).otherwise(F.xxhash64(hash_b, hash_a))
+    value = F.lower(F.lpad(F.hex(in_order.bitwiseAND(F.lit(0xFFFF))), SLOT_CHARS, "0"))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", value.alias("value"))))
+    return (chosen.groupBy(*keys).agg(by_slot.alias("by_slot"))
             .select(*keys, F.array_join(F.transform(every, lambda s: F.coalesce(F.col("by_slot")[s], F.lit(EMPTY_SLOT))), "")
                     .alias("fingerprint")))
 
@@ -84,7 +121,10 @@ def in_id_ranges(documents: DataFrame, ranges: int) -> DataFrame:
     inner = sorted({cut for cut in cuts or [] if cut > -float("inf")}) or [0.0]
     placed = Bucketizer(splits=[-float("inf"), *inner, float("inf")], inputCol="place", outputCol="range").transform(rows)
     order = Window.partitionBy("range").orderBy("doc_id", F.xxhash64("text"))
-    return (placed.select(F.col("range").cast("int").alias("range"), "doc_id", "text")
+    # K-mers take far more memory than their texts, so tasks are kept small: a given number of partitions is
+    # not merged by size. A range that is never null spares joins a filter, and all of them read one shuffle.
+    return (placed.select(F.coalesce(F.col("range").cast("int"), F.lit(0)).alias("range"), "doc_id", "text")
+            .repartition(-(-ranges // RANGES_PER_PARTITION), "range")
             .withColumn("row", F.row_number().over(order)))
 
 
@@ -124,7 +164,7 @@ def fingerprint_with_edits(documents: DataFrame, kmer_words: int = KMER_WORDS, s
 
     Texts are shuffled once, by id range; k-mers stay in the range of their text.
     """
-    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * RANGES_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = ["range", "row"]
     rows = edited_by_next(in_id_ranges(documents, ranges))
     versions = rows.select(*key, F.posexplode(F.array("text", "edited")).alias("version", "text"))

@@ -1,9 +1,10 @@
 import hashlib
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from revsight.llm.order_minhash import fingerprint_with_edits, order_minhash
+from revsight.llm.order_minhash import fingerprint_with_edits, likeness, order_minhash, two_smallest
 
 
 def test_edits_follow_the_next_document(make_documents, odd_rows):
@@ -52,3 +53,32 @@ def test_empty_single_and_repeated_rows(make_documents):
     repeated = fingerprint_with_edits(make_documents([(1, "a b c d", "a")] * 2 + [(1, "x y", "a"), (None, "z", "a")]))
     assert repeated.count() == 4
     assert repeated.where(F.col("n_chars") == 7).select("fingerprint").distinct().count() == 1
+
+
+def test_moved_halves_count_in_short_texts(spark):
+    texts = []
+    for words in (30, 50, 100):
+        for copy in range(20):
+            text = [f"w{copy}x{i}" for i in range(words)]
+            texts += [(words, copy, "base", " ".join(text)),
+                      (words, copy, "moved", " ".join(text[words // 2:] + text[:words // 2]))]
+    df = spark.createDataFrame(texts, "words int, copy int, name string, text string")
+    prints = order_minhash(df, ["words", "copy", "name"]).groupBy("words", "copy").pivot("name", ["base", "moved"]).agg(
+        F.first("fingerprint"))
+    shares = prints.groupBy("words").agg(F.avg(likeness(F.col("base"), F.col("moved"))).alias("alike"))
+    alike = {r["words"]: r["alike"] for r in shares.collect()}
+    for words, share in alike.items():
+        # The texts have as many k-mers between them as words. A slot agrees if its two
+        # smallest are in one half; the two k-mers across each join are in one text only.
+        half = words // 2 - 2
+        expected = 2 * half * (half - 1) / (words * (words - 1))
+        assert abs(share - expected) < 0.06, alike
+
+
+def test_slots_hold_the_two_smallest_of_all_kmers(spark):
+    values = [random.Random(7).getrandbits(63) for _ in range(2000)]
+    df = spark.createDataFrame([(i % 50, v) for i, v in enumerate(values)] + [(50, 9)], "slot int, v long")
+    kept, smallest, second = two_smallest(F.col("v"))
+    for row in df.groupBy("slot").agg(*kept).select("slot", smallest.alias("a"), second.alias("b")).collect():
+        expected = sorted(values[row["slot"]::50])[:2] if row["slot"] < 50 else [9, 9]
+        assert [row["a"], row["b"]] == expected

@@ -1,7 +1,14 @@
 """Monitoring suite and model-selection helpers."""
 
+import inspect
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
+from revsight.plans import selection
 from revsight.plans.monitoring import monitoring_suite
 from revsight.plans.selection import SEARCH_GRID, SEARCH_SPACE, draw_candidates, grid_candidates
+from revsight.plans.training import split_table
 
 
 def test_monitoring_suite_sections(spark):
@@ -36,3 +43,29 @@ def test_grid_candidates_cover_the_grid():
     assert len(cands) == len(SEARCH_GRID["C"]) * len(SEARCH_GRID["penalty"])
     assert {(c["C"], c["penalty"]) for c in cands} == {(a, b) for a in SEARCH_GRID["C"] for b in SEARCH_GRID["penalty"]}
     assert all(c["class_weight"] == "balanced" for c in cands)
+
+
+def test_searches_default_to_the_broad_search():
+    defaults = {name: p.default for name, p in inspect.signature(selection.random_search_job).parameters.items()}
+    assert (defaults["n_iter"], defaults["k"], selection.SEARCH_ITERATIONS) == (50, 5, 3000)
+    assert inspect.signature(selection.grid_search_job).parameters["k"].default == 5
+
+
+def test_search_saves_the_refitted_winner(spark, sf0001):
+    base = {"variance_threshold": 0.01, "pca_share": 0.8, "penalty": "l2", "class_weight": "balanced"}
+    candidates = [{**base, "C": 1e-6}, {**base, "C": 1.0}]
+    rows = selection.search_candidates(spark, sf0001, candidates, k=2).collect()
+    best = max(rows, key=lambda r: (r["mean_f1"], -r["candidate"]))
+    assert [r["candidate"] for r in rows if r["selected"]] == [best["candidate"]]
+    assert [r["candidate"] for r in rows if r["model_path"]] == [best["candidate"]]
+    fitted = PipelineModel.load(best["model_path"]).stages[-1]
+    train = split_table(spark, sf0001).where("split = 'train'").where(F.col("sales_drop_risk").isNotNull()).count()
+    assert abs(fitted.getRegParam() * candidates[best["candidate"]]["C"] * train - 1) < 1e-9
+    assert fitted.getMaxIter() == 3000
+
+
+def test_elimination_starts_from_the_filtered_features(spark, sf0001):
+    train = split_table(spark, sf0001).where("split = 'train'").drop("split")
+    rows, names = selection.filtered_features(train)
+    assert len(names) == len(set(names)) == len(rows.first()["v"])
+    assert any(name.startswith("brand=") for name in names) and any("=" not in name for name in names)

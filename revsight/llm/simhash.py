@@ -17,7 +17,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsight.llm.components import connected_components
@@ -44,15 +44,15 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and the SimHash of each whole text as a signed long."""
+def fingerprints(documents: DataFrame, shingle_words: int, *others: Column) -> DataFrame:
+    """doc_id, the SimHash of each whole text as a signed long, and ``others``."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            simhash(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("fingerprint"))
+                            simhash(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("fingerprint"), *others)
 
 
 def close_pairs(values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -139,6 +139,14 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
         lambda batches: posting_links(batches, keys, max_bits), "node long, other long")
 
 
+def fingerprint_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint with its first_id, the smallest doc_id, and its component, a fingerprint."""
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    components = connected_components(close_fingerprints(distinct, max_bits))
+    return (distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked at ``max_bits`` or fewer differing bits.
 
@@ -154,17 +162,33 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     """
     # The only pass over texts; everything after it works on fingerprints.
     marked = materialize(fingerprints(documents, shingle_words))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(close_fingerprints(distinct, max_bits))
-    members = (distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
+    members = fingerprint_groups(marked, max_bits)
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (marked.join(members.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents that have the smallest id of their group, all columns kept."""
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """One document of each group, all columns kept: the one of smallest id, null ids last.
+
+    Rows that share an id are told apart by a hash of all their columns; of
+    equal rows one stays.
+    """
+    row_hash = F.xxhash64(*[documents[c] for c in documents.columns])
+    marked = materialize(fingerprints(documents, shingle_words, row_hash.alias("row_hash")))
+    rows = marked.groupBy("fingerprint", "doc_id", "row_hash").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash", "copies")).alias("first")
+    chosen = materialize(rows.join(fingerprint_groups(marked, max_bits).select("fingerprint", "component"), "fingerprint")
+                         .groupBy("component").agg(first)
+                         .select(F.col("first.doc_id").alias("_id"), F.col("first.row_hash").alias("_hash"),
+                                 F.col("first.copies").alias("_copies")))
+    hashed = documents.withColumn("_row_hash", row_hash)
+
+    def kept(keys: DataFrame) -> DataFrame:
+        same = (F.col("_row_hash") == F.col("_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
+        return hashed.join(keys, same, "left_semi")
+
+    # Only rows that have equals are grouped; the other texts are not shuffled for it.
+    once = kept(chosen.where("_copies = 1"))
+    repeated = kept(chosen.where("_copies > 1")).dropDuplicates(["doc_id", "_row_hash"])
+    return once.union(repeated).select(*documents.columns)

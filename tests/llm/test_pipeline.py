@@ -16,8 +16,8 @@ def test_stages_take_effect_in_turn(spark, sf0001):
     assert low.join(kept, "doc_id").count() <= 0.2 * low.count()
 
 
-def test_documents_keep_their_columns(spark, odd_documents, sf0001):
-    docs = odd_documents.where(F.col("doc_id").isNotNull())
+def test_documents_keep_their_columns(spark, odd_documents, make_documents, sf0001):
+    docs = odd_documents.union(make_documents([(None, "a text that has no id", "a")]))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf0001).checkpoint()
         assert docs.dtypes == odd_documents.dtypes

@@ -91,3 +91,13 @@ def test_one_document_of_each_group_stays(odd_documents, make_documents):
     groups = simhash.near_duplicate_groups(odd_documents)
     assert kept.select("doc_id").distinct().count() == groups.select("component_id").distinct().count()
     assert simhash.near_duplicate_groups(make_documents([])).count() == 0
+
+
+def test_rows_without_or_with_shared_ids(make_documents):
+    texts = [" ".join(f"w{at}x{i}" for i in range(80)) for at in range(6)]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (None, texts[1], "b"),  # no ids; a copy from another source
+            (1, texts[2], "a"), (1, texts[2], "a"), (1, texts[3], "a"),           # one id for equal rows and another text
+            (None, texts[4], "a"), (7, texts[4], "a"), (8, texts[5], "a")]
+    kept = simhash.one_per_group(make_documents(rows)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    assert {r["text"]: r["doc_id"] for r in kept}[texts[4]] == 7

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsight.llm import (line_dedup, mixing, order_minhash, packing, quality, secret_scan, sharding, simhash,
-                          substring_dedup, topk)
+from revsight.llm import (centroids, license_scan, line_dedup, mixing, order_minhash, packing, periodic_runs, quality,
+                          secret_scan, sharding, simhash, substring_dedup, topk)
 from revsight.session import work_path
 from revsight.sources.tables import read_table
 
@@ -100,3 +100,36 @@ def sharding_job(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.balanced_shards(sharding.byte_sizes(read_table(spark, root, "documents")), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The periodic runs of every document: how many, the strongest, and digests of all runs and of the collapsed text."""
+    strongest = F.col("strongest")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic_runs.periodic_runs(documents).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), strongest["start"].alias("start"),
+        strongest["length"].alias("length"), strongest["period"].alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen exact k-means clusters of the embeddings."""
+    found = centroids.cluster_vectors(read_table(spark, root, "embeddings"), clusters=16, rounds=3, width=64, scale=64)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+# The notices whose places are counted and listed on their own.
+COMMON_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def license_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices and labels of every document, and how freely it may be used."""
+    scanned = license_scan.scan_licences(read_table(spark, root, "documents"))
+    common = scanned.withColumn("common", F.filter("notices", lambda n: n["phrase"].isin(*COMMON_NOTICES)))
+    return common.select(
+        "doc_id", "n_words", F.size("common").cast("long").alias("n_base"),
+        F.array_min("common.word").alias("first_word"), F.array_max("common.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("common.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), F.col("permission").alias("score"))

@@ -8,9 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revsight.models.stages import (BalancedLogisticRegression, DateParts, DropSuffixColumns,
-                                    FeatureAssembler, HelpfulnessPressure, HybridImputer,
-                                    PopulationVarianceSelector, RobustVectorScaler, VariancePCA)
+from revsight.models.components import SparseVariancePCA
+from revsight.models.encoding import ScaledFeatures
+from revsight.models.stages import (BalancedLogisticRegression, DateParts, DropSuffixColumns, HelpfulnessPressure,
+                                    HybridImputer)
 from revsight.operators import classification as clf
 
 LABEL = "sales_drop_risk"
@@ -18,20 +19,23 @@ KEY = ["name", "year_month"]
 CATEGORICAL = ("name", "brand", "primary_categories")
 
 
-def preprocessing_stages(label: str = LABEL, variance_threshold: float = 0.01, pca_share: float = 0.95):
-    """Column steps, encoding, robust scaling, variance filter and PCA."""
+def feature_stages(label: str = LABEL, variance_threshold: float = 0.01):
+    """Column steps, then scaled numbers and category indicators without those that hardly vary."""
     return [
         DropSuffixColumns("_y"),
         DateParts(exclude=[label]),
         HybridImputer(exclude=[label]),
         HelpfulnessPressure(),
-        FeatureAssembler(categoricalCols=CATEGORICAL, labelCol=label, outputCol="features"),
-        RobustVectorScaler(inputCol="features", outputCol="scaled"),
-        PopulationVarianceSelector(inputCol="scaled", outputCol="selected", threshold=variance_threshold),
-        VariancePCA(inputCol="selected", outputCol="components", varianceShare=pca_share),
+        ScaledFeatures(categoricalCols=CATEGORICAL, labelCol=label, outputCol="selected", threshold=variance_threshold),
     ]
 
 
+def preprocessing_stages(label: str = LABEL, variance_threshold: float = 0.01, pca_share: float = 0.95):
+    """The features and their principal components."""
+    return [*feature_stages(label, variance_threshold),
+            SparseVariancePCA(inputCol="selected", outputCol="components", varianceShare=pca_share)]
+
+
 def risk_pipeline(C: float = 1.0, penalty: str = "l2", class_weight: str = "balanced",
                   variance_threshold: float = 0.01, pca_share: float = 0.95, max_iter: int = 3000,
                   label: str = LABEL) -> Pipeline:

@@ -11,13 +11,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (PCA, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler,
-                                VectorSlicer)
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -235,177 +231,6 @@ class HelpfulnessPressureModel(Model, _Persist):
         return df.withColumns({"helpfulness_pressure": p, "high_helpfulness_pressure": high})
 
 
-class FillForModel(Transformer, _Persist):
-    """Numbers as doubles with null (or an absent column) as 0; categories as
-    strings with null as 'missing'."""
-
-    numericCols = _param("numericCols", "numeric inputs", TypeConverters.toListString)
-    categoricalCols = _param("categoricalCols", "categorical inputs", TypeConverters.toListString)
-
-    def __init__(self, numericCols=(), categoricalCols=()):
-        super().__init__()
-        self._setDefault(numericCols=[], categoricalCols=[])
-        self._set(numericCols=list(numericCols), categoricalCols=list(categoricalCols))
-
-    def _transform(self, df):
-        exprs = {}
-        for c in self.getOrDefault(self.numericCols):
-            v = F.col(c).cast("double") if c in df.columns else F.lit(None).cast("double")
-            exprs[f"{c}__num"] = F.coalesce(v, F.lit(0.0))
-        for c in self.getOrDefault(self.categoricalCols):
-            v = F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")
-            exprs[f"{c}__cat"] = F.coalesce(v, F.lit("missing"))
-        return df.withColumns(exprs)
-
-
-class FeatureAssembler(Estimator, _Persist):
-    """Numeric columns first, then one indicator per training category (sorted),
-    unseen categories encoding to all zeros, into one vector column."""
-
-    categoricalCols = _param("categoricalCols", "categorical inputs", TypeConverters.toListString)
-    labelCol = _param("labelCol", "label column, left out")
-    outputCol = _param("outputCol", "vector column")
-
-    def __init__(self, categoricalCols=("name", "brand", "primary_categories"), labelCol="sales_drop_risk",
-                 outputCol="features"):
-        super().__init__()
-        self._setDefault(categoricalCols=["name", "brand", "primary_categories"], labelCol="sales_drop_risk",
-                         outputCol="features")
-        self._set(categoricalCols=list(categoricalCols), labelCol=labelCol, outputCol=outputCol)
-
-    def _fit(self, df):
-        cats = [c for c in self.getOrDefault(self.categoricalCols) if c in df.columns]
-        label = self.getOrDefault(self.labelCol)
-        nums = _numeric_cols(df, exclude=set(cats) | {label})
-        fill = FillForModel(numericCols=nums, categoricalCols=cats)
-        filled = fill.transform(df)
-        stages = [fill]
-        inputs = [f"{c}__num" for c in nums]
-        if cats:
-            indexer = StringIndexer(inputCols=[f"{c}__cat" for c in cats], outputCols=[f"{c}__idx" for c in cats],
-                                    stringOrderType="alphabetAsc", handleInvalid="keep").fit(filled)
-            indexed = indexer.transform(filled)
-            encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__ohe" for c in cats],
-                                    dropLast=True, handleInvalid="keep").fit(indexed)
-            stages += [indexer, encoder]
-            inputs += [f"{c}__ohe" for c in cats]
-        stages.append(VectorAssembler(inputCols=inputs, outputCol=self.getOrDefault(self.outputCol)))
-        return PipelineModel(stages)
-
-
-# ------------------------------------------------------------------ vectors
-
-class RobustVectorScaler(Estimator, _Persist):
-    """(x - median) / IQR per vector slot with exact interpolated training
-    quantiles; a zero IQR divides by 1."""
-
-    inputCol = _param("inputCol", "input vector column")
-    outputCol = _param("outputCol", "output vector column")
-
-    def __init__(self, inputCol="features", outputCol="scaled"):
-        super().__init__()
-        self._setDefault(inputCol="features", outputCol="scaled")
-        self._set(inputCol=inputCol, outputCol=outputCol)
-
-    def _fit(self, df):
-        col = self.getOrDefault(self.inputCol)
-        long = df.select(F.posexplode(vector_to_array(F.col(col))).alias("column", "x"))
-        stats = {r["column"]: r for r in
-                 exact_quantiles(long, ["column"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}).collect()}
-        size = _vector_size(df, col) if stats else 0
-        med, scale = [], []
-        for i in range(size):
-            r = stats.get(i)
-            m = float(r["median"]) if r else 0.0
-            iqr = float(r["q3"] - r["q1"]) if r else 0.0
-            med.append(m)
-            scale.append(iqr if iqr != 0 else 1.0)
-        return RobustVectorScalerModel(inputCol=col, outputCol=self.getOrDefault(self.outputCol),
-                                       medians=med, scales=scale)
-
-
-class RobustVectorScalerModel(Model, _Persist):
-    inputCol = _param("inputCol", "input vector column")
-    outputCol = _param("outputCol", "output vector column")
-    medians = _param("medians", "training medians", TypeConverters.toListFloat)
-    scales = _param("scales", "training IQRs (0 replaced by 1)", TypeConverters.toListFloat)
-
-    def __init__(self, inputCol="features", outputCol="scaled", medians=(), scales=()):
-        super().__init__()
-        self._setDefault(inputCol="features", outputCol="scaled", medians=[], scales=[])
-        self._set(inputCol=inputCol, outputCol=outputCol, medians=list(medians), scales=list(scales))
-
-    def _transform(self, df):
-        med = F.array(*[F.lit(float(v)) for v in self.getOrDefault(self.medians)])
-        sc = F.array(*[F.lit(float(v)) for v in self.getOrDefault(self.scales)])
-        arr = vector_to_array(F.col(self.getOrDefault(self.inputCol)))
-        scaled = F.transform(arr, lambda x, i: (x - F.element_at(med, i + 1)) / F.element_at(sc, i + 1))
-        return df.withColumn(self.getOrDefault(self.outputCol), array_to_vector(scaled))
-
-
-class PopulationVarianceSelector(Estimator, _Persist):
-    """Keeps vector slots whose training population variance is above a threshold."""
-
-    inputCol = _param("inputCol", "input vector column")
-    outputCol = _param("outputCol", "output vector column")
-    threshold = _param("threshold", "variance threshold", TypeConverters.toFloat)
-
-    def __init__(self, inputCol="scaled", outputCol="selected", threshold=0.01):
-        super().__init__()
-        self._setDefault(inputCol="scaled", outputCol="selected", threshold=0.01)
-        self._set(inputCol=inputCol, outputCol=outputCol, threshold=threshold)
-
-    def _fit(self, df):
-        col = self.getOrDefault(self.inputCol)
-        row = df.select(Summarizer.metrics("variance", "count").summary(F.col(col)).alias("s")).first()["s"]
-        n = row["count"]
-        var = row["variance"].toArray() if n else []
-        pop = [v * (n - 1) / n for v in var] if n else []
-        keep = [i for i, v in enumerate(pop) if v > self.getOrDefault(self.threshold)]
-        return VectorSlicer(inputCol=col, outputCol=self.getOrDefault(self.outputCol), indices=keep)
-
-
-class VariancePCA(Estimator, _Persist):
-    """Centred PCA keeping the fewest leading components whose explained
-    variance reaches a share."""
-
-    inputCol = _param("inputCol", "input vector column")
-    outputCol = _param("outputCol", "output vector column")
-    varianceShare = _param("varianceShare", "share of variance to keep", TypeConverters.toFloat)
-
-    def __init__(self, inputCol="selected", outputCol="components", varianceShare=0.95):
-        super().__init__()
-        self._setDefault(inputCol="selected", outputCol="components", varianceShare=0.95)
-        self._set(inputCol=inputCol, outputCol=outputCol, varianceShare=varianceShare)
-
-    def _fit(self, df):
-        col, out = self.getOrDefault(self.inputCol), self.getOrDefault(self.outputCol)
-        centre = StandardScaler(inputCol=col, outputCol="__centred", withMean=True, withStd=False).fit(df)
-        centred = centre.transform(df)
-        d = _vector_size(centred, "__centred")
-        full = PCA(k=d, inputCol="__centred", outputCol="__all_components").fit(centred)
-        ratios = list(full.explainedVariance.toArray())
-        total, k = 0.0, d
-        for i, r in enumerate(ratios):
-            total += r
-            if round(total, 9) >= self.getOrDefault(self.varianceShare):
-                k = i + 1
-                break
-        # Components come ordered by explained variance: the first k of the
-        # full fit are the k-component PCA.
-        keep = VectorSlicer(inputCol="__all_components", outputCol=out, indices=list(range(k)))
-        return PipelineModel([centre, full, keep])
-
-
-def _vector_size(df: DataFrame, col: str) -> int:
-    """Vector length from ML attribute metadata, else from the first row."""
-    meta = df.schema[col].metadata.get("ml_attr", {})
-    if "num_attrs" in meta:
-        return int(meta["num_attrs"])
-    row = df.select(col).first()
-    return len(row[0]) if row else 0
-
-
 class BalancedLogisticRegression(Estimator, _Persist):
     """Logistic regression minimising sum(log-loss * weight) + penalty / C.
 

@@ -27,6 +27,8 @@ _BUCKET = "_bucket"
 
 # Buckets that the distinct values of each group are dealt into.
 VALUE_BUCKETS = 128
+# A sketched quantile's rank is off by at most one part in so many.
+SKETCH_ACCURACY = 10_000
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -123,19 +125,34 @@ def quantile_aggregates(value: str, cum: str, total: str, quantiles: dict[str, f
     return aggs, finals
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    quantiles: dict[str, float], buckets: int = VALUE_BUCKETS) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Returns one row per key group: the keys, ``n`` (non-null values) and one
     double column per requested quantile name. Nulls are ignored; a group
     without values gets no row.
+
+    A sketch first brackets every quantile. Clipping the values to a bracket
+    leaves its quantile as it is, but only a few ten-thousandths of the rows
+    still differ, so that the exact step merges short tables of counts.
     """
     keys = list(keys)
-    cdf = value_counts_cdf(df, keys, value, buckets=buckets)
-    aggs, finals = quantile_aggregates(value, "cum_n", "total_n", quantiles)
-    grouped = cdf.groupBy(*keys).agg(F.max("total_n").alias("n"), *aggs)
-    return grouped.select(*keys, "n", *finals)
+    x = F.col("_x")
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
+    margin = 2 / SKETCH_ACCURACY
+    shares = [share for q in quantiles.values() for share in (max(q - margin, 0.0), min(q + margin, 1.0))]
+    brackets = F.broadcast(values.groupBy(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)]).agg(
+        F.percentile_approx("_x", F.array(*[F.lit(s) for s in shares]), F.lit(SKETCH_ACCURACY)).alias("_cuts"),
+        F.count("*").alias("_rows")))
+
+    def clipped(i: int) -> Column:
+        # Groups of few rows keep all values: there the sketch may be off by as much as a bracket, a single row.
+        inside = F.greatest(F.col("_cuts")[2 * i], F.least(F.col("_cuts")[2 * i + 1], x))
+        return F.when(F.col("_rows") <= 2 * SKETCH_ACCURACY, x).otherwise(inside)
+
+    return values.join(brackets, _same_keys(values, brackets, keys)).groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        *[F.percentile(clipped(i), F.lit(float(q))).alias(name) for i, (name, q) in enumerate(quantiles.items())])
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

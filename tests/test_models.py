@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from revsight.models import risk
-from revsight.models.stages import HelpfulnessPressure, HybridImputer, RobustVectorScaler
+from revsight.models.encoding import ScaledFeatures, feature_names
+from revsight.models.stages import HelpfulnessPressure, HybridImputer
 
 
 def _panel(spark, n=240, seed=5):
@@ -47,17 +47,16 @@ def test_imputer_learns_on_training_rows_only(spark):
     assert "brand" in fills and "monthly_reviews" not in fills
 
 
-def test_robust_scaler_zero_iqr_divides_by_one(spark):
+def test_features_scale_by_quartiles_and_drop_what_hardly_varies(spark):
     a = [1.0, 2.0, 3.0, 10.0, 11.0]
-    df = spark.createDataFrame(list(zip(a, [0.0, 0.0, 0.0, 0.0, 1.0])), "a double, b double")
-    vec = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
-    model = RobustVectorScaler(inputCol="features", outputCol="scaled").fit(vec)
-    assert model.getOrDefault(model.scales)[1] == 1.0
-    out = sorted((r["scaled"].toArray() for r in model.transform(vec).collect()), key=lambda v: v[0])
-    assert out[4][1] == 1.0
-    med = np.median(a)
-    q1, q3 = np.quantile(a, [0.25, 0.75])
-    assert out[0][0] == pytest.approx((1 - med) / (q3 - q1))
+    b = [0.0, 0.0, 0.0, 0.0, 1.0]  # a zero IQR divides by one
+    df = spark.createDataFrame(list(zip(a, b, [7.0] * 5, "xxxyy")), "a double, b double, c double, brand string")
+    fitted = ScaledFeatures().fit(df)
+    assert feature_names(fitted) == ["a", "b", "brand=x", "brand=y"]
+    out = sorted((r["selected"].toArray() for r in fitted.transform(df).collect()), key=lambda v: v[0])
+    q1, median, q3 = np.quantile(a, [0.25, 0.5, 0.75])
+    assert out[0] == pytest.approx([(1 - median) / (q3 - q1), 0.0, 1.0, 0.0])
+    assert out[4] == pytest.approx([(11 - median) / (q3 - q1), 1.0, 0.0, 1.0])
 
 
 def test_pressure_flag_uses_training_quantile(spark):

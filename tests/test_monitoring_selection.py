@@ -66,6 +66,6 @@ def test_search_saves_the_refitted_winner(spark, sf0001):
 
 def test_elimination_starts_from_the_filtered_features(spark, sf0001):
     train = split_table(spark, sf0001).where("split = 'train'").drop("split")
-    rows, names = selection.filtered_features(train)
+    rows, names, _ = selection.filtered_features(train)
     assert len(names) == len(set(names)) == len(rows.first()["v"])
     assert any(name.startswith("brand=") for name in names) and any("=" not in name for name in names)

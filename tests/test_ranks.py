@@ -21,7 +21,7 @@ def values(spark):
 
 def test_exact_quantiles_match_numpy(values):
     qs = {"q0": 0.0, "q10": 0.1, "q25": 0.25, "q50": 0.5, "q95": 0.95, "q100": 1.0}
-    got = {r["g"]: r for r in exact_quantiles(values, ["g"], "x", qs, buckets=4).collect()}
+    got = {r["g"]: r for r in exact_quantiles(values, ["g"], "x", qs).collect()}
     data = values.collect()
     for g in ("a", "b", None):
         xs = np.array([r["x"] for r in data if r["g"] == g and r["x"] is not None])

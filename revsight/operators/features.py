@@ -13,6 +13,9 @@ months (calendar gaps are not filled).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -197,17 +200,27 @@ def add_risk_signals(monthly: DataFrame, keep=()) -> DataFrame:
     return df.select(*PANEL_COLUMNS, *keep)
 
 
+def _signals() -> dict[str, F.Column]:
+    """The terms of the sales-drop rule; a term on a null value is null."""
+    return {"rating_fell": round9(F.col("rating_change")) <= RATING_DROP,
+            "negative_rate_rose": round9(F.col("negative_rate_change")) >= NEGATIVE_RATE_RISE,
+            "negative_rate_high": round9(F.col("rolling_3m_negative_rate")) >= ROLLING_NEGATIVE_RATE,
+            "rating_low": round9(F.col("monthly_avg_rating")) < LOW_RATING}
+
+
 def _warning() -> F.Column:
     """The sales-drop rule on one row; a null term is false."""
-    return (F.coalesce(round9(F.col("rating_change")) <= RATING_DROP, F.lit(False))
-            | F.coalesce(round9(F.col("negative_rate_change")) >= NEGATIVE_RATE_RISE, F.lit(False))
-            | F.coalesce(round9(F.col("rolling_3m_negative_rate")) >= ROLLING_NEGATIVE_RATE, F.lit(False))
-            | F.coalesce(round9(F.col("monthly_avg_rating")) < LOW_RATING, F.lit(False)))
+    return reduce(or_, [F.coalesce(signal, F.lit(False)) for signal in _signals().values()])
 
 
-def current_month_risk(panel: DataFrame) -> DataFrame:
-    """The earlier same-month form of the label: the rule on the row itself."""
-    return panel.withColumn("sales_drop_risk_current", _warning().cast("int"))
+def next_month_risk(panel: DataFrame) -> DataFrame:
+    """The sales-drop rule on each product's latest month, which tells the label of its next one, signal by signal."""
+    latest = panel.withColumn("_n", F.row_number().over(Window.partitionBy("name").orderBy(F.desc("year_month"))))
+    signals = {name: F.coalesce(signal, F.lit(False)) for name, signal in _signals().items()}
+    return latest.where("_n = 1").select(
+        "name", F.col("year_month").alias("last_month"), "monthly_avg_rating", "rating_change", "negative_rate_change",
+        "rolling_3m_negative_rate", *[signal.alias(name) for name, signal in signals.items()],
+        _warning().cast("int").alias("at_risk"))
 
 
 def monthly_risk_panel(clean: DataFrame) -> DataFrame:

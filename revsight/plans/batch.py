@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsight.operators.features import product_month_partials
+from revsight.operators.risk_changes import batch_risk_changes
 from revsight.operators.sampling import over_sample, under_sample
 from revsight.plans.common import clean_review_table
 from revsight.session import work_path
 from revsight.sources.tables import write_parquet
 from revsight.sources.upsert import merge_review_batch
+from revsight.streaming.alerts import run_negative_review_alerts
 from revsight.streaming.monthly_panel import run_monthly_panel_stream
 
 
@@ -30,6 +33,26 @@ def stream_monthly_panel_job(spark: SparkSession, root: str, state: str | None =
     return run_monthly_panel_stream(spark, source, base + "/checkpoint", base + "/panel")
 
 
+def batch_risk_impact_job(spark: SparkSession, root: str, months: str | None = None) -> DataFrame:
+    """Product-months whose reviews, mean rating or risk label change when the batch is merged.
+
+    ``months`` is the stored table of the store's product-month aggregates; it is written first when not given.
+    """
+    store = clean_review_table(spark, root, "product_reviews")
+    batch = clean_review_table(spark, root, "new_reviews")
+    partials = (spark.read.parquet(months) if months
+                else write_parquet(product_month_partials(store), work_path(spark, "product_months")))
+    return batch_risk_changes(partials, store, batch, merge_review_batch(store, batch))
+
+
+def negative_review_alerts_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Alerts for the negative reviews of all batch files, read as a stream; ``state`` continues an earlier run."""
+    base = state or work_path(spark, "negative_review_alerts")
+    store = clean_review_table(spark, root, "product_reviews")
+    return run_negative_review_alerts(spark, f"{root.rstrip('/')}/new_reviews*.parquet", store, base + "/checkpoint",
+                                      base + "/alerts")
+
+
 def class_resampling_job(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Positive vs not-positive reviews balanced by over- and by under-sampling."""
     clean = clean_review_table(spark, root).where(F.col("reviews_rating").isNotNull())

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.operators import drift
+from revsight.operators.drift_history import PERIOD, column_profile, drift_by_period, with_drift_start
 from revsight.operators.stats import every_column
 from revsight.plans.common import raw_table
-from revsight.session import work_path
-from revsight.sources.tables import write_parquet
+from revsight.session import materialize, work_path
+from revsight.sources.tables import path_exists, write_parquet
 
 TEXT_COLUMNS = ("reviews_text",)
 DISTRIBUTION_COLUMNS = ("brand", "manufacturer", "primary_categories", "reviews_do_recommend", "reviews_rating")
@@ -99,6 +100,30 @@ def schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
                                  "column string, change string, reference_type string, current_type string")
 
 
+HISTORY_NUMERIC = ("reviews_rating", "reviews_num_helpful", "reviews_text_char_count", "reviews_text_word_count")
+HISTORY_CATEGORICAL = ("name", "brand", "primary_categories", "reviews_do_recommend")
+
+
+def drift_history_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Drift of each month of arriving reviews against the export's stored profile, and since when it lasts.
+
+    ``folder`` keeps the profile and the history from call to call: the export is
+    read only when there is no profile yet, and months in the history stay as they are.
+    """
+    folder = folder or work_path(spark, "drift_history")
+    if not path_exists(spark, f"{folder}/profile"):
+        export = drift.add_text_monitor_features(raw_table(spark, root, "product_reviews"), TEXT_COLUMNS)
+        write_parquet(column_profile(export, HISTORY_NUMERIC, HISTORY_CATEGORICAL), f"{folder}/profile")
+    arrived = drift.add_text_monitor_features(raw_table(spark, root, "new_reviews"), TEXT_COLUMNS) \
+        .withColumn(PERIOD, F.date_format("ingested_at", "yyyy-MM"))
+    if path_exists(spark, f"{folder}/history"):
+        arrived = arrived.join(spark.read.parquet(f"{folder}/history").select(PERIOD).distinct(), PERIOD, "left_anti")
+    current = column_profile(arrived, HISTORY_NUMERIC, HISTORY_CATEGORICAL, [PERIOD])
+    found = drift_by_period(spark.read.parquet(f"{folder}/profile"), materialize(current), HISTORY_NUMERIC, HISTORY_CATEGORICAL)
+    history = write_parquet(found, f"{folder}/history", mode="append")
+    return with_drift_start(history)
+
+
 def prediction_drift_job(spark: SparkSession, root: str) -> DataFrame:
     """Drift of each risk model's probability (numeric) and predicted label
     (categorical) from its reference scoring snapshot to its current one."""

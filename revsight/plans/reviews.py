@@ -42,6 +42,11 @@ def monthly_risk_panel_job(spark: SparkSession, root: str) -> DataFrame:
     return features.monthly_risk_panel(clean_review_table(spark, root))
 
 
+def next_month_risk_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a sales drop threatens each product in its next month, and which signals say so."""
+    return features.next_month_risk(features.monthly_risk_panel(clean_review_table(spark, root)))
+
+
 def modelling_table_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Modelling table (panel + product features + label), written as Parquet."""
     return write_parquet(modelling_rows(spark, root), output or work_path(spark, "modelling_table"))

@@ -28,6 +28,12 @@ def require_columns(table: DataFrame, name: str) -> DataFrame:
     return table.select(*TABLE_SCHEMAS[name].fieldNames())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table or folder has been written, on whatever file system the path names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` and return the written table, which cuts its lineage."""
     df.write.mode(mode).parquet(path)

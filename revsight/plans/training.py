@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsight.models import risk
@@ -121,48 +124,63 @@ def random_forest_comparison_job(spark: SparkSession, root: str, seed: int = 42)
     return parts[0].unionByName(parts[1])
 
 
-def permutation_importance_job(spark: SparkSession, root: str, repeats: int = 20, top: int = 15,
-                               seed: int = 42) -> DataFrame:
-    """Mean and population std of the F1 drop on test rows when one raw input
-    column is shuffled among them, for the columns with the largest mean drop.
+def shuffles(columns: list[str], repeats: int, rows: int, seed: int) -> list[tuple[str, int, int, int]]:
+    """(column, repeat, step, shift) of a permutation i -> (step * i + shift) mod rows for every shuffle."""
+    rng = random.Random(seed)
+    out = []
+    for column in columns:
+        for repeat in range(repeats):
+            step = rng.randrange(1, rows + 1)
+            while math.gcd(step, rows) != 1:
+                step = rng.randrange(1, rows + 1)
+            out.append((column, repeat, step, rng.randrange(rows)))
+    return out
+
 
-    All (column, repeat) shuffles are scored in one pass: test rows are
-    numbered once, each shuffle maps row i to row perm(i) by ranking a seeded
-    hash, and the shuffled copies are unioned and scored together.
+def permutation_importance(model: PipelineModel, test: DataFrame, repeats: int = 20, seed: int = 42) -> DataFrame:
+    """Mean and population std of the F1 drop when one raw input column is shuffled among the ``test`` rows.
+
+    Rows are numbered once in a random order. A shuffle then gives row i the value
+    of another row whose number follows from i by arithmetic, so none of the
+    shuffles sorts anything, and all of them are scored in one pass.
     """
-    table, path = train_risk_model(spark, root)
-    model = PipelineModel.load(path)
-    test = table.where(F.col("split") == "test").drop("split")
+    spark = test.sparkSession
     numbered = row_numbers(test, [], [F.xxhash64(F.lit(seed), *[F.col(c) for c in KEY]), *KEY],
-                           name="_i").drop("group_rows")
+                           name="_n")
+    numbered = numbered.withColumn("_i", F.col("_n") - 1).drop("_n", "group_rows")
     numbered = write_parquet(numbered, work_path(spark, "importance_rows"))
-    base_scored = risk.score(model, numbered, keep=[*KEY, LABEL])
-    base_f1 = clf.with_binary_metrics(clf.binary_counts(
-        base_scored.withColumn("_g", F.lit(1)), ["_g"], LABEL, F.col("prediction"))).first()["f1"]
-    columns = [c for c in test.columns if c != LABEL]
-    types = {f.name: f.dataType for f in numbered.schema.fields}
-    # One numbering for every (column, repeat) shuffle: rank a seeded hash of
-    # (column, repeat, row) within each shuffle; row i takes row j's value.
-    slots = numbered.select("_i", F.explode(F.array(*[F.lit(c) for c in columns])).alias("_column")) \
-        .select("_i", "_column", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_rep"))
-    keyed = slots.withColumn("_h", F.xxhash64(F.lit(seed), "_column", "_rep", "_i"))
-    ranked = row_numbers(keyed, ["_column", "_rep"], [F.col("_h"), F.col("_i")], name="_j") \
-        .select("_i", "_column", "_rep", "_j")
+    columns, types = [c for c in test.columns if c != LABEL], {f.name: f.dataType for f in test.schema.fields}
+
+    def f1(scored: DataFrame, keys: list[str]) -> DataFrame:
+        return clf.with_binary_metrics(clf.binary_counts(scored, keys, LABEL, F.col("prediction"))).select(*keys, "f1")
+
+    base = f1(risk.score(model, numbered, keep=[LABEL]).withColumn("_g", F.lit(1)), ["_g"]).first()
+    rows = numbered.count()
+    if not rows or base is None:
+        return spark.createDataFrame([], "column string, importance_mean double, importance_std double")
+    plan = F.broadcast(spark.createDataFrame(shuffles(columns, repeats, rows, seed),
+                                             "_column string, _rep int, _step long, _shift long"))
     # Values travel as text and are cast back to their own type.
     donors = numbered.select(F.col("_i").alias("_j"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_donor")) for c in columns])))
-    mapped = ranked.join(donors, on=["_j", "_column"]).select("_i", "_column", "_rep", "_donor")
-    copies = numbered.join(mapped, on="_i")
-    allcopies = copies.select(
-        *[F.when(F.col("_column") == c, F.col("_donor").cast(types[c])).otherwise(F.col(c)).alias(c)
-          if c in columns else F.col(c) for c in numbered.columns], "_column", "_rep")
-    scored = risk.score(model, allcopies, keep=["_column", "_rep", LABEL])
-    f1 = clf.with_binary_metrics(clf.binary_counts(scored, ["_column", "_rep"], LABEL, F.col("prediction")))
-    drops = f1.select("_column", (F.lit(base_f1) - F.col("f1")).alias("_drop"))
-    agg = drops.groupBy(F.col("_column").alias("column")).agg(
-        F.avg("_drop").alias("importance_mean"), F.stddev_pop("_drop").alias("importance_std"))
-    from pyspark.sql import Window
+    copies = (numbered.crossJoin(plan)  # a fixed number of copies of each row
+              .withColumn("_j", (F.col("_i") * F.col("_step") + F.col("_shift")) % F.lit(rows))
+              .join(donors, ["_j", "_column"]))
+    shuffled = copies.select("_column", "_rep", LABEL, *[
+        F.when(F.col("_column") == c, F.col("_donor").cast(types[c])).otherwise(F.col(c)).alias(c) for c in columns])
+    drops = f1(risk.score(model, shuffled, keep=["_column", "_rep", LABEL]), ["_column", "_rep"])
+    drop = F.lit(base["f1"]) - F.col("f1")
+    return drops.groupBy(F.col("_column").alias("column")).agg(
+        F.avg(drop).alias("importance_mean"), F.stddev_pop(drop).alias("importance_std"))
+
+
+def permutation_importance_job(spark: SparkSession, root: str, repeats: int = 20, top: int = 15,
+                               seed: int = 42) -> DataFrame:
+    """The raw input columns whose shuffling among the test rows lowers the risk model's F1 most."""
+    table, path = train_risk_model(spark, root)
+    test = table.where(F.col("split") == "test").drop("split")
+    found = permutation_importance(PipelineModel.load(path), test, repeats, seed)
     # One row per input column: a single ordered window is enough.
-    ranked = agg.withColumn("rank", F.row_number().over(
+    ranked = found.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("importance_mean"), F.asc("column"))).cast("int"))
     return ranked.where(F.col("rank") <= top)

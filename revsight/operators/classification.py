@@ -59,20 +59,33 @@ def roc_auc(df: DataFrame, keys: Sequence[str], score: str, positive: F.Column)
                              F.col("_u") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"))
 
 
-def approx_roc_auc(df: DataFrame, keys: Sequence[str], score: str, positive: F.Column,
-                   resolution: int = 10000) -> DataFrame:
-    """ROC AUC with scores rounded to 1/resolution: one aggregation to at most
-    resolution + 1 buckets per group, then running sums over those buckets.
-    Pairs within one bucket count as ties, so the error is at most half the
-    share of pairs that share a bucket without sharing a score."""
-    rows = df.where(F.col(score).isNotNull() & positive.isNotNull())
-    b = F.round(F.col(score) * resolution).cast("long")
-    buckets = rows.groupBy(*keys, b.alias("_b")).agg(
-        F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
+# Cut points of the approximate AUC, one less than a power of two for the binary search.
+AUC_CUTS = 511
+
+
+def approx_roc_auc(df: DataFrame, keys: Sequence[str], score: str, positive: F.Column) -> DataFrame:
+    """ROC AUC from score buckets of equal rank, whatever the scores' size.
+
+    A sketch cuts each group at ``AUC_CUTS`` evenly spaced ranks. A score that
+    many rows share is a cut point itself and keeps a bucket of its own. Other
+    pairs within a bucket count as ties, which moves the result by less than
+    1 / AUC_CUTS, as a bucket holds no larger share of the rows.
+    """
+    rows = df.where(F.col(score).isNotNull() & positive.isNotNull()).select(
+        *keys, F.col(score).cast("double").alias("_s"), positive.alias("_pos"))
+    ranks = F.array(*[F.lit(i / (AUC_CUTS + 1)) for i in range(1, AUC_CUTS + 1)])
+    cuts = F.broadcast(rows.groupBy(*keys).agg(F.percentile_approx("_s", ranks, F.lit(10_000)).alias("_cuts")))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(AUC_CUTS.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.element_at("_cuts", at + step) < F.col("_s"), at + step).otherwise(at))
+    at_cut = F.coalesce(F.get("_cuts", F.col("_below")) == F.col("_s"), F.lit(False))
+    buckets = (rows.join(cuts, list(keys)).withColumn("_below", below)
+               .groupBy(*keys, (2 * F.col("_below") + at_cut.cast("int")).alias("_b"))
+               .agg(F.count_if("_pos").alias("pos"), F.count_if(~F.col("_pos")).alias("neg")))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    buckets = buckets.withColumn("_lower", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     agg = buckets.groupBy(*keys).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-                                     F.sum(F.col("pos") * (F.col("_below") + 0.5 * F.col("neg"))).alias("_u"))
+                                     F.sum(F.col("pos") * (F.col("_lower") + 0.5 * F.col("neg"))).alias("_u"))
     return agg.select(*keys, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
                       F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                              F.col("_u") / (F.col("positives") * F.col("negatives"))).alias("roc_auc_approx"))

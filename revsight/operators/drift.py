@@ -24,6 +24,7 @@ from pyspark.sql.types import BooleanType, FractionalType, IntegralType
 from revsight.functions.reviews import round9
 from revsight.functions.text import char_count, is_blank, word_count
 from revsight.operators.ranks import quantile_aggregates, value_counts_cdf
+from revsight.session import materialize
 
 EPSILON = 1e-6
 MISSING = "__MISSING__"
@@ -94,20 +95,6 @@ def side_rows(tagged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                                      F.count_if(F.col(SIDE) == 1).alias("n_cur"))
 
 
-def missing_rates(tagged: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Null share of each column on each side (0 for an empty side), from the
-    long (column, is-null) form counted in one grouped pass."""
-    structs = [F.struct(F.lit(c).alias("column"), F.col(c).isNull().alias("_null")) for c in columns]
-    long = tagged.select(*keys, SIDE, F.inline(F.array(*structs)))
-    ref, cur = F.col(SIDE) == 0, F.col(SIDE) == 1
-    per = long.groupBy(*keys, "column").agg(
-        F.count_if(ref).alias("_nr"), F.count_if(cur).alias("_nc"),
-        F.count_if(ref & F.col("_null")).alias("_mr"), F.count_if(cur & F.col("_null")).alias("_mc"))
-    rate = lambda num, den: F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))
-    return per.select(*keys, "column", rate("_mr", "_nr").alias("reference_missing_rate"),
-                      rate("_mc", "_nc").alias("current_missing_rate"))
-
-
 def category_counts(tagged: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """(keys..., column, value, reference_count, current_count); null is '__MISSING__'."""
     structs = [F.struct(F.lit(c).alias("column"),
@@ -245,6 +232,38 @@ def numeric_psi(cdf: DataFrame, keys: Sequence[str] = (), bins: int = 10,
         *gk, F.col("bins").cast("int"), F.coalesce(F.col("psi"), F.lit(0.0)).alias("psi"))
 
 
+# Longer category values are counted under their beginning and a digest.
+LONG_VALUE = 64
+
+
+def counts_by_side(tagged: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
+                   keys: Sequence[str] = ()) -> DataFrame:
+    """(keys..., column, x, value, r, c): rows on each side for every number or
+    category of every column; both are null for a missing value. Written once,
+    as all statistics of a report read it."""
+    number, text = F.lit(None).cast("double"), F.lit(None).cast("string")
+
+    def category(c: str) -> F.Column:
+        v = F.col(c).cast("string")
+        return F.when(F.octet_length(v) > LONG_VALUE, F.concat(F.left(v, F.lit(32)), F.lit("... "), F.md5(v))).otherwise(v)
+
+    entries = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x"), text.alias("value")) for c in numeric]
+    entries += [F.struct(F.lit(c).alias("column"), number.alias("x"), category(c).alias("value")) for c in categorical]
+    return materialize(tagged.select(*keys, SIDE, F.inline(F.array(*entries))).groupBy(*keys, "column", "x", "value").agg(
+        F.count_if(F.col(SIDE) == 0).alias("r"), F.count_if(F.col(SIDE) == 1).alias("c")))
+
+
+def missing_rates(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Null share of each column on each side (0 for an empty side), from its counts by side."""
+    missing = F.col("x").isNull() & F.col("value").isNull()
+
+    def rate(side: str) -> F.Column:
+        return F.coalesce(F.try_divide(F.sum(F.when(missing, F.col(side)).otherwise(0)), F.sum(side)), F.lit(0.0))
+
+    return counts.groupBy(*keys, "column").agg(rate("r").alias("reference_missing_rate"),
+                                               rate("c").alias("current_missing_rate"))
+
+
 def _alert(*terms) -> F.Column:
     out = F.lit(False)
     for t in terms:
@@ -261,11 +280,13 @@ def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str
     numeric = [c for c in numeric if c not in force_categorical]
     categorical = sorted(set(categorical) | (set(force_categorical) & set(reference.columns)))
     tagged = tag_sides(reference, current, [*numeric, *categorical], keys)
-    miss = missing_rates(tagged, [*numeric, *categorical], keys)
+    counts = counts_by_side(tagged, numeric, categorical, keys)
+    miss = missing_rates(counts, keys)
     gk = [*keys, "column"]
     parts = []
     if numeric:
-        cdf = numeric_cdf(numeric_values(tagged, numeric, keys), keys)
+        cdf = value_counts_cdf(counts.where(F.col("column").isin(*numeric)), gk, "x",
+                               measures={"r": F.col("r"), "c": F.col("c")})
         summ = side_summaries(cdf, keys)
         psi = numeric_psi(cdf, keys, summaries=summ)
         ks = ks_test(cdf, keys)
@@ -286,8 +307,10 @@ def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str
                             F.col("reference_mean"), F.col("current_mean"), F.col("ref_q5"),
                             F.col("cur_median")).alias("details")))
     if categorical:
-        counts = category_counts(tagged, categorical, keys)
-        cat = categorical_drift(category_shares(counts, keys), keys)
+        shares = category_shares(counts.where(F.col("column").isin(*categorical)).select(
+            *gk, F.coalesce("value", F.lit(MISSING)).alias("value"), F.col("r").alias("reference_count"),
+            F.col("c").alias("current_count")), keys)
+        cat = categorical_drift(shares, keys)
         base = miss.where(~F.array_contains(F.array(*[F.lit(c) for c in numeric] or [F.lit("")]),
                                             F.col("column")))
         joined = base.join(cat, on=gk, how="left")

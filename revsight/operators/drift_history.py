@@ -21,17 +21,17 @@ PERIOD = "arrival_month"
 
 def column_profile(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                    keys: Sequence[str] = ()) -> DataFrame:
-    """(keys..., column, number, value, rows): how often each value occurs.
+    """(keys..., column, x, value, rows): how often each value occurs.
 
-    ``number`` is null for categorical columns, ``value`` for numeric ones, and
+    ``x`` is null for categorical columns, ``value`` for numeric ones, and
     both for a column's missing values.
     """
     number, text = F.lit(None).cast("double"), F.lit(None).cast("string")
-    entries = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("number"), text.alias("value"))
+    entries = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x"), text.alias("value"))
                for c in numeric]
-    entries += [F.struct(F.lit(c).alias("column"), number.alias("number"), F.col(c).cast("string").alias("value"))
+    entries += [F.struct(F.lit(c).alias("column"), number.alias("x"), F.col(c).cast("string").alias("value"))
                 for c in categorical]
-    return (rows.select(*keys, F.inline(F.array(*entries))).groupBy(*keys, "column", "number", "value")
+    return (rows.select(*keys, F.inline(F.array(*entries))).groupBy(*keys, "column", "x", "value")
             .agg(F.count("*").alias("rows")))
 
 
@@ -45,16 +45,13 @@ def drift_by_period(profile: DataFrame, current: DataFrame, numeric: Sequence[st
     gk = [PERIOD, "column"]
     # Each period is compared with the whole profile: values that stay away count too.
     reference = profile.join(current.select(*gk).distinct(), "column")
-    counts = (reference.select(*gk, "number", "value", F.col("rows").alias("r"), F.lit(0).cast("long").alias("c"))
-              .unionByName(current.select(*gk, "number", "value", F.lit(0).cast("long").alias("r"), F.col("rows").alias("c"))))
-    missing = F.col("number").isNull() & F.col("value").isNull()
-
-    def rate(side: str) -> F.Column:
-        return F.coalesce(F.try_divide(F.sum(F.when(missing, F.col(side)).otherwise(0)), F.sum(side)), F.lit(0.0))
-
-    sizes = counts.groupBy(*gk).agg(F.sum("c").alias("current_rows"), (rate("c") - rate("r")).alias("missing_change"))
-    cdf = value_counts_cdf(counts.where(F.col("column").isin(*numeric)), gk, "number",
-                           measures={"r": F.col("r"), "c": F.col("c")}).withColumnRenamed("number", "x")
+    counts = (reference.select(*gk, "x", "value", F.col("rows").alias("r"), F.lit(0).cast("long").alias("c"))
+              .unionByName(current.select(*gk, "x", "value", F.lit(0).cast("long").alias("r"), F.col("rows").alias("c"))))
+    change = F.col("current_missing_rate") - F.col("reference_missing_rate")
+    sizes = current.groupBy(*gk).agg(F.sum("rows").alias("current_rows")).join(
+        drift.missing_rates(counts, [PERIOD]).select(*gk, change.alias("missing_change")), gk)
+    cdf = value_counts_cdf(counts.where(F.col("column").isin(*numeric)), gk, "x",
+                           measures={"r": F.col("r"), "c": F.col("c")})
     numbers = drift.numeric_psi(cdf, [PERIOD]).join(drift.ks_test(cdf, [PERIOD]), gk).select(
         *gk, "psi", F.col("ks_statistic").alias("distance"), (round9(F.col("p_value")) < drift.KS_P_VALUE).alias("far"))
     shares = drift.category_shares(

@@ -87,42 +87,22 @@ def column_profile(df: DataFrame) -> DataFrame:
         "table_rows", F.lit(len(df.columns)).alias("table_columns"))
 
 
-# Columns whose sketch reads at most this many values are counted exactly:
-# that is cheap, and it is where a sketch's relative error is largest.
-EXACT_DISTINCT_BELOW = 10_000
-
-
-def approx_column_profile(df: DataFrame, rsd: float = 0.01,
-                          exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Exact null counts with HyperLogLog++ distinct counts for huge inputs.
+def approx_column_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact null counts with sketched counts of distinct non-null values for huge inputs.
 
     The table is reshaped to (column, value) so each column gets its own
-    sketch in a grouped aggregation, instead of one very wide buffer. Columns
-    the sketch puts at ``exact_below`` values or fewer are then counted
-    exactly in a second pass over just those columns.
+    HyperLogLog sketch in one grouped pass. With 2**14 registers its error is
+    under 1%, and small counts are practically exact.
     """
-    fields = df.schema.fields
-    structs = [F.struct(F.lit(i).alias("i"), _value_text(f).alias("v")) for i, f in enumerate(fields)]
+    structs = [F.struct(F.lit(i).alias("i"), _value_text(f).alias("v")) for i, f in enumerate(df.schema.fields)]
     per = df.select(F.inline(F.array(*structs))).groupBy("i").agg(
-        F.count("*").alias("_rows"), F.count("v").alias("non_null"),
-        F.approx_count_distinct("v", rsd).alias("_sketch"))
-    sketched = {r["i"]: r for r in per.collect()}
-    small = [i for i, r in sketched.items() if r["_sketch"] <= exact_below]
-    spark = df.sparkSession
-    exact = {}
-    if small:
-        few = [F.struct(F.lit(i).alias("i"), _value_text(fields[i]).alias("v")) for i in small]
-        exact = {r["i"]: r["d"] for r in df.select(F.inline(F.array(*few))).groupBy("i")
-                 .agg(F.count_distinct("v").alias("d")).collect()}
-    rows = []
-    for i, f in enumerate(fields):
-        r = sketched.get(i)
-        total = r["_rows"] if r else 0
-        non_null = r["non_null"] if r else 0
-        distinct = exact.get(i, r["_sketch"] if r else 0) if i in small or r is None else r["_sketch"]
-        rows.append((f.name, f.dataType.simpleString(), non_null, total - non_null, distinct or 0))
-    return spark.createDataFrame(rows, "column string, data_type string, non_null bigint, nulls bigint, "
-                                       "approx_distinct bigint")
+        F.count("*").alias("_rows"), F.count("v").alias("_filled"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("v", F.lit(lg_config_k))).alias("_distinct"))
+    out = _column_list(df).join(per, on="i", how="left")
+    filled, rows = F.coalesce("_filled", F.lit(0)), F.coalesce("_rows", F.lit(0))
+    return out.select("column", "data_type", filled.cast("bigint").alias("non_null"),
+                      (rows - filled).cast("bigint").alias("nulls"),
+                      F.coalesce("_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def column_kinds(df: DataFrame, text_min_mean_length: float = 30.0) -> DataFrame:

@@ -102,8 +102,9 @@ def value_counts_cdf(df: DataFrame, keys: Sequence[str], value: str,
     single measure ``n`` counts rows.
     """
     measures = measures or {"n": F.lit(1)}
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
-              .agg(*[F.sum(expr).alias(name) for name, expr in measures.items()]))
+    # Written once: cut points, bucket totals and running totals all read these counts, not the rows.
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+                         .agg(*[F.sum(expr).alias(name) for name, expr in measures.items()]))
     return _bucket_totals(_with_value_buckets(counts, keys, value, buckets), keys, [value], list(measures))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from revsight.functions.reviews import sentiment_of
 from revsight.functions.text import title_and_body, word_count
 from revsight.operators.ranks import exact_quantiles, value_counts_cdf
+from revsight.session import materialize
 
 # Product-month features used by the correlation, VIF and PCA reports.
 PANEL_FEATURES = (
@@ -61,7 +62,7 @@ def corrected_skew_kurtosis(n, g1, g2):
 def numeric_summary(long: DataFrame) -> DataFrame:
     """Count, mean, median, mode, min, percentiles, max, std, skewness,
     kurtosis and distinct values per column of a (column, x) table."""
-    long = long.where(F.col("x").isNotNull())
+    long = materialize(long.where(F.col("x").isNotNull()).select("column", "x"))  # read several times below
     moments = long.groupBy("column").agg(
         F.count("x").alias("count"), F.avg("x").alias("mean"), F.min("x").alias("min"), F.max("x").alias("max"), F.stddev_samp("x").alias("std"),
         F.skewness("x").alias("_g1"), F.kurtosis("x").alias("_g2"))

@@ -92,3 +92,16 @@ def test_multiclass_universe_confusion_and_metrics(spark):
     assert overall["reference"]["macro_f1"] == pytest.approx(sum(ref_f1) / 3)
     bal = {r["snapshot"]: r for r in clf.balanced_accuracy(per, ["model_name", "snapshot"]).collect()}
     assert bal["reference"]["classes"] == 2 and bal["reference"]["balanced_accuracy"] == pytest.approx(0.75)
+
+
+def test_approximate_auc_of_tiny_and_tied_scores(spark):
+    rng = np.random.default_rng(8)
+    rows = [("tiny", float(s) * 1e-7, int(rng.random() < s)) for s in rng.random(3000)]
+    rows += [("tied", 0.25 if rng.random() < 0.6 else float(rng.random()), int(rng.random() < 0.1)) for _ in range(3000)]
+    rows += [("rare", float(rng.random()) ** 9 + i / 3000, int(i > 2980)) for i in range(3000)]
+    rows += [("two", 0.00001, 0), ("two", 0.00002, 1), ("one label", 0.5, 1)]
+    df = spark.createDataFrame(rows, "g string, s double, y int")
+    exact = {r["g"]: r["roc_auc"] for r in clf.roc_auc(df, ["g"], "s", F.col("y") == 1).collect()}
+    found = {r["g"]: r["roc_auc_approx"] for r in clf.approx_roc_auc(df, ["g"], "s", F.col("y") == 1).collect()}
+    assert found.pop("one label") is exact.pop("one label") is None
+    assert found == pytest.approx(exact, abs=0.005)

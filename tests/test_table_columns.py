@@ -66,4 +66,5 @@ def test_sketched_profile_is_close_to_the_exact_one(spark, sf0001):
     for r in rows:
         full = exact[r["column"]]
         assert (r["data_type"], r["non_null"], r["nulls"]) == (full["data_type"], full["non_null"], full["nulls"])
-        assert r["approx_distinct"] == pytest.approx(full["distinct"], rel=0.05)
+        filled = full["distinct"] - (full["nulls"] > 0)  # the exact profile counts null as a value
+        assert r["approx_distinct"] == pytest.approx(filled, rel=0.05)

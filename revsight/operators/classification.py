@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsight.functions.reviews import ratio_or_zero, round9
-from revsight.operators.ranks import value_counts_cdf
+from revsight.operators.ranks import cuts_below, value_counts_cdf
 
 # ---------------------------------------------------------------- binary
 
@@ -59,7 +59,7 @@ def roc_auc(df: DataFrame, keys: Sequence[str], score: str, positive: F.Column)
                              F.col("_u") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"))
 
 
-# Cut points of the approximate AUC, one less than a power of two for the binary search.
+# Cut points of the approximate AUC.
 AUC_CUTS = 511
 
 
@@ -75,11 +75,8 @@ def approx_roc_auc(df: DataFrame, keys: Sequence[str], score: str, positive: F.C
         *keys, F.col(score).cast("double").alias("_s"), positive.alias("_pos"))
     ranks = F.array(*[F.lit(i / (AUC_CUTS + 1)) for i in range(1, AUC_CUTS + 1)])
     cuts = F.broadcast(rows.groupBy(*keys).agg(F.percentile_approx("_s", ranks, F.lit(10_000)).alias("_cuts")))
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(AUC_CUTS.bit_length()))])
-    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.element_at("_cuts", at + step) < F.col("_s"), at + step).otherwise(at))
     at_cut = F.coalesce(F.get("_cuts", F.col("_below")) == F.col("_s"), F.lit(False))
-    buckets = (rows.join(cuts, list(keys)).withColumn("_below", below)
+    buckets = (rows.join(cuts, list(keys)).withColumn("_below", cuts_below("_cuts", "_s", AUC_CUTS))
                .groupBy(*keys, (2 * F.col("_below") + at_cut.cast("int")).alias("_b"))
                .agg(F.count_if("_pos").alias("pos"), F.count_if(~F.col("_pos")).alias("neg")))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -285,9 +285,9 @@ def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str
     gk = [*keys, "column"]
     parts = []
     if numeric:
-        cdf = value_counts_cdf(counts.where(F.col("column").isin(*numeric)), gk, "x",
-                               measures={"r": F.col("r"), "c": F.col("c")})
-        summ = side_summaries(cdf, keys)
+        cdf = materialize(value_counts_cdf(counts.where(F.col("column").isin(*numeric)), gk, "x",
+                                           measures={"r": F.col("r"), "c": F.col("c")}))
+        summ = materialize(side_summaries(cdf, keys))
         psi = numeric_psi(cdf, keys, summaries=summ)
         ks = ks_test(cdf, keys)
         num_cols = F.array(*[F.lit(c) for c in numeric])

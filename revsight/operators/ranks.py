@@ -80,6 +80,13 @@ def _bucket_totals(ranged: DataFrame, keys: Sequence[str], order: Sequence[Colum
         *[F.col(f"total_{m}") for m in measures])
 
 
+def cuts_below(cuts: str, value: str, size: int) -> Column:
+    """How many of a sorted array's ``size`` cut points lie below a value, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(size.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(F.col(cuts), at + step - 1) < F.col(value), at + step).otherwise(at))
+
+
 def _with_value_buckets(counts: DataFrame, keys: Sequence[str], value: str, buckets: int) -> DataFrame:
     """Add the bucket of each distinct value: how many of its group's cut points lie below it.
 
@@ -89,8 +96,8 @@ def _with_value_buckets(counts: DataFrame, keys: Sequence[str], value: str, buck
     found = counts.groupBy(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)]).agg(
         F.percentile_approx(F.col(value).cast("double"), shares, F.lit(10 * buckets)).alias("_cuts"))
     cuts = F.broadcast(counts.sparkSession.createDataFrame(found.collect(), found.schema))
-    below = F.size(F.filter(F.array_distinct("_cuts"), lambda cut: cut < F.col(value)))
-    return counts.join(cuts, _same_keys(counts, cuts, keys)).select(*counts.columns, below.alias(_BUCKET))
+    return counts.join(cuts, _same_keys(counts, cuts, keys)).select(
+        *counts.columns, cuts_below("_cuts", value, buckets - 1).alias(_BUCKET))
 
 
 def value_counts_cdf(df: DataFrame, keys: Sequence[str], value: str,

@@ -114,6 +114,30 @@ def in_batches(lines: DataFrame, batches: int) -> list[DataFrame]:
             for low, high in zip(edges, edges[1:], strict=False)]
 
 
+def remaining_lines(documents: DataFrame, runs: LineRuns | None = None, batches: int = 4,
+                    min_chars: int = MIN_CHARS) -> DataFrame:
+    """Each document, as the struct ``document``, with the ``text`` of the lines that stay, n_lines and n_dropped.
+
+    See :func:`drop_repeated_lines`.
+    """
+    runs = runs or LineRuns(documents.sparkSession)
+    lines = materialize(line_keys(documents, min_chars))
+    repeated = [repeated_in_batch(batch, runs) for batch in in_batches(lines, batches)]
+    dropped = (reduce(DataFrame.union, repeated).groupBy("id", "text_mark")
+               .agg(F.collect_set("position").alias("dropped_lines")))
+    # The document travels in one column, so its own column names cannot clash with these.
+    whole = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"),
+                             _id(documents["doc_id"]).alias("id"), F.xxhash64(full_text(documents)).alias("text_mark"))
+    text = F.coalesce(F.col("document.text").cast("string"), F.lit(""))
+    every = F.sequence(F.lit(0), F.size("all_lines") - 1)
+    kept = F.array_join(F.transform(F.array_except(every, "dropped_lines"), lambda i: F.get("all_lines", i)), "\n")
+    return (whole.join(dropped, ["id", "text_mark"], "left")
+            .select("document", text_lines(text).alias("all_lines"), "dropped_lines")
+            .select("document", F.when(F.col("dropped_lines").isNull(), text).otherwise(kept).alias("text"),
+                    F.size("all_lines").cast("long").alias("n_lines"),
+                    F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long").alias("n_dropped")))
+
+
 def drop_repeated_lines(documents: DataFrame, runs: LineRuns | None = None, batches: int = 4,
                         min_chars: int = MIN_CHARS) -> DataFrame:
     """Keep each line only in the document with the smallest id that has it.
@@ -122,28 +146,20 @@ def drop_repeated_lines(documents: DataFrame, runs: LineRuns | None = None, batc
     the case of A to Z; those with fewer than ``min_chars`` characters always
     stay, and so do repeats within one document. Returns all columns of
     ``documents`` with ``text`` holding the lines that stay, and adds n_lines
-    and n_dropped. A null or empty text is one empty line. Rows that share an id
-    are one document. An empty table gives no rows.
+    and n_dropped, which replace columns of these names. A null or empty text is
+    one empty line. Rows that share an id are one document. An empty table gives
+    no rows.
 
     The table is taken in ``batches`` by ascending id. With ``runs`` from earlier
     calls, lines of those earlier documents count as seen.
     """
-    runs = runs or LineRuns(documents.sparkSession)
-    lines = materialize(line_keys(documents, min_chars))
-    repeated = [repeated_in_batch(batch, runs) for batch in in_batches(lines, batches)]
-    dropped = (reduce(DataFrame.union, repeated).groupBy("id", "text_mark")
-               .agg(F.collect_set("position").alias("dropped_lines")))
-    text = full_text(documents)
-    every = F.sequence(F.lit(0), F.size("all_lines") - 1)
-    kept = F.array_join(F.transform(F.array_except(every, "dropped_lines"), lambda i: F.get("all_lines", i)), "\n")
-    marked = documents.withColumns({"id_of_lines": _id(F.col("doc_id")), "mark_of_lines": F.xxhash64(text)})
-    joined = marked.join(dropped, (marked["id_of_lines"] == dropped["id"])
-                         & (marked["mark_of_lines"] == dropped["text_mark"]), "left")
-    all_lines = text_lines(full_text(marked))
-    n_dropped = F.coalesce(F.size(dropped["dropped_lines"]), F.lit(0))
-    others = [marked[c] for c in documents.columns if c != "text"]
-    return (joined.select(*others, full_text(marked).alias("text"), all_lines.alias("all_lines"),
-                          dropped["dropped_lines"], n_dropped.alias("n_dropped"))
-            .select(*[c for c in documents.columns if c != "text"],
-                    F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept).alias("text"),
-                    F.size("all_lines").cast("long").alias("n_lines"), F.col("n_dropped").cast("long").alias("n_dropped")))
+    added = ["text", "n_lines", "n_dropped"]
+    return remaining_lines(documents, runs, batches, min_chars).select(
+        *[F.col("document")[c].alias(c) for c in documents.columns if c not in added], *added)
+
+
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
+    """The same documents and columns, with the lines that stay as ``text`` and their length as ``n_chars``, if there."""
+    replaced = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return remaining_lines(documents).select(
+        *[replaced.get(c, F.col("document")[c]).alias(c) for c in documents.columns])

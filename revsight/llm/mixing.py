@@ -1,9 +1,8 @@
 """Mix sources to target weights in fixed-length blocks of words.
 
 The words of each source form one long line, cut into blocks of equal length.
-The mix has slots of one block each. Every slot draws its output shard, so the
-counts of a source over the shards are a multinomial draw; a source's number of
-slots follows from its target. Slot numbers go through a pseudorandom
+The mix has slots of one block each, as many for a source as its target asks for.
+A multinomial draw deals each source's slots out to the output shards. Slot numbers go through a pseudorandom
 permutation of the source's block numbers, a new one for each pass over the
 source, and the blocks are joined by number. All draws are functions of the
 seed, so a repeated run gives the same mix.
@@ -12,7 +11,8 @@ seed, so a repeated run gives the same mix.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ SHARD_SLOTS = 65536
 MAX_PASSES = 2.0
 # Hashed groups of documents within a source; running sums work on one at a time.
 LINE_GROUPS = 4096
-SLOTS_PER_TASK_ROW = 65536
+SHARDS_AT_A_TIME = 65536
 
 
 def _source_key(source: Column) -> Column:
@@ -129,6 +129,19 @@ def permuted(index: pd.Series, count: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series(permuted_index(index.to_numpy(), count.to_numpy(), key.to_numpy()))
 
 
+def draw_shard_counts(plans: Iterable[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    """One row for each source and shard: the first of its slots and how many the multinomial draw gives it."""
+    for batch in plans:
+        for plan in batch.itertuples():
+            rng = np.random.default_rng([seed, zlib.crc32(plan.source_key.encode("utf-8", "surrogatepass"))])
+            counts = rng.multinomial(plan.slots, np.full(plan.shards, 1 / plan.shards))
+            firsts = np.cumsum(counts) - counts
+            for at in range(0, plan.shards, SHARDS_AT_A_TIME):
+                part = slice(at, at + SHARDS_AT_A_TIME)
+                yield pd.DataFrame({"source_key": plan.source_key, "shard": np.arange(plan.shards)[part],
+                                    "first": firsts[part], "count": counts[part]})
+
+
 def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
                seed: int = 42) -> DataFrame:
     """The slots of the mix: source_key, pass, block, words taken of it, shard and place.
@@ -145,15 +158,13 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
                      whole.alias("whole"), per_pass.alias("per_pass"),
                      (passes * per_pass + F.ceil((goal - passes * F.col("source_size")) / block_words)).alias("slots"))
              .withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_slots)))
-    # A source with very many slots is spread over tasks before its slots become rows.
-    parts = (plans.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1,
-                                                            F.lit(SLOTS_PER_TASK_ROW).cast("long"))))
-             .repartition("source_key", "first"))
-    last = F.least(F.col("first") + SLOTS_PER_TASK_ROW, F.col("slots")) - 1
-    slots = (parts.withColumn("slot", F.explode(F.sequence("first", last)))
+    drawn = plans.select("source_key", "slots", "shards").mapInPandas(
+        lambda batches: draw_shard_counts(batches, seed), "source_key string, shard long, first long, count long")
+    # The slots of a source are spread over tasks by shard before they become rows.
+    slots = (drawn.where("count > 0").join(plans.drop("slots", "shards"), "source_key").repartition("source_key", "shard")
+             .withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
              .withColumn("pass", F.floor(F.col("slot") / F.col("per_pass")))
-             .withColumn("step", F.pmod("slot", "per_pass"))
-             .withColumn("draw", F.xxhash64(F.lit(seed), "source_key", "slot")))
+             .withColumn("step", F.pmod("slot", "per_pass")))
     key = F.xxhash64(F.lit(seed), "source_key", "pass")
     words_before = F.col("pass") * F.col("source_size") + F.col("step") * block_words
     return slots.select(
@@ -163,7 +174,7 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
         .otherwise(F.col("whole")).alias("block"),
         F.least(F.lit(block_words), F.col("source_size") - F.col("step") * block_words,
                 F.col("goal") - words_before).alias("take"),
-        F.pmod("draw", "shards").alias("shard"), F.xxhash64("draw").alias("place"))
+        "shard", F.xxhash64(F.lit(seed), "source_key", "slot").alias("place"))
 
 
 def mixed_pieces(lines: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS,
@@ -194,8 +205,9 @@ def mix_sources(documents: DataFrame, share: float = 1.5, weights: Sequence[floa
                 block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 42) -> DataFrame:
     """How much of each document the mix takes, with its source's size and target.
 
-    Returns one row per document: doc_id, size, source_size, target and taken
-    (words, repeats counted). Every source gives its target to the word, and no
+    Returns one row per document: doc_id, size, source_size, target, taken
+    (words, repeats counted) and first_shard, the first output shard that gets
+    some of them (null if none does). Every source gives its target to the word, and no
     document gives more than twice its words. Null texts and texts without words
     have size 0 and give nothing; null is a source of its own; rows that repeat
     an id count as documents of their own. An empty table gives no rows.
@@ -204,14 +216,15 @@ def mix_sources(documents: DataFrame, share: float = 1.5, weights: Sequence[floa
     targets = source_targets(sized, share, weights)
     lines = source_lines(sized)
     taken = (mixed_pieces(lines, targets, block_words, shard_slots, seed)
-             .groupBy("source_key", "line_start").agg(F.sum("words").alias("words"))
+             .groupBy("source_key", "line_start").agg(F.sum("words").alias("words"), F.min("shard").alias("first_shard"))
              .withColumn("has_words", F.lit(True)))
     per_source = targets.select(_source_key(F.col("source")).alias("source_key"), "source_size", "target")
     # A place in a source's line belongs to one document with words.
     return (lines.withColumn("has_words", F.col("size") > 0)
             .join(taken, ["source_key", "line_start", "has_words"], "left")
             .join(per_source, "source_key")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).alias("taken"),
+                    "first_shard"))
 
 
 def taken_text(text: str, size: int, runs: Sequence[dict]) -> str:
@@ -239,7 +252,8 @@ def mixed_documents(documents: DataFrame, share: float = 1.5, weights: Sequence[
 
     ``text`` holds the words taken, in text order; what a second pass takes
     follows on a new line. ``n_chars``, if there, is the new length. Documents of
-    which nothing is taken are left out.
+    which nothing is taken are left out; null texts are among them. Null and
+    repeated ids are kept as they are. An empty table gives no rows.
     """
     sized = word_sizes(documents)
     runs = (mixed_pieces(source_lines(sized), source_targets(sized, share, weights), block_words, shard_slots, seed)

@@ -127,6 +127,16 @@ def fit(labelled: DataFrame, to_pooled: float = SHRINK_TO_POOLED, to_sphere: flo
     return QualityModel(classes)
 
 
+def learn_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit the model on the rows of ``statistics_table`` that ``labels`` (doc_id, quality) covers.
+
+    Null labels are left out, and a document with several counts with the lowest.
+    """
+    learn = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
+             .where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    return fit(statistics.join(learn, "doc_id"))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn quality from ``labels`` and score every document from its whole text alone.
 
@@ -138,12 +148,26 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     table gives no rows.
     """
     table = materialize(statistics_table(documents))  # texts are read once, for learning and scoring
-    learn = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-             .where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    model = fit(table.join(learn, "doc_id"))
+    model = learn_quality(table, labels)
 
     @F.pandas_udf("double")
     def score(statistics: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array(statistics.tolist(), dtype=float).reshape(len(statistics), -1)))
 
     return table.select("doc_id", score("statistics").alias("score"))
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, accepted: float = ACCEPTED) -> DataFrame:
+    """The documents whose score, as in :func:`score_quality`, is at least ``accepted``.
+
+    Every row is judged by its own text, so rows with null or repeated ids are
+    kept or dropped like any others.
+    """
+    model = learn_quality(statistics_table(documents), labels)
+
+    @F.pandas_udf("boolean")
+    def is_good(texts: pd.Series) -> pd.Series:
+        rows = np.array(texts.map(text_statistics).tolist(), dtype=float).reshape(len(texts), -1)
+        return pd.Series(model.score(rows) >= accepted)
+
+    return documents.where(is_good(full_text(documents)))

@@ -65,14 +65,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def quality_scores(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    labels = read_table(spark, root, "labels")
-    return quality.score_quality(documents, labels.where(~held_out(F.col("doc_id"))))
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
 
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Quality score and decision for every document."""
-    scores = quality_scores(spark, read_table(spark, root, "documents"), root)
+    scores = quality.score_quality(read_table(spark, root, "documents"), training_labels(spark, root))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
 

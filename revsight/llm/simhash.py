@@ -131,7 +131,9 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """
     keys = posting_keys(max_bits)
     masks = F.array(*[F.lit(mask) for mask, _ in keys])
-    postings = (distinct.select("fingerprint", F.posexplode(masks).alias("key", "mask"))
+    # Every fingerprint becomes dozens of rows: an explicit number of partitions keeps this small table spread out.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    postings = (spread.select("fingerprint", F.posexplode(masks).alias("key", "mask"))
                 .groupBy("key", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"))
                 .agg(F.collect_list("fingerprint").alias("posting"))
                 .where(F.size("posting") > 1))
@@ -180,15 +182,17 @@ def one_per_group(documents: DataFrame, shingle_words: int = 3, max_bits: int =
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash", "copies")).alias("first")
     chosen = materialize(rows.join(fingerprint_groups(marked, max_bits).select("fingerprint", "component"), "fingerprint")
                          .groupBy("component").agg(first)
-                         .select(F.col("first.doc_id").alias("_id"), F.col("first.row_hash").alias("_hash"),
-                                 F.col("first.copies").alias("_copies")))
-    hashed = documents.withColumn("_row_hash", row_hash)
+                         .select(F.col("first.doc_id").alias("first_id"), F.col("first.row_hash").alias("first_hash"),
+                                 F.col("first.copies").alias("copies")))
+    # The document travels in one column, so its own column names cannot clash with these.
+    whole = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"),
+                             documents["doc_id"].cast("long").alias("row_id"), row_hash.alias("row_hash"))
 
     def kept(keys: DataFrame) -> DataFrame:
-        same = (F.col("_row_hash") == F.col("_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
-        return hashed.join(keys, same, "left_semi")
+        same = (F.col("row_hash") == F.col("first_hash")) & F.col("row_id").eqNullSafe(F.col("first_id"))
+        return whole.join(keys, same, "left_semi")
 
     # Only rows that have equals are grouped; the other texts are not shuffled for it.
-    once = kept(chosen.where("_copies = 1"))
-    repeated = kept(chosen.where("_copies > 1")).dropDuplicates(["doc_id", "_row_hash"])
-    return once.union(repeated).select(*documents.columns)
+    once = kept(chosen.where("copies = 1"))
+    repeated = kept(chosen.where("copies > 1")).dropDuplicates(["row_id", "row_hash"])
+    return once.union(repeated).select("document.*")

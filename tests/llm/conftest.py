@@ -5,7 +5,8 @@ import random
 import pytest
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, "
-          "size string, row string, content string, key string, id string, part string, score string, position string")
+          "size string, row string, content string, key string, id string, part string, score string, position string, "
+          "_id string, n_lines string, n_dropped string, all_lines string, dropped_lines string, document string")
 WORDS = "the of and to in was with river stone light Über niño kept slow word".split()
 
 
@@ -42,7 +43,7 @@ def odd_rows():
 def make_documents(spark):
     """Documents with columns whose names operators might use themselves."""
     def make(rows):
-        full = [(doc_id, text, "en", source, None, *["clash"] * 8) for doc_id, text, source in rows]
+        full = [(doc_id, text, "en", source, None, *["clash"] * 14) for doc_id, text, source in rows]
         return spark.createDataFrame(full, SCHEMA)
     return make
 

@@ -32,7 +32,8 @@ def result(df):
 @pytest.mark.parametrize("batches", [1, 4, 9])
 def test_equals_first_owner_of_each_line(odd_documents, odd_rows, batches):
     kept = drop_repeated_lines(odd_documents, batches=batches)
-    assert kept.columns == [*[c for c in odd_documents.columns if c != "text"], "text", "n_lines", "n_dropped"]
+    added = ["text", "n_lines", "n_dropped"]  # the last two replace columns of these names
+    assert kept.columns == [*[c for c in odd_documents.columns if c not in added], *added]
     assert result(kept) == brute_force(odd_rows)
 
 

@@ -43,6 +43,7 @@ def test_targets_limits_and_repeats(odd_documents, odd_rows):
         assert r["source_size"] == sizes[s]
         assert r["target"] == pytest.approx(targets[s])
         assert 0 <= r["taken"] <= 2 * r["size"]
+        assert (r["first_shard"] is None) == (r["taken"] == 0)
         taken[s] += r["taken"]
     assert all(isclose(taken[s], t, abs_tol=0.5001) for s, t in targets.items())
     again = mixing.mix_sources(odd_documents.repartition(3)).collect()
@@ -66,6 +67,10 @@ def test_shards_draw_all_sources(odd_documents):
         shards[slot["shard"]][slot["source_key"]] += 1
     everywhere = Counter(slot["source_key"] for slot in slots)
     assert len(shards) > 3
+    per_source = defaultdict(list)
+    for slot in slots:
+        per_source[slot["source_key"]].append((slot["pass"], slot["block"]))
+    assert all(len(set(blocks)) == len(blocks) for blocks in per_source.values())
     for counts in shards.values():
         share = counts["=a"] / sum(counts.values())
         assert share == pytest.approx(everywhere["=a"] / len(slots), abs=0.15)

@@ -4,12 +4,15 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the
 input tables, and returns a DataFrame. Its result is written as Parquet and read
 again as the next stage's ``docs``. All stages but the last return the columns
 of ``documents``.
+
+Null texts count as empty. Rows with null ids and rows that repeat an id go
+through the stages like any others, and an empty table gives an empty result;
+each operator's own documentation says more.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revsight.llm import line_dedup, mixing, packing, quality, queries, simhash
 from revsight.session import work_path
@@ -18,20 +21,17 @@ from revsight.sources.tables import read_table, write_parquet
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = queries.quality_scores(spark, docs, sf_dir)
-    rejected = scores.where(F.col("score") < quality.ACCEPTED).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return quality.good_documents(docs, queries.training_labels(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each longer line only in the first document that has it."""
-    kept = line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*docs.columns)
+    return line_dedup.without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return simhash.one_per_group(docs).select(*docs.columns)
+    return simhash.one_per_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

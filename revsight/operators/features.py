@@ -141,6 +141,22 @@ def product_features(clean: DataFrame) -> DataFrame:
     return product_features_from_partials(product_month_partials(clean))
 
 
+def product_feature_history(partials: DataFrame) -> DataFrame:
+    """Product features as they stood when each product-month began, with the month's risk label.
+
+    ``partials`` holds dated reviews only. A product's first month has no past:
+    its counts are 0 and its other features null.
+    """
+    past = Window.partitionBy("name").orderBy("year_month").rowsBetween(Window.unboundedPreceding, -1)
+    counts = {"total_reviews", "negative_reviews", "neutral_reviews", "positive_reviews", "not_recommended_count"}
+    rolled = partials.select("name", "year_month", *[
+        (F.coalesce(e.over(past), F.lit(0)) if n in counts else e.over(past)).alias(n) for n, e in _product_rollup()])
+    labels = panel_from_partials(partials).select("name", "year_month", "sales_drop_risk")
+    features = [c for c in PRODUCT_FEATURE_COLUMNS if c not in ("name", "brand", "primary_categories")]
+    return (rolled.select("name", "year_month", *_product_columns()).join(labels, ["name", "year_month"])
+            .select("name", "year_month", *features, "sales_drop_risk"))
+
+
 def _monthly_columns() -> list[F.Column]:
     rated = F.col("rated")
     return [

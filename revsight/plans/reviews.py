@@ -52,6 +52,12 @@ def modelling_table_job(spark: SparkSession, root: str, output: str | None = Non
     return write_parquet(modelling_rows(spark, root), output or work_path(spark, "modelling_table"))
 
 
+def product_feature_history_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """What was known of each product when each of its months began, written as Parquet."""
+    dated = features.product_month_partials(clean_review_table(spark, root).where(F.col("reviews_date").isNotNull()))
+    return write_parquet(features.product_feature_history(dated), output or work_path(spark, "product_feature_history"))
+
+
 def yearly_class_totals_job(spark: SparkSession, root: str) -> DataFrame:
     clean = clean_review_table(spark, root)
     return features.yearly_class_totals(features.monthly_risk_panel(clean), clean)

@@ -83,3 +83,18 @@ def test_a_moved_review_removes_its_month_and_a_known_batch_changes_nothing(spar
     found = {(r["name"], r["change"]) for r in batch_risk_changes(
         partials, store, moved, merge_review_batch(store, moved)).collect()}
     assert {(alone["name"], "removed"), ("another product", "added")} <= found
+
+
+def test_feature_history_equals_features_of_the_past(store, months):
+    history = features.product_feature_history(months).cache()
+    assert history.count() == features.panel_from_partials(months).count()
+    for month in ("2014-03", "2018-11"):
+        rows = {r["name"]: r.asDict() for r in history.where(F.col("year_month") == month).collect()}
+        past = {r["name"]: r.asDict() for r in features.product_features(
+            store.where(F.col("reviews_date") < f"{month}-01")).collect()}
+        columns = [c for c in history.columns if c in features.PRODUCT_FEATURE_COLUMNS]
+        known = [name for name in rows if name in past]
+        assert known
+        assert_same_rows([{c: rows[n][c] for c in columns} for n in known], [{c: past[n][c] for c in columns} for n in known], "name")
+        for name in set(rows) - set(past):
+            assert rows[name]["total_reviews"] == rows[name]["negative_reviews"] == 0 and rows[name]["avg_rating"] is None

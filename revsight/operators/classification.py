@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revsight.functions.reviews import ratio_or_zero, round9
+from revsight.functions.reviews import ratio_or_zero, round9, safe_ratio
 from revsight.operators.ranks import cuts_below, value_counts_cdf
 
 # ---------------------------------------------------------------- binary
@@ -141,19 +141,67 @@ def best_thresholds(sweep: DataFrame, keys: Sequence[str], floor: float = 0.35)
     return both.withColumn("floor_met", round9(F.col("precision")) >= floor)
 
 
+# Metric weights of two composite scores, with the precision below which a penalty applies.
+BALANCED_CHOICE = {"weights": (("f1", 0.42), ("roc_auc", 0.28), ("precision", 0.22), ("recall", 0.08)),
+                   "precision_floor": 0.25, "penalty": 0.05}
+PRECISION_MINDED_CHOICE = {"weights": (("f1", 0.38), ("roc_auc", 0.32), ("precision", 0.24), ("recall", 0.06)),
+                           "precision_floor": 0.30, "penalty": 0.04}
+
+
+def composite_score(weights, precision_floor: float, penalty: float, prefix: str = "") -> F.Column:
+    """Weighted sum of the metric columns ``prefix + name``, nulls as 0, less a penalty under a precision floor."""
+    metric = lambda name: F.coalesce(F.col(prefix + name), F.lit(0.0))
+    score = sum((F.lit(w) * metric(m) for m, w in weights), F.lit(0.0))
+    return score - F.when(round9(metric("precision")) < precision_floor, penalty).otherwise(0.0)
+
+
 def composite_scores(metrics: DataFrame, keys: Sequence[str], choose_within: Sequence[str],
-                     weights=(("f1", 0.42), ("roc_auc", 0.28), ("precision", 0.22), ("recall", 0.08)),
-                     precision_floor: float = 0.25, penalty: float = 0.05,
-                     name_col: str = "model_name") -> DataFrame:
-    """Weighted metric score less a penalty under a precision floor; the best
-    per ``choose_within`` group is selected (ties to the smallest name)."""
-    score = sum((F.lit(w) * F.coalesce(F.col(m), F.lit(0.0)) for m, w in weights), F.lit(0.0))
-    score = score - F.when(F.coalesce(F.col("precision"), F.lit(0.0)) < precision_floor, penalty).otherwise(0.0)
-    scored = metrics.withColumn("score", score)
+                     choice: dict = BALANCED_CHOICE, name_col: str = "model_name") -> DataFrame:
+    """The composite score of each row; the best per ``choose_within`` group is
+    selected (ties to the smallest name)."""
+    scored = metrics.withColumn("score", composite_score(**choice))
     rank = F.row_number().over(Window.partitionBy(*choose_within).orderBy(F.desc("score"), F.asc(name_col)))
     return scored.withColumn("selected", rank == 1).select(*keys, "score", "selected")
 
 
+def metrics_at_thresholds(scored: DataFrame, thresholds: DataFrame, model: str, label: str, score: str) -> DataFrame:
+    """Binary metrics and ROC AUC of each model's rows at each of its ``thresholds``, whose columns are kept.
+
+    ``thresholds`` has a few rows per model, so the rows are expanded by a small factor.
+    """
+    rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull())
+    counts = binary_counts(rows.join(thresholds, on=model), thresholds.columns, label,
+                           (F.col(score) >= F.col("threshold")).cast("int"))
+    auc = roc_auc(rows, [model], score, F.col(label) == 1).select(model, "roc_auc")
+    return with_binary_metrics(counts).join(auc, on=model, how="left")
+
+
+def segment_errors(scored: DataFrame, dimensions: Sequence[str], missing: str = "__MISSING__") -> DataFrame:
+    """Where the errors that a model added between the snapshots come from.
+
+    ``scored`` has model_name, snapshot, a boolean ``error`` and one text column
+    per dimension. For every value of a dimension: its rows and accuracy in either
+    snapshot, and ``added_error``, its part of the model's change in error rate;
+    over the values of one dimension these parts add up to the whole change.
+    """
+    sides = ("reference", "current")
+    rows = scored.where(F.col("snapshot").isin(*sides))
+
+    def counts(suffix: str) -> list[F.Column]:
+        return [F.count_if((F.col("snapshot") == side) & cond).alias(f"{side}_{name}{suffix}")
+                for side in sides for name, cond in (("rows", F.lit(True)), ("errors", F.col("error")))]
+
+    long = rows.select("model_name", "snapshot", "error", F.inline(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.coalesce(F.col(d), F.lit(missing)).alias("value")) for d in dimensions])))
+    per_value = long.groupBy("model_name", "dimension", "value").agg(*counts(""))
+    per_model = rows.groupBy("model_name").agg(*counts("_all"))
+    part = {s: safe_ratio(F.col(f"{s}_errors"), F.col(f"{s}_rows_all")) for s in sides}
+    return per_value.join(per_model, on="model_name").select(
+        "model_name", "dimension", "value", *[f"{s}_rows" for s in sides],
+        *[safe_ratio(F.col(f"{s}_rows") - F.col(f"{s}_errors"), F.col(f"{s}_rows")).alias(f"{s}_accuracy") for s in sides],
+        (part["current"] - part["reference"]).alias("added_error"))
+
+
 # ---------------------------------------------------------------- multiclass
 
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revsight.functions.reviews import sentiment_code, sentiment_of, year_month
-from revsight.functions.text import clean_words, strip_spaces, title_and_body, word_count
+from revsight.functions.reviews import (is_negative, is_positive, ratio_or_zero, round9, sentiment_code, sentiment_of,
+                                        year_month)
+from revsight.functions.text import bigrams, clean_words, strip_spaces, title_and_body, word_count
 from revsight.functions.text import char_count
 
 
@@ -98,6 +99,29 @@ def top_words_by_sentiment(clean: DataFrame, k: int = 20) -> DataFrame:
         F.col("occurrences").cast("bigint").alias("occurrences"), F.col("reviews").cast("bigint").alias("reviews"))
 
 
+def complaint_terms(clean: DataFrame, k: int = 10, min_reviews: int = 2) -> DataFrame:
+    """The words and word pairs that set each product's negative reviews apart from its positive ones.
+
+    A term scores the share of the product's negative reviews that hold it, less
+    that of its positive ones. The ``k`` best terms per product are ranked, ties
+    by number of negative reviews and then by term. Counting starts within each
+    partition, so a product with a large share of all reviews needs no task of its own.
+    """
+    negative = is_negative("reviews_rating")
+    texts = (clean.where(F.col("name").isNotNull() & (negative | is_positive("reviews_rating")))
+             .select("name", negative.alias("negative"), clean_words("reviews_text").alias("_w"))
+             .where(F.size("_w") > 0))
+    counts = [F.count_if("negative").alias("negative_reviews"), F.count_if(~F.col("negative")).alias("positive_reviews")]
+    totals = texts.groupBy("name").agg(*counts).toDF("name", "_negative", "_positive")
+    terms = texts.select("name", "negative", F.explode(F.array_distinct(F.concat("_w", bigrams(F.col("_w"))))).alias("term"))
+    found = terms.groupBy("name", "term").agg(*counts).where(F.col("negative_reviews") >= min_reviews)
+    score = F.col("negative_reviews") / F.col("_negative") - ratio_or_zero(F.col("positive_reviews"), F.col("_positive"))
+    scored = found.join(totals, "name").withColumn("score", score).where(round9(F.col("score")) > 0)
+    best_first = Window.partitionBy("name").orderBy(round9(F.col("score")).desc(), F.desc("negative_reviews"), F.asc("term"))
+    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
+        "name", "rank", "term", "negative_reviews", "positive_reviews", "score")
+
+
 def sentiment_over_time(clean: DataFrame) -> DataFrame:
     """Monthly counts and shares of each sentiment class over all products."""
     rated = clean.where(F.col("reviews_date").isNotNull() & F.col("reviews_rating").isNotNull())

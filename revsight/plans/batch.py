@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from revsight.operators.features import product_month_partials
 from revsight.operators.risk_changes import batch_risk_changes
 from revsight.operators.sampling import over_sample, under_sample
-from revsight.plans.common import clean_review_table
+from revsight.plans.common import clean_review_table, raw_table
 from revsight.session import work_path
-from revsight.sources.tables import write_parquet
+from revsight.sources.quality_gate import gate_batch
+from revsight.sources.tables import require_columns, write_parquet
 from revsight.sources.upsert import merge_review_batch
 from revsight.streaming.alerts import run_negative_review_alerts
 from revsight.streaming.monthly_panel import run_monthly_panel_stream
@@ -24,6 +25,13 @@ def review_batch_upsert_job(spark: SparkSession, root: str, table: str | None =
     return write_parquet(merge_review_batch(store, batch), table or work_path(spark, "clean_reviews_merged"))
 
 
+def batch_quality_gate_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Let the usable reviews of the batch pass and put the others in quarantine with their reasons."""
+    base = output or work_path(spark, "quality_gate")
+    batch = require_columns(raw_table(spark, root, "new_reviews"), "new_reviews")
+    return gate_batch(batch, base + "/accepted", base + "/quarantine")
+
+
 def stream_monthly_panel_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Run the monthly panel stream over the batch until it has caught up."""
     base = state or work_path(spark, "monthly_panel_stream")

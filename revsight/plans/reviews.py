@@ -88,6 +88,11 @@ def top_words_by_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     return reviews.top_words_by_sentiment(clean_review_table(spark, root))
 
 
+def complaint_terms_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each product's negative reviews complain about."""
+    return reviews.complaint_terms(clean_review_table(spark, root))
+
+
 def sentiment_over_time_job(spark: SparkSession, root: str) -> DataFrame:
     return reviews.sentiment_over_time(clean_review_table(spark, root))
 

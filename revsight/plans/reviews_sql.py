@@ -156,6 +156,22 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY occurren
 SELECT sentiment, rank, word, occurrences, reviews FROM r WHERE rank <= 20
 """
 
+COMPLAINT_TERMS_SQL = f"""
+WITH {CLEAN_REVIEWS_CTE}, {_CLEAN_WORDS},
+texts AS (SELECT name, CAST(words.reviews_rating <= 2 AS INTEGER) AS bad, ws FROM words JOIN clean USING (review_id)
+          WHERE len(ws) > 0 AND name IS NOT NULL AND words.reviews_rating <> 3),
+total AS (SELECT name, sum(bad) AS bad, sum(1 - bad) AS good FROM texts GROUP BY name),
+terms AS (SELECT name, bad, unnest(list_distinct(list_concat(ws, list_transform(
+                 range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1])))) AS term FROM texts),
+counts AS (SELECT name, term, sum(bad) AS negative_reviews, sum(1 - bad) AS positive_reviews FROM terms GROUP BY name, term),
+scored AS (SELECT counts.*, negative_reviews / total.bad
+                            - CASE WHEN total.good > 0 THEN positive_reviews / total.good ELSE 0 END AS score
+           FROM counts JOIN total USING (name) WHERE negative_reviews >= 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY round(score, 9) DESC, negative_reviews DESC, term) AS rank
+           FROM scored WHERE round(score, 9) > 0)
+SELECT name, rank, term, negative_reviews, positive_reviews, score FROM ranked WHERE rank <= 10
+"""
+
 BRAND_NORMALISATION_SQL = f"""
 WITH {CLEAN_REVIEWS_CTE},
 b AS (SELECT brand, lower(regexp_replace(brand, '^[{RE2_SPACE}]+|[{RE2_SPACE}]+$', '', 'g')) AS normalised,
@@ -215,6 +231,19 @@ SELECT *, CAST(NULL AS TIMESTAMP) AS ingested_at FROM clean WHERE review_id NOT
 UNION ALL SELECT * FROM batch
 """
 
+_NON_SPACE = f"'[^{RE2_SPACE}]'"
+
+BATCH_QUALITY_GATE_SQL = f"""
+WITH {_CLEAN_BATCH},
+verdicts AS (SELECT review_id, list_filter([
+               CASE WHEN reviews_date IS NULL THEN 'bad_date' END,
+               CASE WHEN reviews_rating IS NULL THEN 'bad_rating' END,
+               CASE WHEN name IS NULL OR NOT regexp_matches(name, {_NON_SPACE}) THEN 'no_product' END,
+               CASE WHEN reviews_text IS NULL OR NOT regexp_matches(reviews_text, {_NON_SPACE}) THEN 'no_text' END],
+             lambda reason: reason IS NOT NULL) AS reasons FROM batch)
+SELECT review_id, len(reasons) = 0 AS accepted, reasons FROM verdicts
+"""
+
 STREAM_MONTHLY_PANEL_SQL = f"""
 WITH {_CLEAN_BATCH}
 SELECT name, strftime(reviews_date, '%Y-%m') AS year_month, count(reviews_rating) AS monthly_reviews,

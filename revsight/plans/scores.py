@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revsight.functions.reviews import round9
+from revsight.functions.text import word_count
 from revsight.operators import classification as clf
+from revsight.operators.reviews import length_segment_of
 from revsight.plans.common import clean_review_table, raw_table
 from revsight.session import work_path
+from revsight.sources.tables import write_parquet
 
 RISK_KEYS = ["model_name", "snapshot"]
 BASELINE_MODEL = "lr_baseline"
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
+# A threshold for use is picked by this rule among k / 100 for k in this range.
+FLOOR_RULE, TUNED_STEPS = "precision_floor_0.35", (15, 80)
 # Probability column of each sentiment class in the scored table.
 SENTIMENT_SCORES = {"negativo": "prob_negativo", "neutro": "prob_neutro", "positivo": "prob_positivo"}
 # Alert thresholds of the performance comparison.
@@ -121,16 +126,35 @@ def threshold_comparison_job(spark: SparkSession, root: str) -> DataFrame:
         .select("model_name", F.lit("tuned").alias("kind"), "threshold")
     default = cur.select("model_name").distinct().select(
         "model_name", F.lit("default").alias("kind"), F.lit(0.5).alias("threshold"))
-    # At most two thresholds per model: a bounded expansion of the current rows.
-    choices = default.unionByName(tuned)
-    joined = cur.join(choices, on="model_name")
-    counts = clf.binary_counts(joined, ["model_name", "kind", "threshold"], "sales_drop_risk",
-                               (F.col("risk_probability") >= F.col("threshold")).cast("int"))
-    metrics = clf.with_binary_metrics(counts)
-    auc = clf.roc_auc(cur, ["model_name"], "risk_probability", F.col("sales_drop_risk") == 1) \
-        .select("model_name", "roc_auc")
-    return metrics.join(auc, on="model_name", how="left").select(
-        "model_name", "kind", "threshold", "accuracy", "precision", "recall", "f1", "roc_auc")
+    metrics = clf.metrics_at_thresholds(cur, default.unionByName(tuned), "model_name", "sales_drop_risk", "risk_probability")
+    return metrics.select("model_name", "kind", "threshold", "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
+def promoted_risk_model(scores: DataFrame) -> DataFrame:
+    """Every risk model's score and tuned threshold on reference rows, with the best one marked, and how
+    it does on current rows at that threshold. Current rows decide nothing."""
+    label, score, key = "sales_drop_risk", "risk_probability", ["model_name"]
+    rows = scores.where(F.col(label).isNotNull() & F.col(score).isNotNull())
+    past, newer = rows.where(F.col("snapshot") == "reference"), rows.where(F.col("snapshot") == "current")
+    tuned = clf.best_thresholds(clf.threshold_sweep(past, key, label, score, *TUNED_STEPS), key).where(
+        F.col("rule") == FLOOR_RULE).select("model_name", "threshold", "floor_met")
+    default = past.select("model_name").distinct().withColumn("threshold", F.lit(0.5))
+    judged = clf.metrics_at_thresholds(past, default, "model_name", label, score).select(
+        "model_name", clf.composite_score(**clf.PRECISION_MINDED_CHOICE).alias("score"))
+    # One row per model: ranking them needs no partitioning.
+    first = F.row_number().over(Window.orderBy(round9(F.col("score")).desc(), F.asc("model_name"))) == 1
+    checked = clf.metrics_at_thresholds(newer, tuned.drop("floor_met"), "model_name", label, score)
+    return judged.withColumn("promoted", first).join(tuned, key).join(checked.drop("threshold"), key, "left").select(
+        "model_name", "score", "promoted", "threshold", "floor_met", *METRICS)
+
+
+def model_promotion_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Compare the risk models and record the one to put into use with its threshold."""
+    base = output or work_path(spark, "model_promotion")
+    models = write_parquet(promoted_risk_model(_risk(spark, root)), base + "/models", mode="errorifexists")
+    write_parquet(models.where("promoted").select("model_name", "threshold", "score", "floor_met"), base + "/promoted",
+                  mode="errorifexists")
+    return models
 
 
 def risk_model_metrics(scores: DataFrame) -> DataFrame:
@@ -278,3 +302,12 @@ def performance_report_job(spark: SparkSession, root: str, output: str | None =
     path = output or work_path(spark, "performance_report")
     report.write.mode("overwrite").partitionBy("model_name").json(path)
     return comparison
+
+
+def performance_loss_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
+    """The products, categories and review lengths in which a sentiment model errs more than it did."""
+    reviews = clean_review_table(spark, root).select(
+        "review_id", "name", "primary_categories", length_segment_of(word_count("reviews_text")).alias("length_segment"))
+    scores = _sentiment(spark, root).where(F.col("target").isNotNull() & F.col("prediction").isNotNull()).select(
+        "review_id", "model_name", "snapshot", (F.col("target") != F.col("prediction")).alias("error"))
+    return clf.segment_errors(scores.join(reviews, "review_id", "left"), ["name", "primary_categories", "length_segment"])

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the model-quality jobs on scored tables."""
 
+from revsight.plans.profiling_sql import LENGTH_SEGMENT_SQL
+
 BINARY_METRICS_SQL = """
 WITH c AS (
   SELECT model_name, snapshot,
@@ -252,3 +254,41 @@ SELECT ref.model_name, ref.accuracy AS reference_accuracy, cur.accuracy AS curre
          OR len(coalesce(drops.classes_with_f1_drop, [])) > 0 AS alert_detected
 FROM ref JOIN cur USING (model_name) LEFT JOIN drops USING (model_name)
 """
+
+# The sweep over 0.15 to 0.80 holds the metrics at 0.5 as well as those at every threshold to choose from.
+MODEL_PROMOTION_SQL = f"""
+WITH s AS ({THRESHOLD_SWEEP_SQL.replace("range(20, 71)", "range(15, 81)")}),
+r AS (SELECT *, round(precision, 9) >= 0.35 AS met FROM s WHERE snapshot = 'reference'),
+pick AS (SELECT model_name, threshold, met AS floor_met,
+                row_number() OVER (PARTITION BY model_name ORDER BY met DESC, round(f1, 9) DESC, round(precision, 9) DESC,
+                                   CASE WHEN met THEN round(recall, 9) END DESC, threshold) AS k FROM r),
+score AS (SELECT model_name, 0.38 * f1 + 0.32 * coalesce(roc_auc, 0) + 0.24 * precision + 0.06 * recall
+                             - CASE WHEN round(precision, 9) < 0.30 THEN 0.04 ELSE 0 END AS score
+          FROM r WHERE threshold = 0.5)
+SELECT score.model_name, score, row_number() OVER (ORDER BY round(score, 9) DESC, score.model_name) = 1 AS promoted,
+       pick.threshold, floor_met, cur.accuracy, cur.precision, cur.recall, cur.f1, cur.roc_auc
+FROM score JOIN pick ON pick.model_name = score.model_name AND k = 1
+LEFT JOIN s AS cur ON cur.model_name = score.model_name AND cur.snapshot = 'current' AND cur.threshold = pick.threshold
+"""
+
+PERFORMANCE_LOSS_BY_SEGMENT_SQL = f"""
+WITH lengths AS ({LENGTH_SEGMENT_SQL}),
+rows AS (
+  SELECT model_name, snapshot, CAST(target <> prediction AS INTEGER) AS error, name, primary_categories, segment
+  FROM sentiment_scores LEFT JOIN (SELECT DISTINCT review_id, name, primary_categories FROM product_reviews) USING (review_id)
+  LEFT JOIN lengths USING (review_id)
+  WHERE target IS NOT NULL AND prediction IS NOT NULL AND snapshot IN ('reference', 'current')),
+long AS (SELECT model_name, snapshot, error, 'name' AS dimension, coalesce(name, '__MISSING__') AS value FROM rows
+         UNION ALL SELECT model_name, snapshot, error, 'primary_categories', coalesce(primary_categories, '__MISSING__') FROM rows
+         UNION ALL SELECT model_name, snapshot, error, 'length_segment', coalesce(segment, '__MISSING__') FROM rows),
+total AS (SELECT model_name, count(*) FILTER (WHERE snapshot = 'reference') AS ref,
+                 count(*) FILTER (WHERE snapshot = 'current') AS cur FROM rows GROUP BY model_name)
+SELECT model_name, dimension, value, count(*) FILTER (WHERE snapshot = 'reference') AS reference_rows,
+       count(*) FILTER (WHERE snapshot = 'current') AS current_rows,
+       avg(1 - error) FILTER (WHERE snapshot = 'reference') AS reference_accuracy,
+       avg(1 - error) FILTER (WHERE snapshot = 'current') AS current_accuracy,
+       CASE WHEN any_value(ref) > 0 AND any_value(cur) > 0
+            THEN coalesce(sum(error) FILTER (WHERE snapshot = 'current'), 0) / any_value(cur)
+                 - coalesce(sum(error) FILTER (WHERE snapshot = 'reference'), 0) / any_value(ref) END AS added_error
+FROM long JOIN total USING (model_name) GROUP BY model_name, dimension, value
+"""

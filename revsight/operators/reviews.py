@@ -11,6 +11,7 @@ from revsight.functions.reviews import (is_negative, is_positive, ratio_or_zero,
                                         year_month)
 from revsight.functions.text import bigrams, clean_words, strip_spaces, title_and_body, word_count
 from revsight.functions.text import char_count
+from revsight.session import materialize
 
 
 def text_length(clean: DataFrame) -> DataFrame:
@@ -108,13 +109,19 @@ def complaint_terms(clean: DataFrame, k: int = 10, min_reviews: int = 2) -> Data
     partition, so a product with a large share of all reviews needs no task of its own.
     """
     negative = is_negative("reviews_rating")
-    texts = (clean.where(F.col("name").isNotNull() & (negative | is_positive("reviews_rating")))
-             .select("name", negative.alias("negative"), clean_words("reviews_text").alias("_w"))
-             .where(F.size("_w") > 0))
-    counts = [F.count_if("negative").alias("negative_reviews"), F.count_if(~F.col("negative")).alias("positive_reviews")]
-    totals = texts.groupBy("name").agg(*counts).toDF("name", "_negative", "_positive")
-    terms = texts.select("name", "negative", F.explode(F.array_distinct(F.concat("_w", bigrams(F.col("_w"))))).alias("term"))
-    found = terms.groupBy("name", "term").agg(*counts).where(F.col("negative_reviews") >= min_reviews)
+    texts = clean.where(F.col("name").isNotNull() & (negative | is_positive("reviews_rating"))).select(
+        "name", negative.alias("negative"), clean_words("reviews_text").alias("_w"))
+    # Every review with words also holds the empty term, which thus counts the reviews of a product in the same pass.
+    terms = F.when(F.size("_w") > 0, F.array_distinct(F.concat("_w", bigrams(F.col("_w")), F.array(F.lit("")))))
+    # explode() would work the terms out again for a filter of its own.
+    counts = (texts.select("name", "negative", F.explode_outer(terms).alias("term")).where(F.col("term").isNotNull())
+              .groupBy("name", "term").agg(F.count_if("negative").alias("negative_reviews"),
+                                           F.count_if(~F.col("negative")).alias("positive_reviews")))
+    # Written once, as both sides of the join read it; terms of too few negative reviews are left out.
+    counts = materialize(counts.where((F.col("term") == "") | (F.col("negative_reviews") >= min_reviews)))
+    totals = counts.where(F.col("term") == "").select("name", F.col("negative_reviews").alias("_negative"),
+                                                      F.col("positive_reviews").alias("_positive"))
+    found = counts.where(F.col("term") != "")
     score = F.col("negative_reviews") / F.col("_negative") - ratio_or_zero(F.col("positive_reviews"), F.col("_positive"))
     scored = found.join(totals, "name").withColumn("score", score).where(round9(F.col("score")) > 0)
     best_first = Window.partitionBy("name").orderBy(round9(F.col("score")).desc(), F.desc("negative_reviews"), F.asc("term"))

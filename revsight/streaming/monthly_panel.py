@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from revsight.functions.reviews import (is_negative, is_positive, not_recommended, parse_review_date,
                                         valid_rating, year_month)
 from revsight.sources.schemas import NEW_REVIEWS
+from revsight.sources.tables import read_review_stream
 
 PANEL_COLUMNS = ["name", "year_month", "monthly_reviews", "monthly_avg_rating", "monthly_negative_reviews",
                  "monthly_positive_reviews", "monthly_not_recommended", "monthly_negative_rate"]
@@ -80,19 +81,19 @@ def _upsert(table: str):
 
 
 def run_monthly_panel_stream(spark: SparkSession, source: str, checkpoint: str, table: str,
-                             files_per_batch: int = 1, timeout_s: float | None = None) -> DataFrame:
+                             files_per_batch: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Process every batch file available under ``source`` and return the panel.
 
     ``source`` is a folder (or glob) of Parquet batch files. The query stops
-    once it has caught up; calling it again later picks up only new files.
+    once it has caught up; calling it again later picks up only new files. A
+    micro-batch takes ``files_per_batch`` files or, without it, files by size.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # De-duplication state grows with distinct review ids: keep it in RocksDB,
     # which spills to local disk and checkpoints incrementally.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    stream = (spark.readStream.schema(NEW_REVIEWS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+    stream = read_review_stream(spark, source, files_per_batch)
     query = (monthly_aggregates(stream).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(_upsert(table))

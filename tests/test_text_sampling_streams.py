@@ -125,6 +125,17 @@ def test_stream_restart_counts_each_review_once(spark):
     assert set(panel2) == {("p", "2019-07"), ("p", "2018-01")}
 
 
+def test_stream_takes_small_files_together(spark):
+    import datetime as dt
+    # Made-up reviews, one per file.
+    src, state = tempfile.mkdtemp(prefix="revsight-stream-src-"), tempfile.mkdtemp(prefix="revsight-stream-state-")
+    lines = [_line(i, "p", "2019-07-03T00:00:00.000Z", 5, dt.datetime(2019, 12, 1)) for i in range(6)]
+    spark.createDataFrame(lines, NEW_REVIEWS).repartition(3).write.parquet(os.path.join(src, "b"))
+    panel = run_monthly_panel_stream(spark, src + "/*", state + "/cp", state + "/panel").collect()
+    assert [r["monthly_reviews"] for r in panel] == [6]
+    assert [f for f in os.listdir(state + "/panel") if f.startswith("version=")] == ["version=0"]
+
+
 def test_text_length_and_segments(spark):
     # Made-up bodies with a no-break space, a newline and blanks.
     rows = [(1, "Title", "two words"), (2, None, "  "), (3, "t", None), (4, "x", "a\nb c"),

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsight.functions.reviews import is_negative
+from revsight.session import materialize
 from revsight.sources.ingest import clean_reviews
 from revsight.sources.schemas import NEW_REVIEWS
-from revsight.sources.tables import path_exists
+from revsight.sources.tables import path_exists, read_review_stream
 
 PART = "batch"
 ALERT_COLUMNS = ["review_id", "name", "reviews_date", "reviews_rating", "reviews_title", "reviews_text", "ingested_at"]
@@ -41,21 +42,24 @@ def _raise_alerts(known: DataFrame, table: str) -> Callable[[DataFrame, int], No
     def apply(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         earlier = read_alerts(spark, table).where(F.col(PART) < batch_id).select("review_id")
-        fresh = (clean_reviews(lines).where(is_negative()).join(known, "review_id", "left_anti")
+        # Copies of a line share its rating, so the others need not be compared.
+        fresh = (clean_reviews(lines.where(is_negative())).join(known, "review_id", "left_anti")
                  .join(earlier, "review_id", "left_anti"))
         fresh.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{table}/{PART}={batch_id}")
     return apply
 
 
 def run_negative_review_alerts(spark: SparkSession, source: str, store: DataFrame, checkpoint: str, table: str,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Process all batch files under ``source`` (a folder or glob) that are new since the last call.
 
     ``store`` holds clean reviews. One that it holds as negative raises no alert
     again; one that has turned negative since does. Returns the whole alert table.
+    A micro-batch takes ``files_per_batch`` files or, without it, files by size.
     """
-    known = store.where(is_negative()).select("review_id")
-    lines = spark.readStream.schema(NEW_REVIEWS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    # Written once, as every micro-batch reads them.
+    known = materialize(store.where(is_negative()).select("review_id"))
+    lines = read_review_stream(spark, source, files_per_batch)
     query = (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_raise_alerts(known, table))
              .trigger(availableNow=True).start())
     query.awaitTermination()

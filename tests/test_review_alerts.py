@@ -36,6 +36,8 @@ def test_alerts_are_raised_once_whatever_is_sent_again(spark, tmp_path):
     lines(spark, (4, 2), (2, 1), (8, 1)).coalesce(1).write.mode("append").parquet(source)
     lines(spark, (8, 1), (9, 2), (5, 4)).coalesce(1).write.mode("append").parquet(source)
     assert run() == [2, 3, 4, 8, 9]
+    # Small files share a micro-batch: one part of the table for each call that found new files.
+    assert sorted(f.name for f in (tmp_path / "alerts").glob("batch=*")) == ["batch=0", "batch=1"]
 
 
 def test_history_equals_comparing_each_month_with_the_export(spark, sf0001, tmp_path):

@@ -83,16 +83,17 @@ def cleaned_texts(clean: DataFrame) -> DataFrame:
 def top_words_by_sentiment(clean: DataFrame, k: int = 20) -> DataFrame:
     """Most frequent cleaned words per sentiment class.
 
-    Words are first counted per review, so the per-word totals and the
-    number of distinct reviews come from one map-side combined aggregation.
+    Each review gives all its words and, apart from them, its different words. Both
+    are added up from within each partition, so memory grows with the vocabulary only.
     """
-    texts = cleaned_texts(clean).join(
-        clean.select("review_id", sentiment_of("reviews_rating").alias("sentiment")), on="review_id")
-    per_review = (texts.where(F.col("sentiment").isNotNull())
-                  .select("sentiment", "review_id", F.explode(F.split("clean_text", " ")).alias("word"))
-                  .groupBy("sentiment", "review_id", "word").count())
-    per_word = per_review.groupBy("sentiment", "word").agg(
-        F.sum("count").alias("occurrences"), F.count("*").alias("reviews"))
+    texts = clean.select(sentiment_of("reviews_rating").alias("sentiment"), clean_words("reviews_text").alias("_w"))
+    entries = F.concat(
+        F.transform("_w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("occurrences"), F.lit(0).alias("reviews"))),
+        F.transform(F.array_distinct("_w"),
+                    lambda w: F.struct(w.alias("word"), F.lit(0).alias("occurrences"), F.lit(1).alias("reviews"))))
+    per_word = (texts.where(F.col("sentiment").isNotNull()).select("sentiment", F.inline(entries))
+                .groupBy("sentiment", "word").agg(F.sum("occurrences").alias("occurrences"),
+                                                  F.sum("reviews").alias("reviews")))
     ranked = per_word.withColumn("rank", F.row_number().over(
         Window.partitionBy("sentiment").orderBy(F.desc("occurrences"), F.asc("word"))))
     return ranked.where(F.col("rank") <= k).select(

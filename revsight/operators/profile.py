@@ -9,8 +9,9 @@ columns; categorical work never pivots a wide table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, FractionalType, IntegralType, StringType,
                                TimestampNTZType, TimestampType)
@@ -21,6 +22,7 @@ from revsight.operators.ranks import row_numbers
 from revsight.operators.reviews import length_segment_of
 
 SENTIMENT_ORDER = ("negative", "neutral", "positive")
+FLAGS = 62  # yes-or-no flags packed into one bigint
 
 
 def _inline(rows_exprs) -> F.Column:
@@ -131,13 +133,22 @@ def column_kinds(df: DataFrame, text_min_mean_length: float = 30.0) -> DataFrame
                       (groups - F.coalesce(F.col("_has_null"), F.lit(0))).cast("bigint").alias("distinct_non_null"))
 
 
-def null_map(df: DataFrame, date_col: str = "reviews_date") -> DataFrame:
+def null_map(df: DataFrame, date_col: str = "reviews_date", key: str | None = None) -> DataFrame:
     """Null share of every column within each review year ('unknown' when the
-    date is missing or malformed)."""
-    block = F.coalesce(F.date_format(parse_review_date(date_col), "yyyy"), F.lit("unknown"))
+    date is missing or malformed). With ``key``, repeated lines count once."""
     cols = df.columns
-    per_block = df.groupBy(block.alias("block")).agg(
-        F.count("*").alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    # Years and null flags are whole numbers, so that copies collapse without moving or sorting texts.
+    year = F.date_format(parse_review_date(date_col), "yyyy").cast("int").alias("_year")
+    flags = [reduce(Column.bitwiseOR, [F.when(F.col(c).isNull(), F.lit(1 << j)).otherwise(F.lit(0)).cast("bigint")
+                                       for j, c in enumerate(cols[i:i + FLAGS])]).alias(f"_f{i // FLAGS}")
+             for i in range(0, len(cols), FLAGS)]
+    rows = df.select(*([F.col(key).alias("_key")] if key else []), year, *flags)
+    if key:
+        rows = rows.dropDuplicates(["_key"])
+    is_null = lambda i: F.col(f"_f{i // FLAGS}").bitwiseAND(F.lit(1 << i % FLAGS)) != 0
+    block = F.coalesce(F.lpad(F.col("_year").cast("string"), 4, "0"), F.lit("unknown"))
+    per_block = rows.groupBy(block.alias("block")).agg(
+        F.count("*").alias("_rows"), *[F.count_if(is_null(i)).alias(f"_n{i}") for i in range(len(cols))])
     return per_block.select("block", _inline([
         F.struct(F.lit(c).alias("column"), F.col("_rows").alias("rows"),
                  (F.col(f"_n{i}") / F.col("_rows")).alias("null_share")) for i, c in enumerate(cols)]))

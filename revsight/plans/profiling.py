@@ -31,7 +31,7 @@ def column_kinds_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_map_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile.null_map(raw_reviews_per_id(spark, root))
+    return profile.null_map(raw_table(spark, root, "product_reviews"), key="review_id")
 
 
 def duplicate_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from revsight.operators import reviews
+from revsight.operators import profile, reviews
 
 
 def aggregates(df):
@@ -19,3 +19,18 @@ def test_top_words_count_occurrences_and_reviews_without_grouping_by_review(spar
     assert {tuple(r) for r in top.collect()} == {("negative", 1, "bad", 3, 2), ("negative", 2, "plug", 1, 1),
                                                  ("positive", 1, "fine", 1, 1)}
     assert not [line for line in aggregates(top) if "review_id" in line]
+
+
+def test_null_map_counts_repeated_lines_once_by_their_flags(spark):
+    # Made-up reviews; the last has an impossible date.
+    rows = spark.createDataFrame([(1, "2019-07-03T00:00:00.000Z", None), (1, "2019-07-03T00:00:00.000Z", None),
+                                  (2, "2019-08-03T00:00:00.000Z", ""), (3, "2019-02-31T00:00:00.000Z", "x")],
+                                 "review_id long, reviews_date string, reviews_text string")
+    # More columns than one bigint has flags.
+    rows = rows.select("*", *[F.lit(None if i == 69 else i).cast("int").alias(f"c{i}") for i in range(70)])
+    found = profile.null_map(rows, key="review_id")
+    shares = {(r["block"], r["column"]): (r["rows"], r["null_share"]) for r in found.collect()}
+    assert len(shares) == 2 * 73
+    assert shares["2019", "reviews_text"] == (2, 0.5) and shares["unknown", "reviews_text"] == (1, 0.0)
+    assert {c for (_, c), (_, share) in shares.items() if share == 1.0} == {"c69"}
+    assert not [line for line in aggregates(found) if "reviews_text#" in line]

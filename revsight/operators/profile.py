@@ -154,15 +154,30 @@ def null_map(df: DataFrame, date_col: str = "reviews_date", key: str | None = No
                  (F.col(f"_n{i}") / F.col("_rows")).alias("null_share")) for i, c in enumerate(cols)]))
 
 
+def _digest(df: DataFrame, columns: Sequence[str]) -> F.Column:
+    """SHA-256 of the values of some plain columns: equal for equal values, nulls included, and for no others."""
+    texts = [_value_text(df.schema[c]) for c in columns]
+    # Each value stands behind its length, so that no two rows run together to the same text.
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def duplicate_summary(df: DataFrame, text_col: str = "reviews_text") -> DataFrame:
-    """Rows beyond the first occurrence, for whole rows and for one text column."""
-    def summary(label, keys):
-        groups = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-        return groups.agg(F.sum("_n").alias("rows"), F.count("*").alias("_distinct")).select(
-            F.lit(label).alias("subset"),
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.col("rows") - F.col("_distinct"), F.lit(0)).cast("bigint").alias("duplicates"))
-    both = summary("all_columns", df.columns).unionByName(summary(text_col, [text_col]))
+    """Rows beyond the first occurrence, for whole rows and for one text column.
+
+    Rows are compared by digests, which are much shorter than the rows.
+    """
+    subsets = {"all_columns": df.columns, text_col: [text_col]}
+    digests = df.select(_inline([F.struct(F.lit(i).alias("i"), _digest(df, columns).alias("digest"))
+                                 for i, columns in enumerate(subsets.values())]))
+    groups = digests.groupBy("i", "digest").agg(F.count("*").alias("_n"))
+    found = groups.groupBy("i").agg(F.sum("_n").alias("rows"), F.count("*").alias("_distinct"))
+    # An empty table has both rows too.
+    names = df.sparkSession.range(len(subsets)).select(
+        F.col("id").cast("int").alias("i"), F.array(*map(F.lit, subsets))[F.col("id").cast("int")].alias("subset"))
+    both = names.join(found, "i", "left").select(
+        "subset", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("rows") - F.col("_distinct"), F.lit(0)).cast("bigint").alias("duplicates"))
     return both.withColumn("duplicate_pct",
                            F.when(F.col("rows") > 0, 100.0 * F.col("duplicates") / F.col("rows")).otherwise(0.0))
 

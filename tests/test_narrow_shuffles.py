@@ -34,3 +34,14 @@ def test_null_map_counts_repeated_lines_once_by_their_flags(spark):
     assert shares["2019", "reviews_text"] == (2, 0.5) and shares["unknown", "reviews_text"] == (1, 0.0)
     assert {c for (_, c), (_, share) in shares.items() if share == 1.0} == {"c69"}
     assert not [line for line in aggregates(found) if "reviews_text#" in line]
+
+
+def test_duplicate_summary_tells_all_values_apart_by_digests(spark):
+    # Made-up rows whose texts run together alike.
+    rows = spark.createDataFrame([("a", "bc"), ("ab", "c"), ("a", None), (None, "a"), ("a", ""), ("a", None), ("1:a", "-")],
+                                 "reviews_title string, reviews_text string")
+    found = profile.duplicate_summary(rows)
+    assert {r["subset"]: (r["rows"], r["duplicates"]) for r in found.collect()} == {
+        "all_columns": (7, 1), "reviews_text": (7, 1)}
+    assert {r["duplicates"] for r in profile.duplicate_summary(rows.limit(0)).collect()} == {0}
+    assert not [line for line in aggregates(found) if "reviews_text#" in line]

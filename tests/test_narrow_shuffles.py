@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from revsight.operators import profile, reviews
+from revsight.sources.ingest import one_row_per_review
 
 
 def aggregates(df):
@@ -45,3 +46,12 @@ def test_duplicate_summary_tells_all_values_apart_by_digests(spark):
         "all_columns": (7, 1), "reviews_text": (7, 1)}
     assert {r["duplicates"] for r in profile.duplicate_summary(rows.limit(0)).collect()} == {0}
     assert not [line for line in aggregates(found) if "reviews_text#" in line]
+
+
+def test_repeated_lines_collapse_without_a_sort_before_the_shuffle(spark):
+    # Made-up reviews.
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "review_id long, reviews_text string")
+    kept = one_row_per_review(rows)
+    assert sorted(r["review_id"] for r in kept.collect()) == [1, 2]
+    before_shuffle = kept._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle

@@ -46,6 +46,12 @@ def test_every_shuffle_is_a_permutation():
         assert sorted((i * step + shift) % 36 for i in range(36)) == list(range(36))
 
 
+def test_a_repeat_shuffles_all_columns_alike():
+    """So a row meets one other row per repeat, however many columns there are."""
+    drawn = {(repeat, step, shift) for _, repeat, step, shift in training.shuffles(["a", "b", "c"], 10, 36, 1)}
+    assert len(drawn) == 10
+
+
 def test_cross_validation_summaries_and_unseen_rows(spark, sf0001):
     rows = {r["fold"]: r for r in training.cross_validate_job(spark, sf0001, k=3).collect()}
     assert set(rows) == {"1", "2", "3", "mean", "std"}

@@ -111,12 +111,13 @@ def category_shares(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     Side sizes come from the counts themselves (null is a category, so each
     column's counts add up to the side's rows), via a per-column totals
-    table of (keys x columns) rows joined back.
+    table of (keys x columns) rows joined back. It is broadcast: joined by a
+    shuffle, all values of a column would meet in one task.
     """
     gk = [*keys, "column"]
     totals = counts.groupBy(*gk).agg(F.sum("reference_count").alias("n_ref"),
                                      F.sum("current_count").alias("n_cur"))
-    shares = counts.join(totals, on=gk)
+    shares = counts.join(F.broadcast(totals), on=gk)
     return shares.withColumns({
         "reference_share": F.when(F.col("n_ref") > 0, F.col("reference_count") / F.col("n_ref")).otherwise(0.0),
         "current_share": F.when(F.col("n_cur") > 0, F.col("current_count") / F.col("n_cur")).otherwise(0.0),
@@ -219,7 +220,7 @@ def numeric_psi(cdf: DataFrame, keys: Sequence[str] = (), bins: int = 10,
         "_inner": F.slice("_edges", 2, F.size("_edges") - 2),
     })
     binned = cdf.select(*gk, "x", "r", "c").join(
-        spec.where(F.col("_edges").isNotNull()).select(*gk, "_inner"), on=gk)
+        F.broadcast(spec.where(F.col("_edges").isNotNull()).select(*gk, "_inner")), on=gk)
     binned = binned.select(*gk, "r", "c", F.size(F.filter("_inner", lambda e: e <= F.col("x"))).alias("bin"))
     counts = binned.groupBy(*gk, "bin").agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
     grid = spec.where(F.col("_edges").isNotNull()).select(

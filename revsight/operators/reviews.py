@@ -101,6 +101,23 @@ def top_words_by_sentiment(clean: DataFrame, k: int = 20) -> DataFrame:
         F.col("occurrences").cast("bigint").alias("occurrences"), F.col("reviews").cast("bigint").alias("reviews"))
 
 
+def terms_by_product(clean: DataFrame) -> DataFrame:
+    """(name, negative, term): every word and word pair of each negative or positive review, once per review.
+
+    A review with words also holds the empty term, which thus counts a product's reviews in the same pass.
+    """
+    negative = is_negative("reviews_rating")
+    # A text unpacks to dozens of terms. Reviews are dealt to a fixed number of tasks, as small parts of a shuffle
+    # would otherwise be put together by the size of their texts, and fill a task's memory with terms.
+    tasks = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rated = clean.where(F.col("name").isNotNull() & (negative | is_positive("reviews_rating"))).select(
+        "review_id", "name", negative.alias("negative"), "reviews_text").repartition(tasks, "name", "review_id")
+    texts = rated.select("name", "negative", clean_words("reviews_text").alias("_w"))
+    terms = F.when(F.size("_w") > 0, F.array_distinct(F.concat("_w", bigrams(F.col("_w")), F.array(F.lit("")))))
+    # explode() would work the terms out again for a filter of its own.
+    return texts.select("name", "negative", F.explode_outer(terms).alias("term")).where(F.col("term").isNotNull())
+
+
 def complaint_terms(clean: DataFrame, k: int = 10, min_reviews: int = 2) -> DataFrame:
     """The words and word pairs that set each product's negative reviews apart from its positive ones.
 
@@ -109,15 +126,8 @@ def complaint_terms(clean: DataFrame, k: int = 10, min_reviews: int = 2) -> Data
     by number of negative reviews and then by term. Counting starts within each
     partition, so a product with a large share of all reviews needs no task of its own.
     """
-    negative = is_negative("reviews_rating")
-    texts = clean.where(F.col("name").isNotNull() & (negative | is_positive("reviews_rating"))).select(
-        "name", negative.alias("negative"), clean_words("reviews_text").alias("_w"))
-    # Every review with words also holds the empty term, which thus counts the reviews of a product in the same pass.
-    terms = F.when(F.size("_w") > 0, F.array_distinct(F.concat("_w", bigrams(F.col("_w")), F.array(F.lit("")))))
-    # explode() would work the terms out again for a filter of its own.
-    counts = (texts.select("name", "negative", F.explode_outer(terms).alias("term")).where(F.col("term").isNotNull())
-              .groupBy("name", "term").agg(F.count_if("negative").alias("negative_reviews"),
-                                           F.count_if(~F.col("negative")).alias("positive_reviews")))
+    counts = terms_by_product(clean).groupBy("name", "term").agg(
+        F.count_if("negative").alias("negative_reviews"), F.count_if(~F.col("negative")).alias("positive_reviews"))
     # Written once, as both sides of the join read it; terms of too few negative reviews are left out.
     counts = materialize(counts.where((F.col("term") == "") | (F.col("negative_reviews") >= min_reviews)))
     totals = counts.where(F.col("term") == "").select("name", F.col("negative_reviews").alias("_negative"),

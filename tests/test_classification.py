@@ -105,3 +105,16 @@ def test_approximate_auc_of_tiny_and_tied_scores(spark):
     found = {r["g"]: r["roc_auc_approx"] for r in clf.approx_roc_auc(df, ["g"], "s", F.col("y") == 1).collect()}
     assert found.pop("one label") is exact.pop("one label") is None
     assert found == pytest.approx(exact, abs=0.005)
+
+
+def test_auc_of_many_groups_equals_the_plain_one(spark):
+    # Made-up scores: many ties, a constant score, missing scores and labels, and a group without positives.
+    rows = spark.range(6000).select(
+        (F.col("id") % 3).cast("int").alias("candidate"), (F.col("id") % 2).cast("int").alias("fold"),
+        F.when(F.col("id") % 3 == 2, 0.5).when(F.col("id") % 41 != 0, F.pmod(F.xxhash64("id"), F.lit(500)) / 500).alias("p"),
+        F.when((F.col("id") % 6 != 1) & (F.col("id") % 37 != 0), F.pmod(F.hash("id"), F.lit(2))).otherwise(0).alias("y"))
+    rows = rows.withColumn("y", F.when(F.col("p") != 0.25, F.col("y")))
+    plain, many = ({(r["candidate"], r["fold"]): tuple(r)[2:] for r in auc(rows, ["candidate", "fold"], "p", F.col("y") == 1).collect()}
+                   for auc in (clf.roc_auc, clf.roc_auc_of_many))
+    assert many == plain and len(plain) == 6
+    assert plain[1, 1][2] is None and plain[2, 0][2] == 0.5

@@ -8,11 +8,11 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from revsight.models import risk
-from revsight.models.components import covariance, leading_components, unwrapped
+from revsight.models.components import covariance, leading_components, projected, unwrapped
 from revsight.models.encoding import ScaledFeatures, feature_names
 from revsight.models.newton import LogisticFit, fit_together, score_together
 from revsight.operators.sampling import stratified_folds
-from revsight.plans.selection import cross_validated
+from revsight.plans.selection import candidate_fits, cross_validated
 from revsight.plans.training import split_table
 
 
@@ -79,6 +79,19 @@ def test_covariance_and_components_match_numpy(rows):
     assert np.abs(weights.T @ vectors[:, ::-1][:, :len(shares)]) == pytest.approx(np.eye(len(shares)), abs=1e-6)
 
 
+def test_candidates_read_only_components(rows):
+    """However wide the features are, a candidate's passes read one number per component."""
+    candidates = [{"variance_threshold": t, "pca_share": share, "C": 1.0, "penalty": "l2", "class_weight": "none"}
+                  for t, share in ((0.0, 0.6), (0.0, 0.9), (0.5, 0.6))]
+    weights, fits = candidate_fits(rows, 8, candidates, fold=1)
+    assert weights.shape[0] == 8 > weights.shape[1] == max(f.inputs.max() for f in fits) + 1
+    assert all(len(f.weights) == weights.shape[1] for f in fits)
+    table = projected(unwrapped(rows, "v", F.monotonically_increasing_id().alias("row")), weights)
+    x = {r["row"]: r["v"].toArray() for r in rows.select("v", F.monotonically_increasing_id().alias("row")).collect()}
+    found = {r["row"]: r["vector"]["values"] for r in table.collect()}
+    assert len(found) == len(x) and all(found[i] == pytest.approx(x[i] @ weights) for i in x)
+
+
 def test_fifty_thousand_products(spark):
     """Rare products leave the model's width alone, and even all of them fit into components."""
     # Made-up product-months: one product holds a third of the rows.
